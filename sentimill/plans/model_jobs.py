@@ -172,23 +172,34 @@ def model_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def score_rows(pipeline, rows: DataFrame, id_col: str = "request_id") -> DataFrame:
+    """Score ``(id, text)`` rows with a saved pipeline: ``(id, predicted_class, probability)``.
+
+    A null text is scored as an empty document and its outputs are then nulled,
+    so the whole batch (or stream) is one projection with no union.
+    """
+    from sentimill.operators.training import top_probability
+
+    missing = F.col(PIPELINE_TEXT_COL).isNull()
+    prepared = rows.withColumn("_missing", missing).withColumn(
+        PIPELINE_TEXT_COL, F.coalesce(F.col(PIPELINE_TEXT_COL), F.lit(""))
+    )
+    scored = pipeline.transform(prepared)
+    return scored.select(
+        id_col,
+        F.when(~F.col("_missing"), F.col("predicted_class")).alias("predicted_class"),
+        F.when(~F.col("_missing"), top_probability()).alias("probability"),
+    )
+
+
 def score_requests(pipeline, requests: DataFrame, id_col: str = "request_id", text_col: str = "text") -> DataFrame:
     """``(id, predicted_class, probability)`` of every request; null text gives nulls.
 
     Identical repeated requests count once.  Rows are scored independently, so a
     result never depends on partitioning or on the other requests.
     """
-    from sentimill.operators.training import top_probability
-
     rows = requests.select(id_col, F.col(text_col).alias(PIPELINE_TEXT_COL)).distinct()
-    text_col = PIPELINE_TEXT_COL
-    scored = pipeline.transform(rows.where(F.col(text_col).isNotNull())).select(
-        id_col, "predicted_class", top_probability().alias("probability")
-    )
-    unscored = rows.where(F.col(text_col).isNull()).select(
-        id_col, F.lit(None).cast("string").alias("predicted_class"), F.lit(None).cast("double").alias("probability")
-    )
-    return scored.unionByName(unscored)
+    return score_rows(pipeline, rows, id_col)
 
 
 def tfidf_pipeline(spark: SparkSession, tables_dir: str, models_root: str) -> str:
