@@ -16,11 +16,12 @@ this is the documented behaviour of the cleaning step.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import lru_cache
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from sentimill.functions.stopwords import ENGLISH_STOP_WORDS
+
 # Java regular expressions.  Without DOTALL, '.' matches no line terminator
 # (LF, CR, U+0085, U+2028, U+2029), so a tag never spans a line break and the
 # lazy '.*?' stops at the first '>' after the '<'.
@@ -152,19 +153,16 @@ def word_tokens(col: str) -> Column:
     return F.expr(word_tokens_sql(_col_sql(col)))
 
 
-@lru_cache(maxsize=4)
-def _default_stop_words(language: str) -> tuple[str, ...]:
-    from pyspark.ml.feature import StopWordsRemover
-
-    return tuple(StopWordsRemover.loadDefaultStopWords(language))
+def default_stop_words() -> list[str]:
+    """Spark's default English stop-word list (181 words, among them no, nor and not)."""
+    return list(ENGLISH_STOP_WORDS)
 
 
-def default_stop_words(spark: SparkSession | None = None, language: str = "english") -> list[str]:
-    """Spark's built-in stop-word list (181 words for English).
+def stop_words_for(spark: SparkSession, language: str) -> list[str]:
+    """Spark's built-in stop-word list of another language (read from the JVM)."""
+    from pyspark.ml.feature import StopWordsRemover
 
-    ``spark`` only documents that a running JVM is needed to read the list.
-    """
-    return list(_default_stop_words(language))
+    return list(StopWordsRemover.loadDefaultStopWords(language))
 
 
 # Unicode White_Space property (tabs, line breaks, no-break and ideographic spaces, ...).

@@ -25,6 +25,7 @@ from sentimill.operators import labels as label_ops
 from sentimill.operators import training
 from sentimill.operators.corpus import prepared_rows, with_tokens
 from sentimill.operators.splits import assign_split
+from sentimill.plans import reference_sql as _sql
 from sentimill.session import read_table
 
 
@@ -259,3 +260,17 @@ def embedding_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
         return spark.createDataFrame([(train.count(), stats["n"], stats["acc"])], METRICS_SCHEMA)
     finally:
         rows.unpersist()
+
+
+# --- reference SQL (DuckDB) of what the jobs return ----------------------------------------
+
+MAJORITY_CLASS_SHARE_SQL = f"""
+    WITH p AS (SELECT sentiment, {_sql.split('clean')} AS split FROM ({_sql.PREPARED})),
+    m AS (SELECT sentiment AS majority FROM p WHERE split = 'train'
+          GROUP BY sentiment ORDER BY count(*) DESC, sentiment ASC LIMIT 1)
+    SELECT (SELECT majority FROM m) AS sentiment, count(*)::BIGINT AS n_test,
+           count(*) FILTER (WHERE sentiment = (SELECT majority FROM m))::BIGINT AS n_hit,
+           CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE sentiment = (SELECT majority FROM m)) / count(*) END
+               AS majority_pct
+    FROM p WHERE split = 'test'
+"""

@@ -15,6 +15,7 @@ from sentimill.operators import labels as label_ops
 from sentimill.operators import profiles, quality
 from sentimill.operators.corpus import prepared_corpus, prepared_rows
 from sentimill.operators.splits import split_of
+from sentimill.plans import reference_sql as _sql
 from sentimill.session import fresh_folder, read_table
 
 
@@ -143,3 +144,90 @@ def approx_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_heavy_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fifty most frequent corpus terms and their counts."""
     return profiles.heavy_terms(_prepared(spark, tables_dir), k=50)
+
+
+# --- reference SQL (DuckDB) of what the jobs return ----------------------------------------
+
+_REVIEW_COLUMNS = ("review_id", "title_code", "reviewer", "review", "sentiment", "rating", "lang", "posted_at", "loaded_at")
+
+NULLS_PER_COLUMN_SQL = (
+    "SELECT column_name, n_nulls::BIGINT AS n_nulls FROM (SELECT "
+    + ", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in _REVIEW_COLUMNS)
+    + " FROM reviews) UNPIVOT (n_nulls FOR column_name IN ("
+    + ", ".join(_REVIEW_COLUMNS)
+    + "))"
+)
+
+ROWS_WITHOUT_NULLS_SQL = "SELECT review_id FROM reviews WHERE " + " AND ".join(
+    f"{c} IS NOT NULL" for c in _REVIEW_COLUMNS
+)
+
+STAGE_ROW_COUNTS_SQL = f"""
+    WITH p AS (SELECT {_sql.split(_sql.clean('review'))} AS split FROM reviews
+               WHERE review IS NOT NULL AND sentiment IS NOT NULL)
+    SELECT 'raw' AS stage, (SELECT count(*) FROM reviews)::BIGINT AS n_rows
+    UNION ALL SELECT 'prepared', (SELECT count(*) FROM p)::BIGINT
+    UNION ALL SELECT 'train', (SELECT count(*) FROM p WHERE split = 'train')::BIGINT
+    UNION ALL SELECT 'test', (SELECT count(*) FROM p WHERE split = 'test')::BIGINT
+"""
+
+SENTIMENT_LABELS_SQL = """
+    SELECT sentiment, (row_number() OVER (ORDER BY n DESC, sentiment ASC) - 1)::DOUBLE AS label, n::BIGINT AS n_rows
+    FROM (SELECT sentiment, count(*) AS n FROM reviews WHERE sentiment IS NOT NULL GROUP BY sentiment)
+"""
+
+SENTIMENT_SPELLINGS_SQL = f"""
+    SELECT sentiment, lower({_sql.trim_unicode('sentiment')}) AS normalized, count(*)::BIGINT AS n_rows
+    FROM reviews GROUP BY sentiment
+"""
+
+REVIEW_STATUS_SQL = """
+    SELECT review_id, CASE WHEN review IS NULL THEN 'null_review'
+                           WHEN sentiment IS NULL THEN 'null_sentiment' ELSE 'ok' END AS status
+    FROM reviews
+"""
+
+INVERSE_TOXIC_ACCURACY_SQL = """
+    SELECT count(*)::BIGINT AS n_rows, 100.0 * avg(CASE WHEN quality = 1 - toxic THEN 1.0 ELSE 0.0 END) AS accuracy_pct
+    FROM labels WHERE quality IS NOT NULL AND toxic IS NOT NULL
+"""
+
+LENGTHS_PER_SENTIMENT_SQL = f"""
+    SELECT sentiment, count(*)::BIGINT AS n_rows, avg(length(review)) AS avg_chars,
+           avg(len(tokens)) AS avg_tokens, max(len(tokens))::BIGINT AS max_tokens,
+           count(*) FILTER (WHERE len(tokens) = 0)::BIGINT AS n_no_tokens
+    FROM ({_sql.PREPARED}) GROUP BY sentiment
+"""
+
+TITLE_CLASS_COUNTS_SQL = """
+    SELECT title_code, count(*)::BIGINT AS n_rows,
+           count(*) FILTER (WHERE sentiment = 'positive')::BIGINT AS n_positive,
+           count(*) FILTER (WHERE sentiment = 'negative')::BIGINT AS n_negative,
+           count(*) FILTER (WHERE sentiment <> 'positive' AND sentiment <> 'negative')::BIGINT AS n_other
+    FROM reviews WHERE review IS NOT NULL AND sentiment IS NOT NULL GROUP BY title_code
+"""
+
+SPLIT_CLASS_COUNTS_SQL = f"""
+    SELECT s.split, s.sentiment, l.label, s.n::BIGINT AS n_rows
+    FROM (SELECT {_sql.split('clean')} AS split, sentiment, count(*) AS n FROM ({_sql.PREPARED}) GROUP BY ALL) s
+    JOIN ({_sql.LABELS}) l USING (sentiment)
+"""
+
+TOP_TERMS_PER_SENTIMENT_SQL = f"""
+    SELECT sentiment, rank, token, n_occurrences FROM (
+        SELECT sentiment, token, n_occurrences,
+               row_number() OVER (PARTITION BY sentiment ORDER BY n_occurrences DESC, token ASC)::INTEGER AS rank
+        FROM (SELECT sentiment, token, count(*)::BIGINT AS n_occurrences
+              FROM (SELECT sentiment, unnest(tokens) AS token FROM ({_sql.PREPARED})) GROUP BY ALL))
+    WHERE rank <= 20
+"""
+
+TERM_COUNTS_SQL = f"""
+    SELECT token, count(*)::BIGINT AS n_occurrences, count(DISTINCT review_id)::BIGINT AS n_reviews
+    FROM (SELECT review_id, unnest(tokens) AS token FROM ({_sql.PREPARED})) GROUP BY token
+"""
+
+FREQUENT_WORDS_SQL = f"""
+    SELECT token AS word, count(*)::BIGINT AS n_occurrences
+    FROM (SELECT unnest(tokens) AS token FROM ({_sql.PREPARED})) GROUP BY token HAVING count(*) >= 5
+"""

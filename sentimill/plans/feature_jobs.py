@@ -182,3 +182,25 @@ def incremental_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = with_tokens(requests.where(F.col("text").isNotNull()).select("request_id", "text"), text_col="text")
     counts = features.hashed_counts(rows, "request_id")
     return features.weighted_counts(counts, weights).select("request_id", "bucket", "count", "weight")
+
+
+# --- reference SQL (DuckDB) of what the jobs return ----------------------------------------
+
+_VALID_EMBEDDING_VALUES = """
+    SELECT vec_id, (generate_subscripts(embedding, 1) - 1)::INTEGER AS dim, unnest(embedding)::DOUBLE AS value
+    FROM embeddings
+    WHERE embedding IS NOT NULL AND len(embedding) = 64
+      AND NOT list_bool_or(list_transform(embedding, lambda x: x IS NULL OR isnan(x)))
+"""
+
+EMBEDDING_RANGES_SQL = f"""
+    SELECT dim, min(value) AS min_value, max(value) AS max_value, count(*)::BIGINT AS n_vectors
+    FROM ({_VALID_EMBEDDING_VALUES}) GROUP BY dim
+"""
+
+SCALED_EMBEDDINGS_SQL = f"""
+    WITH v AS ({_VALID_EMBEDDING_VALUES}),
+    r AS (SELECT dim, min(value) AS lo, max(value) AS hi FROM v GROUP BY dim)
+    SELECT vec_id, dim, CASE WHEN hi = lo THEN 0.5 ELSE (value - lo) / (hi - lo) END AS value
+    FROM v JOIN r USING (dim)
+"""

@@ -42,3 +42,21 @@ def csv_landing_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     held = spark.read.parquet(f"{folder}/quarantine")
     return ok.unionByName(held.select(*ok.columns))
+
+
+# --- reference SQL (DuckDB) of what the jobs return ----------------------------------------
+
+DOCUMENTS_AFTER_CSV_SQL = """
+    SELECT doc_id, nullif(text, '') AS text, nullif(lang, '') AS lang, nullif(source, '') AS source, n_chars
+    FROM documents
+"""
+
+LABELLED_CORPUS_SQL = """
+    SELECT r.review_id, r.review, r.sentiment, l.label
+    FROM reviews r JOIN (
+        SELECT sentiment, (row_number() OVER (ORDER BY n DESC, sentiment ASC) - 1)::DOUBLE AS label
+        FROM (SELECT sentiment, count(*) AS n FROM reviews
+              WHERE review IS NOT NULL AND sentiment IS NOT NULL GROUP BY sentiment)
+    ) l USING (sentiment)
+    WHERE r.review IS NOT NULL
+"""

@@ -25,3 +25,21 @@ def review_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the change feed to the corpus and write the merged table."""
     merged = merged_reviews(read_table(spark, tables_dir, "reviews"), read_table(spark, tables_dir, "review_updates"))
     return write_merged(merged, f"{fresh_folder(spark, 'merged-reviews')}/reviews")
+
+
+# --- reference SQL (DuckDB) of what the job returns ----------------------------------------
+
+MERGED_REVIEWS_SQL = """
+    WITH w AS (
+        SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY changed_at DESC, change_id DESC) AS rn
+                       FROM (SELECT DISTINCT * FROM review_updates))
+        WHERE rn = 1
+    )
+    SELECT coalesce(r.review_id, w.review_id) AS review_id, r.title_code,
+           CASE WHEN w.op IS NULL THEN r.review ELSE w.review END AS review,
+           CASE WHEN w.op IS NULL THEN r.sentiment ELSE w.sentiment END AS sentiment,
+           CASE WHEN w.op IS NULL THEN r.rating ELSE w.rating END AS rating,
+           w.change_id AS last_change_id
+    FROM reviews r FULL OUTER JOIN w ON r.review_id = w.review_id
+    WHERE w.op IS NULL OR w.op <> 'delete'
+"""

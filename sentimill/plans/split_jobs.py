@@ -9,6 +9,7 @@ from sentimill.operators.corpus import prepared_rows
 from sentimill.operators.duplicates import text_key
 from sentimill.operators.splits import fold_of, keyed_sample, split_of
 from sentimill.functions import text
+from sentimill.plans import reference_sql as _sql
 from sentimill.session import read_table
 
 
@@ -67,3 +68,25 @@ def review_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
     """A reproducible 1% sample of prepared reviews for manual inspection."""
     reviews = read_table(spark, tables_dir, "reviews").select("review_id", "review", "sentiment")
     return keyed_sample(prepared_rows(reviews), "review_id", fraction, seed).select("review_id")
+
+
+# --- reference SQL (DuckDB) of what the jobs return ----------------------------------------
+
+TEXT_KEYED_SPLIT_SQL = f"SELECT review_id, {_sql.split('clean')} AS split FROM ({_sql.PREPARED})"
+
+TEXT_KEYED_FOLDS_SQL = f"""
+    SELECT review_id, {_sql.fold('clean')} AS fold FROM ({_sql.PREPARED}) WHERE {_sql.split('clean')} = 'train'
+"""
+
+SPLIT_LEAKAGE_SQL = f"""
+    WITH p AS (SELECT review_id, clean, {_sql.split('clean')} AS by_text,
+                      {_sql.split('CAST(review_id AS VARCHAR)')} AS by_id FROM ({_sql.PREPARED})),
+    g AS (SELECT clean,
+                 count(*) FILTER (WHERE by_text = 'test') AS text_test, bool_or(by_text = 'train') AS text_train,
+                 count(*) FILTER (WHERE by_id = 'test') AS id_test, bool_or(by_id = 'train') AS id_train
+          FROM p GROUP BY clean)
+    SELECT 'clean_text' AS key_kind, coalesce(sum(text_test), 0)::BIGINT AS n_test,
+           coalesce(sum(text_test) FILTER (WHERE text_train), 0)::BIGINT AS n_leaked FROM g
+    UNION ALL
+    SELECT 'review_id', coalesce(sum(id_test), 0)::BIGINT, coalesce(sum(id_test) FILTER (WHERE id_train), 0)::BIGINT FROM g
+"""

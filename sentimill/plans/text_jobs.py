@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sentimill.functions import text
 from sentimill.operators.corpus import exploded_tokens, with_tokens
+from sentimill.plans import reference_sql as _sql
 from sentimill.session import read_table
 
 
@@ -106,3 +107,48 @@ def custom_stopword_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review tokens without the ``site_extra`` list on top of the default stop words."""
     words = custom_word_list(read_table(spark, tables_dir, "stop_list"), "site_extra")
     return remove_custom_words(review_token_lists(spark, tables_dir), "review_id", words)
+
+
+# --- reference SQL (DuckDB) of what the jobs return ----------------------------------------
+
+
+PAGES_WITHOUT_TAGS_SQL = f"SELECT page_id, regexp_replace(html, {_sql.TAG}, '', 'g') AS text FROM pages"
+
+LOWERCASED_DOCUMENTS_SQL = "SELECT doc_id, lower(text) AS text FROM documents"
+
+ALNUM_DOCUMENTS_SQL = "SELECT doc_id, regexp_replace(lower(text), '[^a-z0-9 ]', '', 'g') AS text FROM documents"
+
+COLLAPSED_SPACES_SQL = r"SELECT doc_id, regexp_replace(text, '[ \t\n\v\f\r]+', ' ', 'g') AS text FROM documents"
+
+CLEAN_REVIEWS_SQL = f"SELECT review_id, {_sql.clean('review')} AS clean FROM reviews"
+
+DOCUMENT_TOKENS_SQL = """
+    SELECT doc_id, (generate_subscripts(toks, 1) - 1)::INTEGER AS pos, unnest(toks) AS token
+    FROM (SELECT doc_id, regexp_extract_all(lower(text), '[A-Za-z0-9_]+') AS toks FROM documents)
+"""
+
+DOCUMENT_TOKENS_WITHOUT_STOP_WORDS_SQL = f"""
+    SELECT doc_id, (generate_subscripts(toks, 1) - 1)::INTEGER AS pos, unnest(toks) AS token
+    FROM (SELECT doc_id,
+                 list_filter(regexp_extract_all(lower(text), '[A-Za-z0-9_]+'),
+                             lambda t: NOT list_contains({_sql.STOP_LIST}, t)) AS toks
+          FROM documents)
+"""
+
+REVIEW_TOKENS_SQL = f"""
+    SELECT review_id, (generate_subscripts(toks, 1) - 1)::INTEGER AS pos, unnest(toks) AS token
+    FROM (SELECT review_id, {_sql.tokens(_sql.clean('review'))} AS toks FROM reviews WHERE review IS NOT NULL)
+"""
+
+REVIEW_TOKENS_WITHOUT_SITE_WORDS_SQL = f"""
+    WITH words AS (
+        SELECT DISTINCT lower({_sql.trim_unicode('word')}) AS word FROM stop_list
+        WHERE list_name = 'site_extra' AND word IS NOT NULL
+    ),
+    toks AS (
+        SELECT review_id, generate_subscripts(toks, 1) AS old_pos, unnest(toks) AS token
+        FROM (SELECT review_id, {_sql.tokens(_sql.clean('review'))} AS toks FROM reviews WHERE review IS NOT NULL)
+    )
+    SELECT review_id, (row_number() OVER (PARTITION BY review_id ORDER BY old_pos) - 1)::INTEGER AS pos, token
+    FROM toks WHERE token NOT IN (SELECT word FROM words WHERE word <> '')
+"""
