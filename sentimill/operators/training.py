@@ -115,29 +115,47 @@ def cross_validate(
     grid: Sequence[tuple[int, float]] = PARAM_GRID,
     tokens_col: str = "tokens",
     label_col: str = "label",
+    parallelism: int = 8,
     **feature_kwargs,
 ) -> list[dict]:
     """Mean held-out accuracy of each (max_iter, reg_param) setting over the folds.
 
-    For each fold the feature stages are fitted once on the other folds and the
-    whole grid is trained on those features with ``fitMultiple``; the grid only
-    varies the classifier, so refitting the features per setting would only
-    repeat work.  Returns one dict per setting in grid order with ``is_best``
-    marking the first setting of highest mean accuracy.
+    For each fold the feature stages are fitted once on the other folds; the
+    grid only varies the classifier, so refitting the features per setting
+    would only repeat work.  The (fold, setting) fits are then run from a
+    thread pool, as ``CrossValidator`` does with its ``parallelism``: each fit
+    is a sequence of small distributed jobs, and running several at once keeps
+    the cluster busy.  Returns one dict per setting in grid order with
+    ``is_best`` marking the first setting of highest mean accuracy.
     """
-    totals = [0.0] * len(grid)
-    for k in range(n_folds):
-        fit_part = train.where(F.col(fold_col) != k)
-        eval_part = train.where(F.col(fold_col) == k)
-        feats = fit_features(fit_part, feature_set, tokens_col, **feature_kwargs)
-        fit_x = feats.transform(fit_part).select(label_col, "features").persist()
-        eval_x = feats.transform(eval_part).select(label_col, "features").persist()
-        try:
-            lr = logistic_regression(label_col=label_col)
-            maps = [{lr.maxIter: m, lr.regParam: r} for m, r in grid]
-            for index, model in lr.fitMultiple(fit_x, maps):
-                totals[index] += accuracy_fraction(model.transform(eval_x), label_col)
-        finally:
+    from multiprocessing.pool import ThreadPool
+
+    from pyspark.util import inheritable_thread_target
+
+    prepared = []
+    try:
+        for k in range(n_folds):
+            fit_part = train.where(F.col(fold_col) != k)
+            eval_part = train.where(F.col(fold_col) == k)
+            feats = fit_features(fit_part, feature_set, tokens_col, **feature_kwargs)
+            fit_x = feats.transform(fit_part).select(label_col, "features").persist()
+            eval_x = feats.transform(eval_part).select(label_col, "features").persist()
+            prepared.append((fit_x, eval_x))
+
+        def score(task: tuple[int, int]) -> tuple[int, float]:
+            k, index = task
+            max_iter, reg_param = grid[index]
+            fit_x, eval_x = prepared[k]
+            model = logistic_regression(max_iter, reg_param, label_col=label_col).fit(fit_x)
+            return index, accuracy_fraction(model.transform(eval_x), label_col)
+
+        tasks = [(k, i) for k in range(n_folds) for i in range(len(grid))]
+        totals = [0.0] * len(grid)
+        with ThreadPool(processes=max(1, min(parallelism, len(tasks)))) as pool:
+            for index, acc in pool.imap_unordered(inheritable_thread_target(train.sparkSession)(score), tasks):
+                totals[index] += acc
+    finally:
+        for fit_x, eval_x in prepared:
             fit_x.unpersist()
             eval_x.unpersist()
     means = [t / n_folds for t in totals]

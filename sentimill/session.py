@@ -35,8 +35,26 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Read the Parquet table ``name`` stored as ``<tables_dir>/<name>.parquet``.
+
+    See :func:`ensure_parallelism` for how few-split inputs are spread.
+    """
+    return ensure_parallelism(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
+
+
+def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread ``df`` round-robin when its scan yields fewer partitions than the cluster has cores.
+
+    Text cleaning is CPU-bound and runs where the rows are; a table stored as
+    one row group would otherwise be cleaned by a single task.  Large inputs
+    already have many more splits than cores and are returned unchanged, so no
+    shuffle is added where it is not needed.  Column pruning and filter
+    pushdown still reach the scan below the added exchange.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
