@@ -89,12 +89,12 @@ def build_feature_tables(
         keep = [id_col, class_col, "label", "features"]
         tf = features.hashing_tf("tokens", "tf", num_features).transform(tokens)
 
-        if "htf" in feature_sets:
+        def write_htf() -> None:
             path = f"{build.root}/htf"
             sinks.write_table(tf.withColumnRenamed("tf", "features").select(*keep), path, "label")
             build.tables["htf"] = path
 
-        if "tfidf" in feature_sets:
+        def write_tfidf() -> None:
             idf_model = features.idf_estimator("tf", "features").fit(tf)
             path = f"{build.root}/tfidf"
             sinks.write_table(idf_model.transform(tf).select(*keep), path, "label")
@@ -104,7 +104,7 @@ def build_feature_tables(
             build.idf_path = f"{build.root}/idf_weights"
             sinks.write_table(features.idf_weights(counts, n_docs, num_features), build.idf_path)
 
-        if "w2v" in feature_sets:
+        def write_w2v() -> None:
             w2v = features.word2vec_estimator("tokens", "w2v", num_partitions=w2v_partitions)
             model = Pipeline(stages=[w2v, features.minmax_scaler("w2v", "features")]).fit(tokens)
             path = f"{build.root}/w2v"
@@ -122,11 +122,44 @@ def build_feature_tables(
             )
             build.ranges_path = f"{build.root}/dimension_ranges"
             sinks.write_table(ranges, build.ranges_path)
+
+        writers = {"htf": write_htf, "tfidf": write_tfidf, "w2v": write_w2v}
+        unknown = [name for name in feature_sets if name not in writers]
+        if unknown:
+            raise ValueError(f"unknown feature sets {unknown}; expected some of {FEATURE_SETS}")
+        run_concurrently(spark, [writers[name] for name in feature_sets])
+        build.tables = {name: build.tables[name] for name in feature_sets}
         return build
     finally:
         tokens.unpersist()
 
 
+def run_concurrently(spark: SparkSession, steps: list) -> list:
+    """Run independent steps (each a sequence of Spark jobs) from a thread pool.
+
+    Their jobs interleave on the cluster, as ``CrossValidator`` does for its
+    parallelism.  The first failure is raised after all steps have ended.
+    """
+    from multiprocessing.pool import ThreadPool
+
+    from pyspark.util import inheritable_thread_target
+
+    if len(steps) <= 1:
+        return [step() for step in steps]
+    with ThreadPool(processes=len(steps)) as pool:
+        pending = [pool.apply_async(inheritable_thread_target(spark)(step)) for step in steps]
+        outcomes = []
+        for p in pending:
+            try:
+                outcomes.append((True, p.get()))
+            except Exception as exc:
+                outcomes.append((False, exc))
+    for ok, value in outcomes:
+        if not ok:
+            raise value
+    return [value for _, value in outcomes]
+
+
 def feature_summary(spark: SparkSession, build: FeatureBuild, class_col: str = "sentiment") -> DataFrame:
     """Read the written tables back: ``(feature_set, label, sentiment, n_rows, n_dims)``."""
     parts = []

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from sentimill.operators import training
 from sentimill.operators.splits import assign_fold
 from sentimill.plans.classify import LabelledCorpus, labelled_corpus, review_corpus
+from sentimill.plans.feature_build import run_concurrently
 from sentimill.sources import sinks
 from sentimill.session import fresh_folder, read_table
 
@@ -96,7 +97,8 @@ def compare_models(
         train = table.where(F.col("split") == "train")
         test = table.where(F.col("split") == "test")
         n_train, n_test = train.count(), test.count()
-        for name in feature_sets:
+
+        def evaluate(name: str):
             try:
                 grid = training.cross_validate(train, name, w2v_partitions=w2v_partitions)
                 best = next(g for g in grid if g["is_best"])
@@ -107,12 +109,19 @@ def compare_models(
                 pipeline = training.scoring_pipeline(PIPELINE_TEXT_COL, feats, model, corpus.labels)
                 path = f"{models_root.rstrip('/')}/{name}"
                 sinks.save_model(pipeline, path)
-                saved[name] = ComparedModel(name, path, pipeline)
                 log.info("model %s: accuracy %.2f%%", name, acc)
-                results.append((name, "ok", None, n_train, n_test, best["max_iter"], best["reg_param"], acc))
+                row = (name, "ok", None, n_train, n_test, best["max_iter"], best["reg_param"], acc)
+                return row, ComparedModel(name, path, pipeline)
             except Exception as exc:  # one failing feature set must not stop the others
                 log.error("model %s failed: %s", name, exc)
-                results.append((name, "failed", f"{type(exc).__name__}: {exc}", n_train, n_test, None, None, None))
+                return (name, "failed", f"{type(exc).__name__}: {exc}", n_train, n_test, None, None, None), None
+
+        # Feature sets are independent: tune them concurrently.
+        outcomes = run_concurrently(spark, [lambda n=name: evaluate(n) for name in feature_sets])
+        for row, entry in outcomes:
+            results.append(row)
+            if entry is not None:
+                saved[entry.feature_set] = entry
     finally:
         table.unpersist()
     frame = spark.createDataFrame(results, RESULT_SCHEMA)
