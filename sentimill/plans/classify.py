@@ -206,6 +206,46 @@ def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return named.groupBy("actual", "predicted").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def class_metrics(predictions: DataFrame, labels: list[str], class_col: str = "sentiment") -> DataFrame:
+    """Per class: actual and predicted counts, correct predictions, precision, recall and F1.
+
+    Each prediction contributes one row to its true class and one to its
+    predicted class; one partially aggregated group-by adds them up.  The class
+    names come from the label dictionary (one row per class).
+    """
+    actual = predictions.select(
+        F.col("label").alias("cls"), F.lit(1).alias("a"), F.lit(0).alias("p"),
+        (F.col("label") == F.col("prediction")).cast("int").alias("c"),
+    )
+    predicted = predictions.select(
+        F.col("prediction").alias("cls"), F.lit(0).alias("a"), F.lit(1).alias("p"), F.lit(0).alias("c")
+    )
+    counts = actual.unionByName(predicted).groupBy("cls").agg(
+        F.sum("a").cast("bigint").alias("n_actual"),
+        F.sum("p").cast("bigint").alias("n_predicted"),
+        F.sum("c").cast("bigint").alias("n_correct"),
+    )
+    spark = predictions.sparkSession
+    names = spark.createDataFrame([(float(i), v) for i, v in enumerate(labels)], f"label double, {class_col} string")
+    precision = F.when(F.col("n_predicted") > 0, F.col("n_correct") / F.col("n_predicted"))
+    recall = F.when(F.col("n_actual") > 0, F.col("n_correct") / F.col("n_actual"))
+    out = counts.join(F.broadcast(names), counts["cls"] == names["label"]).select(
+        class_col, "label", "n_actual", "n_predicted", "n_correct",
+        precision.alias("precision"), recall.alias("recall"),
+    )
+    f1 = F.when(
+        (F.col("precision") + F.col("recall")) > 0,
+        2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall")),
+    )
+    return out.withColumn("f1", f1)
+
+
+def per_class_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision, recall and F1 per sentiment value of the TF-IDF classifier on the test rows."""
+    result = train_classifier(review_corpus(spark, tables_dir), "tfidf")
+    return class_metrics(result.test_predictions, result.labels)
+
+
 def majority_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy of always predicting the commonest training sentiment value."""
     corpus = review_corpus(spark, tables_dir).rows.select("sentiment", "split")

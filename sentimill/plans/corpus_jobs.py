@@ -131,6 +131,29 @@ def vocabulary_min_count(spark: SparkSession, tables_dir: str, min_count: int =
     )
 
 
+def rating_sentiment_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw sentiment value: how its star ratings spread and how many contradict it.
+
+    A rating contradicts the class when the normalised value is 'positive' and
+    the rating is 1-4, or 'negative' and the rating is 7-10.  Ratings are
+    grouped as low (1-4), middle (5-6) and high (7-10); null ratings count in
+    ``n_rows`` only.
+    """
+    r = _reviews(spark, tables_dir).select("sentiment", "rating")
+    norm = text.normalise_word(F.col("sentiment"))
+    rating = F.col("rating")
+    contradicts = ((norm == "positive") & (rating <= 4)) | ((norm == "negative") & (rating >= 7))
+    return r.groupBy("sentiment").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count("rating").alias("n_rated"),
+        F.avg(rating.cast("double")).alias("avg_rating"),
+        F.count(F.when(rating <= 4, 1)).alias("n_low"),
+        F.count(F.when((rating >= 5) & (rating <= 6), 1)).alias("n_mid"),
+        F.count(F.when(rating >= 7, 1)).alias("n_high"),
+        F.count(F.when(contradicts, 1)).alias("n_contradicting"),
+    )
+
+
 def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct corpus terms (HyperLogLog++, 1% standard error)."""
     return profiles.approx_distinct_tokens(_prepared(spark, tables_dir))
@@ -231,3 +254,14 @@ FREQUENT_WORDS_SQL = f"""
     SELECT token AS word, count(*)::BIGINT AS n_occurrences
     FROM (SELECT unnest(tokens) AS token FROM ({_sql.PREPARED})) GROUP BY token HAVING count(*) >= 5
 """
+
+RATINGS_PER_SENTIMENT_SQL = f"""
+    SELECT sentiment, count(*)::BIGINT AS n_rows, count(rating)::BIGINT AS n_rated, avg(rating::DOUBLE) AS avg_rating,
+           count(*) FILTER (WHERE rating <= 4)::BIGINT AS n_low,
+           count(*) FILTER (WHERE rating BETWEEN 5 AND 6)::BIGINT AS n_mid,
+           count(*) FILTER (WHERE rating >= 7)::BIGINT AS n_high,
+           count(*) FILTER (WHERE (lower({_sql.trim_unicode('sentiment')}) = 'positive' AND rating <= 4)
+                             OR (lower({_sql.trim_unicode('sentiment')}) = 'negative' AND rating >= 7))::BIGINT
+               AS n_contradicting
+    FROM reviews GROUP BY sentiment
+"""

@@ -115,3 +115,15 @@ def test_incremental_features_do_not_refit(spark, data_dir):
     idf = {r.bucket: r.idf for r in feature_jobs.idf_weights(spark, tables).collect()}
     counts = {(r.request_id, r.bucket): r["count"] for r in feature_jobs.incremental_features(spark, tables).collect()}
     assert all(abs(full[k] - counts[k] * idf[k[1]]) < 1e-9 for k in full)
+
+
+def test_class_metrics_add_up(spark, review_model):
+    corpus, result = review_model
+    rows = classify.class_metrics(result.test_predictions, result.labels).collect()
+    assert sum(r.n_actual for r in rows) == result.n_test
+    assert sum(r.n_predicted for r in rows) == result.n_test
+    correct = sum(r.n_correct for r in rows)
+    assert abs(100.0 * correct / result.n_test - result.accuracy_pct) < 1e-9
+    for r in rows:
+        if r.precision is not None and r.recall is not None and r.precision + r.recall > 0:
+            assert abs(r.f1 - 2 * r.precision * r.recall / (r.precision + r.recall)) < 1e-12
