@@ -94,24 +94,22 @@ def term_buckets(df: DataFrame, token_col: str = "token", num_features: int = NU
     return tf.withColumn("bucket", F.unwrap_udt(F.col("_tf"))["indices"][0].cast("int")).drop("_one", "_tf")
 
 
-def idf_weights(counts: DataFrame, n_docs: DataFrame, num_features: int = NUM_BUCKETS) -> DataFrame:
+def idf_weights(counts: DataFrame, n_docs: int, num_features: int = NUM_BUCKETS) -> DataFrame:
     """``(bucket, df, idf)`` for every bucket 0..num_features-1, hit or not.
 
     ``counts`` is the output of :func:`hashed_counts` (one row per document and
-    bucket); ``n_docs`` is a one-row frame with column ``n_docs`` (documents
-    without tokens count too).  idf = ln((N + 1) / (df + 1)).
+    bucket); ``n_docs`` is the number of documents, those without tokens
+    included.  idf = ln((N + 1) / (df + 1)).  The per-bucket table has at most
+    ``num_features`` rows, so it is broadcast onto the bucket range.
     """
     spark = counts.sparkSession
     df_per_bucket = counts.groupBy("bucket").agg(F.count(F.lit(1)).alias("df"))
     buckets = spark.range(num_features).select(F.col("id").cast("int").alias("bucket"))
-    return (
-        buckets.join(F.broadcast(df_per_bucket), "bucket", "left")
-        .crossJoin(F.broadcast(n_docs))
-        .select(
-            "bucket",
-            F.coalesce(F.col("df"), F.lit(0)).cast("bigint").alias("df"),
-            F.log((F.col("n_docs") + 1) / (F.coalesce(F.col("df"), F.lit(0)) + 1)).alias("idf"),
-        )
+    doc_freq = F.coalesce(F.col("df"), F.lit(0))
+    return buckets.join(F.broadcast(df_per_bucket), "bucket", "left").select(
+        "bucket",
+        doc_freq.cast("bigint").alias("df"),
+        F.log(F.lit(float(n_docs + 1)) / (doc_freq + 1)).alias("idf"),
     )
 
 

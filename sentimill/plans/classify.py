@@ -249,20 +249,14 @@ def per_class_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def majority_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy of always predicting the commonest training sentiment value."""
     corpus = review_corpus(spark, tables_dir).rows.select("sentiment", "split")
-    train_counts = (
-        corpus.where(F.col("split") == "train").groupBy("sentiment").agg(F.count(F.lit(1)).alias("n"))
-    )
-    majority = train_counts.orderBy(F.desc("n"), F.asc("sentiment")).limit(1).select("sentiment")
+    majority = training.majority_value(corpus.where(F.col("split") == "train"), "sentiment")
     test = corpus.where(F.col("split") == "test")
-    stats = test.crossJoin(F.broadcast(majority.withColumnRenamed("sentiment", "majority"))).agg(
-        F.first("majority", ignorenulls=True).alias("sentiment"),
-        F.count(F.lit(1)).alias("n_test"),
-        F.sum((F.col("sentiment") == F.col("majority")).cast("bigint")).alias("n_hit"),
-    )
+    hit = F.col("sentiment") == F.lit(majority) if majority is not None else F.lit(False)
+    stats = test.agg(F.count(F.lit(1)).alias("n_test"), F.count(F.when(hit, 1)).alias("n_hit"))
     return stats.select(
-        "sentiment",
+        F.lit(majority).cast("string").alias("sentiment"),
         "n_test",
-        F.coalesce(F.col("n_hit"), F.lit(0)).cast("bigint").alias("n_hit"),
+        "n_hit",
         F.when(F.col("n_test") > 0, 100.0 * F.col("n_hit") / F.col("n_test")).alias("majority_pct"),
     )
 

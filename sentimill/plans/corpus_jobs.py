@@ -107,10 +107,10 @@ def label_share_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
 def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per split and sentiment value, with the value's label."""
     rows = _prepared(spark, tables_dir).withColumn("split", split_of(F.col("clean")))
-    dictionary = label_ops.label_dictionary(rows, "sentiment").select("sentiment", "label")
+    names = label_ops.class_values(rows, "sentiment")
     counts = rows.groupBy("split", "sentiment").agg(F.count(F.lit(1)).alias("n_rows"))
-    # One row per class value: the dictionary is as small as the class set.
-    return counts.join(F.broadcast(dictionary), "sentiment").select("split", "sentiment", "label", "n_rows")
+    labelled = label_ops.label_indexer(names, "sentiment").transform(counts)
+    return labelled.select("split", "sentiment", "label", "n_rows")
 
 
 def top_terms_per_label(spark: SparkSession, tables_dir: str) -> DataFrame:

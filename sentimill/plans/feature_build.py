@@ -100,9 +100,8 @@ def build_feature_tables(
             sinks.write_table(idf_model.transform(tf).select(*keep), path, "label")
             build.tables["tfidf"] = path
             counts = features.hashed_counts(tokens, id_col, "tokens", num_features)
-            n_docs = tokens.agg(F.count(F.lit(1)).alias("n_docs"))
             build.idf_path = f"{build.root}/idf_weights"
-            sinks.write_table(features.idf_weights(counts, n_docs, num_features), build.idf_path)
+            sinks.write_table(features.idf_weights(counts, build.n_prepared, num_features), build.idf_path)
 
         def write_w2v() -> None:
             w2v = features.word2vec_estimator("tokens", "w2v", num_partitions=w2v_partitions)

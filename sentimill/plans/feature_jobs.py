@@ -30,8 +30,7 @@ def hashed_tf(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _prepared_counts(spark: SparkSession, tables_dir: str):
     toks = _prepared_tokens(spark, tables_dir)
     counts = features.hashed_counts(toks, "review_id")
-    n_docs = toks.agg(F.count(F.lit(1)).alias("n_docs"))
-    return counts, n_docs
+    return counts, toks.count()
 
 
 def idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -70,8 +70,7 @@ def test_tf_idf_small(spark):
         [(1, ["good", "good", "movie"]), (2, ["bad", "movie"]), (3, ["movie"])], "id int, tokens array<string>"
     )
     counts = features.hashed_counts(docs, "id")
-    n_docs = docs.agg(F.count(F.lit(1)).alias("n_docs"))
-    weights = features.weighted_counts(counts, features.idf_weights(counts, n_docs))
+    weights = features.weighted_counts(counts, features.idf_weights(counts, docs.count()))
     got = {(r.id, r.bucket): round(r.weight, 4) for r in weights.collect()}
     assert got == {(1, 1327): 0.0, (1, 2840): 1.3863, (2, 1327): 0.0, (2, 2020): 0.6931, (3, 1327): 0.0}
 
