@@ -43,9 +43,11 @@ def exploded_tokens(
     df: DataFrame, id_col: str, tokens_col: str = "tokens", pos_col: str = "pos", token_col: str = "token"
 ) -> DataFrame:
     """One row per token: ``(id, pos, token)`` with ``pos`` 0-based; empty lists give no rows."""
-    return df.select(id_col, F.posexplode(tokens_col).alias(pos_col, token_col)).withColumn(
-        pos_col, F.col(pos_col).cast("int")
-    )
+    # posexplode_outer plus a null filter: a plain posexplode makes Catalyst
+    # push an inferred non-empty filter below the token projection, evaluating
+    # the cleaning chain twice.
+    rows = df.select(id_col, F.posexplode_outer(tokens_col).alias(pos_col, token_col))
+    return rows.where(F.col(token_col).isNotNull()).withColumn(pos_col, F.col(pos_col).cast("int"))
 
 
 def prepared_corpus(

@@ -81,7 +81,8 @@ def hashed_counts(
     Collisions add up.  A map-only operation: no shuffle.
     """
     tf = hashing_tf(tokens_col, "_tf", num_features).transform(df.select(id_col, tokens_col))
-    return tf.select(id_col, F.explode(sparse_entries("_tf")).alias("e")).select(
+    entries = tf.select(id_col, F.explode_outer(sparse_entries("_tf")).alias("e")).where(F.col("e").isNotNull())
+    return entries.select(
         id_col,
         F.col("e.index").cast("int").alias("bucket"),
         F.col("e.value").cast("int").alias("count"),
@@ -166,20 +167,29 @@ def document_vectors(
     Each token occurrence is looked up in the vocabulary and its vector is
     summed per (document, dimension).  All tokens of a document sit in the
     same input partition, so the partial aggregate before the shuffle already
-    reduces them to one row per document and dimension.  The zero rows that
-    every document contributes make unknown-only and empty documents come out
-    as 0.
+    reduces them to one row per document and dimension.  Every document also
+    emits one marker row that never matches a word and contributes a zero
+    vector, so unknown-only and empty documents come out as 0; the marker is
+    distinct per document, so a non-broadcast join does not gather the
+    markers in one partition.
     """
+    marker = F.concat(F.lit("\u0000"), F.col(id_col).cast("string"))
     docs = tokens.select(id_col, F.size(tokens_col).alias("n_tokens"), tokens_col)
-    occurrences = docs.select(id_col, "n_tokens", F.explode(tokens_col).alias("word"))
+    occurrences = docs.select(
+        id_col,
+        "n_tokens",
+        F.explode_outer(F.concat(F.coalesce(F.col(tokens_col), F.array().cast("array<string>")), F.array(marker))).alias(
+            "word"
+        ),
+    ).withColumn("is_marker", F.col("word").startswith("\u0000"))
     vocab = _maybe_broadcast(vectors.select("word", "vector"), 48 + 8 * vector_size)
-    contributions = occurrences.join(vocab, "word").select(
-        id_col, "n_tokens", F.posexplode("vector").alias("dim", "value")
-    )
-    zeros = docs.select(
-        id_col, "n_tokens", F.posexplode(F.array_repeat(F.lit(0.0), vector_size)).alias("dim", "value")
+    joined = occurrences.join(vocab, "word", "left").where(F.col("vector").isNotNull() | F.col("is_marker"))
+    contributions = joined.select(
+        id_col,
+        "n_tokens",
+        F.posexplode(F.coalesce(F.col("vector"), F.array_repeat(F.lit(0.0), vector_size))).alias("dim", "value"),
     )
-    summed = contributions.unionByName(zeros).groupBy(id_col, "n_tokens", "dim").agg(F.sum("value").alias("total"))
+    summed = contributions.groupBy(id_col, "n_tokens", "dim").agg(F.sum("value").alias("total"))
     return summed.select(
         id_col,
         F.col("dim").cast("int").alias("dim"),

@@ -11,27 +11,39 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def token_rows(df: DataFrame, tokens_col: str = "tokens", *keep: str) -> DataFrame:
+    """One row per token occurrence (plus ``keep`` columns); empty lists give no rows.
+
+    ``explode_outer`` followed by a null filter, rather than ``explode``: for a
+    plain explode Catalyst infers a non-empty filter on the array and pushes it
+    below the projection that computes the tokens, which would run the whole
+    cleaning chain twice.
+    """
+    rows = df.select(*keep, F.explode_outer(tokens_col).alias("token"))
+    return rows.where(F.col("token").isNotNull())
+
+
 def term_frequencies(df: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     """``(token, n_occurrences, n_reviews)`` over the token lists of ``df``.
 
     Every occurrence contributes (1, 0) and every distinct token of a row
-    contributes (0, 1); one partially aggregated group-by adds them up.
-    Copies of a text in several rows count once per row.
+    contributes (0, 1); both come out of one generator per row (so the token
+    lists are computed once) and one partially aggregated group-by adds them
+    up.  Copies of a text in several rows count once per row.
     """
-    occurrences = df.select(F.explode(tokens_col).alias("token"), F.lit(1).alias("o"), F.lit(0).alias("r"))
-    presence = df.select(F.explode(F.array_distinct(tokens_col)).alias("token"), F.lit(0).alias("o"), F.lit(1).alias("r"))
-    return (
-        occurrences.unionByName(presence)
-        .groupBy("token")
-        .agg(F.sum("o").cast("bigint").alias("n_occurrences"), F.sum("r").cast("bigint").alias("n_reviews"))
+    occurrences = F.transform(tokens_col, lambda t: F.struct(t.alias("token"), F.lit(1).alias("o"), F.lit(0).alias("r")))
+    presence = F.transform(
+        F.array_distinct(tokens_col), lambda t: F.struct(t.alias("token"), F.lit(0).alias("o"), F.lit(1).alias("r"))
+    )
+    rows = df.select(F.explode_outer(F.concat(occurrences, presence)).alias("e")).where(F.col("e").isNotNull())
+    return rows.groupBy(F.col("e.token").alias("token")).agg(
+        F.sum("e.o").cast("bigint").alias("n_occurrences"), F.sum("e.r").cast("bigint").alias("n_reviews")
     )
 
 
 def token_counts(df: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     """``(token, n_occurrences)`` over all token lists."""
-    return df.select(F.explode(tokens_col).alias("token")).groupBy("token").agg(
-        F.count(F.lit(1)).alias("n_occurrences")
-    )
+    return token_rows(df, tokens_col).groupBy("token").agg(F.count(F.lit(1)).alias("n_occurrences"))
 
 
 def top_terms_per_class(df: DataFrame, class_col: str, tokens_col: str = "tokens", k: int = 20) -> DataFrame:
@@ -41,7 +53,7 @@ def top_terms_per_class(df: DataFrame, class_col: str, tokens_col: str = "tokens
     shuffle, so each class sends at most ``k`` candidates per partition.
     """
     counts = (
-        df.select(class_col, F.explode(tokens_col).alias("token"))
+        token_rows(df, tokens_col, class_col)
         .groupBy(class_col, "token")
         .agg(F.count(F.lit(1)).alias("n_occurrences"))
     )
@@ -70,7 +82,7 @@ def approx_distinct_tokens(df: DataFrame, tokens_col: str = "tokens", rsd: float
 
     Each partition keeps a fixed-size sketch; no token is shuffled.
     """
-    return df.select(F.explode(tokens_col).alias("token")).agg(
+    return token_rows(df, tokens_col).agg(
         F.approx_count_distinct("token", rsd).cast("bigint").alias("n_terms")
     )
 
