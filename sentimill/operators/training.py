@@ -115,7 +115,7 @@ def cross_validate(
     grid: Sequence[tuple[int, float]] = PARAM_GRID,
     tokens_col: str = "tokens",
     label_col: str = "label",
-    parallelism: int = 8,
+    parallelism: int = 4,
     **feature_kwargs,
 ) -> list[dict]:
     """Mean held-out accuracy of each (max_iter, reg_param) setting over the folds.
@@ -125,7 +125,8 @@ def cross_validate(
     would only repeat work.  The (fold, setting) fits are then run from a
     thread pool, as ``CrossValidator`` does with its ``parallelism``: each fit
     is a sequence of small distributed jobs, and running several at once keeps
-    the cluster busy.  Returns one dict per setting in grid order with
+    the cluster busy.  Each concurrent fit caches its own training blocks, so
+    ``parallelism`` trades memory for wall time.  Returns one dict per setting in grid order with
     ``is_best`` marking the first setting of highest mean accuracy.
     """
     from multiprocessing.pool import ThreadPool

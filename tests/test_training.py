@@ -127,3 +127,28 @@ def test_class_metrics_add_up(spark, review_model):
     for r in rows:
         if r.precision is not None and r.recall is not None and r.precision + r.recall > 0:
             assert abs(r.f1 - 2 * r.precision * r.recall / (r.precision + r.recall)) < 1e-12
+
+
+def test_features_fitted_on_training_rows_only(spark, review_model):
+    corpus, result = review_model
+    idf_model = result.feature_model.stages[-1]
+    train = corpus.rows.where(F.col("split") == "train")
+    assert idf_model.numDocs == train.count()
+    assert idf_model.numDocs < corpus.rows.count()
+
+
+def test_unlabelled_features_have_no_label_folders(spark, data_dir):
+    from sentimill.plans import feature_jobs
+
+    df = feature_jobs.unlabelled_feature_write(spark, f"{data_dir}/sf0.001")
+    files = df.inputFiles()
+    assert files and not any("label=" in f for f in files)
+    assert df.where("n_tokens < n_buckets").count() == 0
+
+
+def test_jobs_release_their_caches(spark, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    before = len(spark.sparkContext._jsc.getPersistentRDDs())
+    classify.tfidf_classifier(spark, tables).collect()
+    model_jobs.grid_search_cv(spark, tables).collect()
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == before
