@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sentimill.operators import features, profiles
 from sentimill.operators.corpus import prepared_corpus, with_tokens
 from sentimill.operators.merge import apply_changes, winning_changes
+from sentimill.plans import reference_sql as _sql
 from sentimill.plans.feature_build import build_feature_tables, feature_summary
 from sentimill.plans.text_jobs import review_token_lists
 from sentimill.sources import sinks
@@ -203,3 +204,67 @@ SCALED_EMBEDDINGS_SQL = f"""
     SELECT vec_id, dim, CASE WHEN hi = lo THEN 0.5 ELSE (value - lo) / (hi - lo) END AS value
     FROM v JOIN r USING (dim)
 """
+
+_PREPARED_COUNTS = f"""
+    SELECT review_id, bucket, count(*)::INTEGER AS count
+    FROM ({_sql.PREPARED_TOKEN_ROWS}) JOIN {_sql.term_buckets(f"({_sql.PREPARED_TOKEN_ROWS})")} USING (token)
+    GROUP BY review_id, bucket
+"""
+
+_IDF = f"""
+    SELECT b.range::INTEGER AS bucket, coalesce(d.df, 0)::BIGINT AS df,
+           ln(((SELECT count(*) FROM ({_sql.PREPARED})) + 1.0) / (coalesce(d.df, 0) + 1.0)) AS idf
+    FROM range(4096) b LEFT JOIN (SELECT bucket, count(*) AS df FROM ({_PREPARED_COUNTS}) GROUP BY bucket) d
+      ON d.bucket = b.range
+"""
+
+BUCKET_COUNTS_SQL = f"""
+    SELECT review_id, bucket, count(*)::INTEGER AS count
+    FROM ({_sql.REVIEW_TOKEN_ROWS}) JOIN {_sql.term_buckets(f"({_sql.REVIEW_TOKEN_ROWS})")} USING (token)
+    GROUP BY review_id, bucket
+"""
+
+BUCKET_IDF_SQL = _IDF
+
+TFIDF_WEIGHTS_SQL = f"""
+    SELECT c.review_id, c.bucket, c.count * w.idf AS weight FROM ({_PREPARED_COUNTS}) c JOIN ({_IDF}) w USING (bucket)
+"""
+
+BUCKET_COLLISIONS_SQL = f"""
+    SELECT bucket, count(DISTINCT token)::BIGINT AS n_terms, count(*)::BIGINT AS n_occurrences
+    FROM ({_sql.PREPARED_TOKEN_ROWS}) JOIN {_sql.term_buckets(f"({_sql.PREPARED_TOKEN_ROWS})")} USING (token)
+    GROUP BY bucket
+"""
+
+LABEL_ZERO_BUCKETS_SQL = f"""
+    SELECT p.review_id, p.sentiment, 0.0::DOUBLE AS label, coalesce(n.n_buckets, 0)::INTEGER AS n_buckets
+    FROM ({_sql.PREPARED}) p
+    JOIN ({_sql.LABELS}) l ON l.sentiment = p.sentiment AND l.label = 0.0
+    LEFT JOIN (SELECT review_id, count(DISTINCT bucket) AS n_buckets FROM ({_PREPARED_COUNTS}) GROUP BY review_id) n
+      ON n.review_id = p.review_id
+"""
+
+_REQUEST_TOKEN_ROWS = f"""
+    SELECT request_id, unnest(toks) AS token
+    FROM (SELECT DISTINCT request_id, {_sql.tokens(_sql.clean('text'))} AS toks
+          FROM scoring_requests WHERE text IS NOT NULL)
+"""
+
+REQUEST_WEIGHTS_SQL = f"""
+    WITH c AS (
+        SELECT request_id, bucket, count(*)::INTEGER AS count
+        FROM ({_REQUEST_TOKEN_ROWS}) JOIN {_sql.term_buckets(f"({_REQUEST_TOKEN_ROWS})")} USING (token)
+        GROUP BY request_id, bucket
+    )
+    SELECT c.request_id, c.bucket, c.count, c.count * w.idf AS weight FROM c JOIN ({_IDF}) w USING (bucket)
+"""
+
+UNLABELLED_TOKEN_STATS_SQL = f"""
+    WITH r AS (SELECT DISTINCT request_id, {_sql.tokens(_sql.clean('text'))} AS toks
+               FROM scoring_requests WHERE text IS NOT NULL),
+    t AS (SELECT request_id, unnest(toks) AS token FROM r),
+    b AS (SELECT request_id, count(DISTINCT bucket) AS n_buckets
+          FROM t JOIN {_sql.term_buckets("t")} USING (token) GROUP BY request_id)
+    SELECT r.request_id, len(r.toks)::INTEGER AS n_tokens, coalesce(b.n_buckets, 0)::INTEGER AS n_buckets
+    FROM r LEFT JOIN b USING (request_id)
+"""

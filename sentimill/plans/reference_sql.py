@@ -62,3 +62,67 @@ LABELS = """
     FROM (SELECT sentiment, count(*) AS n FROM reviews
           WHERE review IS NOT NULL AND sentiment IS NOT NULL GROUP BY sentiment)
 """
+
+
+# --- hash buckets ---------------------------------------------------------------------
+# MurmurHash3 x86 32-bit with seed 42 over ASCII terms (every token is [a-z0-9]+),
+# taken mod 4096 (non-negative), written in DuckDB arithmetic modulo 2^32.
+
+_M = "4294967296"
+
+
+def _rotl(x: str, r: int) -> str:
+    return f"((({x}) << {r}) | (({x}) >> {32 - r})) % {_M}"
+
+
+def _mul(x: str, c: str) -> str:
+    return f"((({x}) * {c}::UBIGINT) % {_M})"
+
+
+def _mixed_block(x: str) -> str:
+    return _mul(_rotl(_mul(x, "3432918353"), 15), "461845907")
+
+
+def _byte(t: str, pos: str) -> str:
+    return f"ascii(substr({t}, {pos}, 1))::UBIGINT"
+
+
+def term_buckets(terms: str, num_buckets: int = 4096) -> str:
+    """``(token, bucket)`` for the distinct tokens of relation ``terms(token)``."""
+    t, n = "token", "length(token)"
+    block = (
+        f"({_byte(t, '4*i+1')} | ({_byte(t, '4*i+2')} << 8) | "
+        f"({_byte(t, '4*i+3')} << 16) | ({_byte(t, '4*i+4')} << 24))"
+    )
+    body = (
+        f"list_reduce(list_transform(range({n} // 4), lambda i: {_mixed_block(block)}), "
+        f"lambda h, k: ((({_rotl('xor(h, k)', 13)}) * 5 + 3864292196) % {_M}), 42::UBIGINT)"
+    )
+    def tail_byte(j: int) -> str:
+        return _byte(t, f"({n} // 4) * 4 + {j}")
+
+    tail = (
+        f"(CASE WHEN {n} % 4 >= 1 THEN {tail_byte(1)} ELSE 0 END"
+        f" | CASE WHEN {n} % 4 >= 2 THEN {tail_byte(2)} << 8 ELSE 0 END"
+        f" | CASE WHEN {n} % 4 >= 3 THEN {tail_byte(3)} << 16 ELSE 0 END)"
+    )
+    return f"""
+        (WITH h0 AS (
+            SELECT token, xor(xor(CASE WHEN {n} >= 4 THEN {body} ELSE 42::UBIGINT END,
+                                  CASE WHEN {n} % 4 > 0 THEN {_mixed_block(tail)} ELSE 0 END),
+                              {n}::UBIGINT) AS h
+            FROM (SELECT DISTINCT token FROM {terms})
+        ),
+        h1 AS (SELECT token, {_mul('xor(h, h >> 16)', '2246822507')} AS h FROM h0),
+        h2 AS (SELECT token, {_mul('xor(h, h >> 13)', '3266489909')} AS h FROM h1)
+        SELECT token, (xor(h, h >> 16) % {num_buckets})::INTEGER AS bucket FROM h2)
+    """
+
+
+# Token rows of every review with text, and of the prepared reviews.
+REVIEW_TOKEN_ROWS = f"""
+    SELECT review_id, unnest(toks) AS token
+    FROM (SELECT review_id, {tokens(clean('review'))} AS toks FROM reviews WHERE review IS NOT NULL)
+"""
+
+PREPARED_TOKEN_ROWS = f"SELECT review_id, unnest(tokens) AS token FROM ({PREPARED})"
