@@ -65,6 +65,20 @@ def word2vec_estimator(
     )
 
 
+# Word2Vec trains one partition per this many documents (at least one).
+DOCS_PER_WORD2VEC_PARTITION = 1_000_000
+
+
+def word2vec_partitions(spark, n_docs: int) -> int:
+    """Training partitions for Word2Vec: one per million documents, capped at the cluster's parallelism.
+
+    Small corpora train in one partition and get the same vectors on every
+    run; large ones spread training over the cluster (MLlib averages the
+    partitions' updates).
+    """
+    return max(1, min(spark.sparkContext.defaultParallelism, n_docs // DOCS_PER_WORD2VEC_PARTITION))
+
+
 def minmax_scaler(input_col: str = "w2v", output_col: str = "features") -> MinMaxScaler:
     """(x - min) / (max - min) per dimension; a constant dimension becomes 0.5."""
     return MinMaxScaler(inputCol=input_col, outputCol=output_col, min=0.0, max=1.0)

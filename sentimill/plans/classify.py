@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sentimill.operators import features
 from sentimill.operators import labels as label_ops
 from sentimill.operators import training
 from sentimill.operators.corpus import prepared_rows, with_tokens
@@ -79,7 +80,7 @@ def train_classifier(
     feature_set: str = "tfidf",
     max_iter: int = training.DEFAULT_MAX_ITER,
     reg_param: float = training.DEFAULT_REG_PARAM,
-    w2v_partitions: int = 1,
+    w2v_partitions: int | None = None,
 ) -> TrainedClassifier:
     """Fit features and one logistic regression on the training split; score the test split.
 
@@ -91,13 +92,14 @@ def train_classifier(
     try:
         train = table.where(F.col("split") == "train")
         test = table.where(F.col("split") == "test")
-        feats = training.fit_features(train, feature_set, w2v_partitions=w2v_partitions)
+        n_train = train.count()
+        parts = w2v_partitions or features.word2vec_partitions(table.sparkSession, n_train)
+        feats = training.fit_features(train, feature_set, w2v_partitions=parts)
         model = training.logistic_regression(max_iter, reg_param).fit(feats.transform(train))
         scored = model.transform(feats.transform(test))
         stats = scored.agg(
             F.count(F.lit(1)).alias("n"), training.accuracy_row(scored).alias("acc")
         ).first()
-        n_train = train.count()
         majority = training.majority_value(train, corpus.class_col)
         majority_pct = None
         if stats["n"]:

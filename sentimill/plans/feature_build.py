@@ -61,12 +61,14 @@ def build_feature_tables(
     text_col: str = "review",
     class_col: str = "sentiment",
     feature_sets: Sequence[str] = FEATURE_SETS,
-    w2v_partitions: int = 1,
+    w2v_partitions: int | None = None,
     num_features: int = features.NUM_BUCKETS,
 ) -> FeatureBuild:
     """Write the feature tables of a labelled table under ``root``.
 
-    Raises before any fitting if the class column is missing.
+    Raises before any fitting if the class column is missing.  Word2Vec
+    trains in ``w2v_partitions`` partitions, by default one per million
+    prepared rows.
     """
     if class_col not in df.columns:
         raise ValueError(f"class column '{class_col}' is missing; cannot build labelled feature tables")
@@ -86,6 +88,7 @@ def build_feature_tables(
         build.n_raw = df.count()
         build.n_prepared = tokens.count()
         log.info("raw rows: %d, prepared rows: %d", build.n_raw, build.n_prepared)
+        w2v_parts = w2v_partitions or features.word2vec_partitions(spark, build.n_prepared)
         keep = [id_col, class_col, "label", "features"]
         tf = features.hashing_tf("tokens", "tf", num_features).transform(tokens)
 
@@ -104,7 +107,7 @@ def build_feature_tables(
             sinks.write_table(features.idf_weights(counts, build.n_prepared, num_features), build.idf_path)
 
         def write_w2v() -> None:
-            w2v = features.word2vec_estimator("tokens", "w2v", num_partitions=w2v_partitions)
+            w2v = features.word2vec_estimator("tokens", "w2v", num_partitions=w2v_parts)
             model = Pipeline(stages=[w2v, features.minmax_scaler("w2v", "features")]).fit(tokens)
             path = f"{build.root}/w2v"
             sinks.write_table(model.transform(tokens).select(*keep), path, "label")

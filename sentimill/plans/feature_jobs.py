@@ -92,8 +92,11 @@ def minmax_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- word and document vectors ------------------------------------------------------------
 
 
-def _write_word_vectors(spark: SparkSession, tokens: DataFrame, folder: str, w2v_partitions: int = 1) -> DataFrame:
-    model = features.fit_word_vectors(tokens, num_partitions=w2v_partitions)
+def _write_word_vectors(
+    spark: SparkSession, tokens: DataFrame, folder: str, w2v_partitions: int | None = None
+) -> DataFrame:
+    parts = w2v_partitions or features.word2vec_partitions(spark, tokens.count())
+    model = features.fit_word_vectors(tokens, num_partitions=parts)
     path = f"{folder}/word_vectors"
     sinks.write_table(features.word_vector_table(model), path)
     return sinks.read_complete(spark, path)
@@ -178,9 +181,10 @@ def incremental_features(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "reviews"), fresh_folder(spark, "features"), feature_sets=("tfidf",)
     )
     weights = sinks.read_complete(spark, build.idf_path)
-    requests = read_table(spark, tables_dir, "scoring_requests").distinct()
-    rows = with_tokens(requests.where(F.col("text").isNotNull()).select("request_id", "text"), text_col="text")
-    counts = features.hashed_counts(rows, "request_id")
+    requests = read_table(spark, tables_dir, "scoring_requests").select("request_id", "text")
+    rows = with_tokens(requests.where(F.col("text").isNotNull()), text_col="text")
+    # Retries are identical copies: deduplicate the small (id, bucket) rows, not the texts.
+    counts = features.hashed_counts(rows, "request_id").dropDuplicates(["request_id", "bucket"])
     return features.weighted_counts(counts, weights).select("request_id", "bucket", "count", "weight")
 
 

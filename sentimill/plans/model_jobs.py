@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sentimill.operators import training
+from sentimill.operators import features, training
 from sentimill.operators.splits import assign_fold
 from sentimill.plans.classify import LabelledCorpus, labelled_corpus, review_corpus
 from sentimill.plans.feature_build import run_concurrently
@@ -73,11 +73,12 @@ def _training_table(corpus: LabelledCorpus) -> DataFrame:
     return rows.select(corpus.id_col, corpus.text_col, corpus.class_col, "label", "tokens", "split", "fold")
 
 
-def grid_search(corpus: LabelledCorpus, feature_set: str = "tfidf", w2v_partitions: int = 1) -> list[dict]:
+def grid_search(corpus: LabelledCorpus, feature_set: str = "tfidf", w2v_partitions: int | None = None) -> list[dict]:
     """Cross-validated accuracy of every grid setting on the training split."""
     table = _training_table(corpus).where(F.col("split") == "train").persist()
     try:
-        return training.cross_validate(table, feature_set, w2v_partitions=w2v_partitions)
+        parts = w2v_partitions or features.word2vec_partitions(table.sparkSession, table.count())
+        return training.cross_validate(table, feature_set, w2v_partitions=parts)
     finally:
         table.unpersist()
 
@@ -86,7 +87,7 @@ def compare_models(
     corpus: LabelledCorpus,
     models_root: str,
     feature_sets: Sequence[str] = training.FEATURE_SETS,
-    w2v_partitions: int = 1,
+    w2v_partitions: int | None = None,
     raise_on_failure: bool = True,
 ) -> tuple[DataFrame, dict[str, ComparedModel]]:
     """Tune, evaluate and save one pipeline per feature set; returns the results table."""
@@ -97,12 +98,13 @@ def compare_models(
         train = table.where(F.col("split") == "train")
         test = table.where(F.col("split") == "test")
         n_train, n_test = train.count(), test.count()
+        w2v_parts = w2v_partitions or features.word2vec_partitions(spark, n_train)
 
         def evaluate(name: str):
             try:
-                grid = training.cross_validate(train, name, w2v_partitions=w2v_partitions)
+                grid = training.cross_validate(train, name, w2v_partitions=w2v_parts)
                 best = next(g for g in grid if g["is_best"])
-                feats = training.fit_features(train, name, w2v_partitions=w2v_partitions)
+                feats = training.fit_features(train, name, w2v_partitions=w2v_parts)
                 lr = training.logistic_regression(best["max_iter"], best["reg_param"])
                 model = lr.fit(feats.transform(train))
                 acc = training.accuracy_fraction(model.transform(feats.transform(test))) * 100
@@ -204,11 +206,13 @@ def score_rows(pipeline, rows: DataFrame, id_col: str = "request_id") -> DataFra
 def score_requests(pipeline, requests: DataFrame, id_col: str = "request_id", text_col: str = "text") -> DataFrame:
     """``(id, predicted_class, probability)`` of every request; null text gives nulls.
 
-    Identical repeated requests count once.  Rows are scored independently, so a
-    result never depends on partitioning or on the other requests.
+    Retries are identical copies of a request, so every row is scored where it
+    lies and only the small result rows are deduplicated by id: the texts are
+    never shuffled.  Rows are scored independently, so a result never depends
+    on partitioning or on the other requests.
     """
-    rows = requests.select(id_col, F.col(text_col).alias(PIPELINE_TEXT_COL)).distinct()
-    return score_rows(pipeline, rows, id_col)
+    rows = requests.select(id_col, F.col(text_col).alias(PIPELINE_TEXT_COL))
+    return score_rows(pipeline, rows, id_col).dropDuplicates([id_col])
 
 
 def tfidf_pipeline(spark: SparkSession, tables_dir: str, models_root: str) -> str:
