@@ -48,7 +48,7 @@ def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bucket_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct terms and occurrences per hash bucket, to judge the bucket count."""
+    """Distinct terms and occurrences per hash bucket, to assess whether the bucket count is enough."""
     terms = profiles.term_frequencies(_prepared_tokens(spark, tables_dir))
     return (
         features.term_buckets(terms, "token")
