@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,8 +26,3 @@ def n_entries(vector_col: str) -> Column:
     """Number of stored entries (distinct buckets for a hashed count vector)."""
     raw = F.unwrap_udt(F.col(vector_col))
     return F.when(raw["type"] == 0, F.size(raw["indices"])).otherwise(F.size(raw["values"]))
-
-
-def to_array(vector_col: str) -> Column:
-    """Dense ``array<double>`` of a vector (for narrow vectors such as embeddings)."""
-    return vector_to_array(F.col(vector_col), "float64")

@@ -45,14 +45,6 @@ def winning_changes(
     )
 
 
-def combine_winners(a: DataFrame, b: DataFrame, key_col: str = "review_id") -> DataFrame:
-    """Winners of two change sets -> winners of their union (same rule, idempotent)."""
-    cols = [c for c in a.columns if c != key_col]
-    return winning_changes(
-        a.unionByName(b.select(key_col, *cols)), key_col, value_cols=[c for c in cols if c not in ("changed_at", "change_id", "op")]
-    ).select(key_col, *cols)
-
-
 def apply_changes(
     base: DataFrame,
     winners: DataFrame,

@@ -24,7 +24,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -177,17 +176,3 @@ def feature_summary(spark: SparkSession, build: FeatureBuild, class_col: str = "
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def vector_entries(table: DataFrame, id_col: str) -> DataFrame:
-    """``(id, index, value)`` of the stored entries of a written feature table."""
-    from sentimill.functions.vectors import sparse_entries
-
-    return table.select(id_col, F.explode(sparse_entries("features")).alias("e")).select(
-        id_col, F.col("e.index").alias("index"), F.col("e.value").alias("value")
-    )
-
-
-def dense_features(table: DataFrame) -> DataFrame:
-    """Adds ``values``: the feature vector as a dense array (for narrow vectors only)."""
-    return table.withColumn("values", vector_to_array("features", "float64"))

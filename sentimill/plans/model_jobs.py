@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from sentimill.operators import features, training
 from sentimill.operators.splits import assign_fold
-from sentimill.plans.classify import LabelledCorpus, labelled_corpus, review_corpus
+from sentimill.plans.classify import LabelledCorpus, review_corpus
 from sentimill.plans.feature_build import run_concurrently
 from sentimill.sources import sinks
 from sentimill.session import fresh_folder, read_table
@@ -261,7 +261,3 @@ def logreg_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
             if v != 0.0:
                 rows.append((float(cls), name, j, float(v)))
     return spark.createDataFrame(rows, "label double, sentiment string, feature int, coefficient double")
-
-
-def documents_corpus(spark: SparkSession, tables_dir: str) -> LabelledCorpus:
-    return labelled_corpus(read_table(spark, tables_dir, "documents"), "doc_id", "text", "lang")

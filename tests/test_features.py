@@ -7,7 +7,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from sentimill.operators import features
 from sentimill.plans import feature_jobs, text_jobs
