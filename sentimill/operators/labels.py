@@ -32,13 +32,14 @@ def label_dictionary(df: DataFrame, class_col: str = "sentiment", label_col: str
 def class_values(df: DataFrame, class_col: str = "sentiment") -> list[str]:
     """The class values in label order (index i has label i).
 
-    Collects only the distinct values, whose number is checked first.
+    Collects only the distinct values, at most ``MAX_CLASSES`` of them: a
+    column with more is rejected instead of being pulled to the driver.
     """
     dictionary = label_dictionary(df, class_col)
-    n = dictionary.count()
-    if n > MAX_CLASSES:
-        raise ValueError(f"column '{class_col}' has {n} distinct values; not a class column")
-    return [r[0] for r in dictionary.orderBy("label").select(class_col).collect()]
+    rows = dictionary.orderBy("label").select(class_col).limit(MAX_CLASSES + 1).collect()
+    if len(rows) > MAX_CLASSES:
+        raise ValueError(f"column '{class_col}' has more than {MAX_CLASSES} distinct values; not a class column")
+    return [r[0] for r in rows]
 
 
 def label_indexer(

@@ -92,7 +92,12 @@ def train_classifier(
     try:
         train = table.where(F.col("split") == "train")
         test = table.where(F.col("split") == "test")
-        n_train = train.count()
+        # Rows per (split, class) in one job: gives both split sizes and the majority baseline.
+        per_class = table.groupBy("split", corpus.class_col).agg(F.count(F.lit(1)).alias("n")).collect()
+        train_counts = {r[corpus.class_col]: r["n"] for r in per_class if r["split"] == "train"}
+        test_counts = {r[corpus.class_col]: r["n"] for r in per_class if r["split"] == "test"}
+        n_train = sum(train_counts.values())
+        majority = min(train_counts, key=lambda v: (-train_counts[v], v)) if train_counts else None
         parts = w2v_partitions or features.word2vec_partitions(table.sparkSession, n_train)
         feats = training.fit_features(train, feature_set, w2v_partitions=parts)
         model = training.logistic_regression(max_iter, reg_param).fit(feats.transform(train))
@@ -100,11 +105,9 @@ def train_classifier(
         stats = scored.agg(
             F.count(F.lit(1)).alias("n"), training.accuracy_row(scored).alias("acc")
         ).first()
-        majority = training.majority_value(train, corpus.class_col)
         majority_pct = None
         if stats["n"]:
-            hits = test.where(F.col(corpus.class_col) == F.lit(majority)).count() if majority is not None else 0
-            majority_pct = 100.0 * hits / stats["n"]
+            majority_pct = 100.0 * test_counts.get(majority, 0) / stats["n"]
         predictions = scored.select(
             corpus.id_col,
             "label",
