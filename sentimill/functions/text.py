@@ -135,6 +135,11 @@ def clean_tokens(clean_col: str) -> Column:
     return F.expr(clean_tokens_sql(_col_sql(clean_col)))
 
 
+def clean_tokens_of_text(col: str) -> Column:
+    """All tokens of the cleaned text of ``col``, stop words included."""
+    return F.expr(clean_tokens_sql(clean_text_sql(_col_sql(col))))
+
+
 def tokens_without_words(col: str, words: Iterable[str]) -> Column:
     """Tokens of the clean text in ``col`` minus ``words``."""
     return F.expr(without_words_sql(clean_tokens_sql(_col_sql(col)), words))

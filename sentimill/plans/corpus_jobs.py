@@ -154,6 +154,28 @@ def rating_sentiment_agreement(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def stop_word_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stop-word removal takes out of the prepared corpus, per default stop word.
+
+    One row per default stop word that occurs among the tokens of the clean
+    text before removal: occurrences, prepared reviews containing it and that
+    share of all prepared reviews.  Negations such as 'not' and 'no' show how
+    much sentiment signal the removal costs.
+    """
+    rows = prepared_rows(_reviews(spark, tables_dir).select("review_id", "review", "sentiment"))
+    words = text.default_stop_words()
+    all_tokens = rows.select(text.clean_tokens_of_text("review").alias("tokens"))
+    stops = all_tokens.select(F.filter("tokens", lambda t: t.isin(words)).alias("tokens"))
+    counts = profiles.term_frequencies(stops)
+    n_reviews = rows.count()
+    return counts.select(
+        F.col("token").alias("word"),
+        "n_occurrences",
+        "n_reviews",
+        (F.col("n_reviews") / F.lit(float(n_reviews))).alias("review_share"),
+    )
+
+
 def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct corpus terms (HyperLogLog++, 1% standard error)."""
     return profiles.approx_distinct_tokens(_prepared(spark, tables_dir))
@@ -265,3 +287,13 @@ RATINGS_PER_SENTIMENT_SQL = f"""
                AS n_contradicting
     FROM reviews GROUP BY sentiment
 """
+
+STOP_WORD_IMPACT_SQL = f"""
+    WITH p AS (SELECT review_id, list_filter(string_split({_sql.clean('review')}, ' '),
+                                             lambda t: t <> '' AND list_contains({_sql.STOP_LIST}, t)) AS toks
+               FROM reviews WHERE review IS NOT NULL AND sentiment IS NOT NULL),
+    t AS (SELECT review_id, unnest(toks) AS word FROM p)
+    SELECT word, count(*)::BIGINT AS n_occurrences, count(DISTINCT review_id)::BIGINT AS n_reviews,
+           count(DISTINCT review_id) / (SELECT count(*) FROM p)::DOUBLE AS review_share
+    FROM t GROUP BY word
+"""

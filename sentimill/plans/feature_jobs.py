@@ -57,6 +57,15 @@ def bucket_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def bucket_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct corpus terms behind each hash bucket, with their occurrences.
+
+    One row per (bucket, token): what a heavily collided bucket mixes together.
+    """
+    terms = profiles.term_frequencies(_prepared_tokens(spark, tables_dir))
+    return features.term_buckets(terms, "token").select("bucket", "token", "n_occurrences")
+
+
 # --- embeddings ---------------------------------------------------------------------
 
 
@@ -272,3 +281,9 @@ UNLABELLED_TOKEN_STATS_SQL = f"""
     SELECT r.request_id, len(r.toks)::INTEGER AS n_tokens, coalesce(b.n_buckets, 0)::INTEGER AS n_buckets
     FROM r LEFT JOIN b USING (request_id)
 """
+
+TERMS_PER_BUCKET_SQL = f"""
+    SELECT bucket, token, count(*)::BIGINT AS n_occurrences
+    FROM ({_sql.PREPARED_TOKEN_ROWS}) JOIN {_sql.term_buckets(f"({_sql.PREPARED_TOKEN_ROWS})")} USING (token)
+    GROUP BY bucket, token
+"""
