@@ -176,6 +176,27 @@ def stop_word_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def utc_month(col: str) -> F.Column:
+    """First day of the UTC month of a timestamp, independent of the session time zone."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros(F.col(col)) / 86_400_000_000).cast("int"))
+    return F.trunc(day, "month")
+
+
+def late_load_profile(spark: SparkSession, tables_dir: str, late_days: int = 30) -> DataFrame:
+    """Per UTC month of ``posted_at``: reviews, reviews loaded more than ``late_days`` days later, worst delay.
+
+    Rows without ``posted_at`` form their own group (null month).  The delay is
+    ``loaded_at - posted_at`` in days.
+    """
+    r = _reviews(spark, tables_dir).select("posted_at", "loaded_at")
+    delay = (F.unix_micros("loaded_at") - F.unix_micros("posted_at")) / 86_400_000_000.0
+    return r.groupBy(utc_month("posted_at").alias("posted_month")).agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.count(F.when(delay > late_days, 1)).alias("n_late"),
+        F.max(delay).alias("max_delay_days"),
+    )
+
+
 def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct corpus terms (HyperLogLog++, 1% standard error)."""
     return profiles.approx_distinct_tokens(_prepared(spark, tables_dir))
@@ -297,3 +318,12 @@ STOP_WORD_IMPACT_SQL = f"""
            count(DISTINCT review_id) / (SELECT count(*) FROM p)::DOUBLE AS review_share
     FROM t GROUP BY word
 """
+
+LATE_LOADS_PER_MONTH_SQL = """
+    SELECT date_trunc('month', CAST(epoch_us(posted_at) // 86400000000 AS INTEGER) * INTERVAL 1 DAY + DATE '1970-01-01')::DATE
+               AS posted_month,
+           count(*)::BIGINT AS n_reviews,
+           count(*) FILTER (WHERE (epoch_us(loaded_at) - epoch_us(posted_at)) / 86400000000.0 > 30)::BIGINT AS n_late,
+           max((epoch_us(loaded_at) - epoch_us(posted_at)) / 86400000000.0) AS max_delay_days
+    FROM reviews GROUP BY 1
+"""
