@@ -219,8 +219,10 @@ def start_csv_landing(
 
 
 def _strip_scheme(path: str) -> str:
-    """``file:/a/b`` -> ``/a/b``; other paths unchanged."""
-    return path.split(":", 1)[1] if path.startswith("file:") else path
+    """``file:/a/b`` or ``file:///a/b`` -> ``/a/b``; other paths unchanged."""
+    import re
+
+    return re.sub(r"^file:/+", "/", path)
 
 
 def read_landing(spark: SparkSession, typed_output: str, quarantine_output: str) -> DataFrame:
