@@ -197,6 +197,39 @@ def late_load_profile(spark: SparkSession, tables_dir: str, late_days: int = 30)
     )
 
 
+def language_tag_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw ``lang`` value: its normalised primary tag, rows and share of the corpus.
+
+    The normalised tag is the value trimmed, lower-cased and cut at the first
+    '-' or '_' ('EN', 'en-US' -> 'en'); null stays null.  Shows how much of the
+    corpus is not English, which the English stop words and ASCII-only
+    cleaning handle poorly.
+    """
+    r = _reviews(spark, tables_dir).select("lang")
+    total = r.count()
+    tag = F.substring_index(F.substring_index(text.normalise_word(F.col("lang")), "-", 1), "_", 1)
+    return r.groupBy("lang").agg(F.count(F.lit(1)).alias("n_rows")).select(
+        "lang", tag.alias("normalized"), "n_rows", (F.col("n_rows") / F.lit(float(total))).alias("row_share")
+    )
+
+
+def reviewer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reviewer handle (anonymous reviews as one null group): reviews, classes and corpus share.
+
+    A single very active handle is combined inside each partition before the
+    shuffle, so it costs no more than any other.
+    """
+    r = _reviews(spark, tables_dir).select("reviewer", "sentiment")
+    total = r.count()
+    norm = text.normalise_word(F.col("sentiment"))
+    return r.groupBy("reviewer").agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.count(F.when(norm == "positive", 1)).alias("n_positive"),
+        F.count(F.when(norm == "negative", 1)).alias("n_negative"),
+        F.count(F.when(norm.isNull() | ((norm != "positive") & (norm != "negative")), 1)).alias("n_other"),
+    ).withColumn("review_share", F.col("n_reviews") / F.lit(float(total)))
+
+
 def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct corpus terms (HyperLogLog++, 1% standard error)."""
     return profiles.approx_distinct_tokens(_prepared(spark, tables_dir))
@@ -327,3 +360,20 @@ LATE_LOADS_PER_MONTH_SQL = """
            max((epoch_us(loaded_at) - epoch_us(posted_at)) / 86400000000.0) AS max_delay_days
     FROM reviews GROUP BY 1
 """
+
+LANGUAGE_TAGS_SQL = f"""
+    SELECT lang,
+           split_part(split_part(lower({_sql.trim_unicode('lang')}), '-', 1), '_', 1) AS normalized,
+           count(*)::BIGINT AS n_rows, count(*) / (SELECT count(*) FROM reviews)::DOUBLE AS row_share
+    FROM reviews GROUP BY lang
+"""
+
+REVIEWER_ACTIVITY_SQL = f"""
+    WITH r AS (SELECT reviewer, lower({_sql.trim_unicode('sentiment')}) AS norm FROM reviews)
+    SELECT reviewer, count(*)::BIGINT AS n_reviews,
+           count(*) FILTER (WHERE norm = 'positive')::BIGINT AS n_positive,
+           count(*) FILTER (WHERE norm = 'negative')::BIGINT AS n_negative,
+           count(*) FILTER (WHERE norm IS NULL OR (norm <> 'positive' AND norm <> 'negative'))::BIGINT AS n_other,
+           count(*) / (SELECT count(*) FROM reviews)::DOUBLE AS review_share
+    FROM r GROUP BY reviewer
+"""
