@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sentimill.operators.merge import apply_changes, winning_changes
 from sentimill.session import fresh_folder, read_table
@@ -21,6 +22,31 @@ def write_merged(merged: DataFrame, target: str) -> DataFrame:
     return merged.sparkSession.read.parquet(target)
 
 
+def change_feed_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day of ``changed_at``: changes, and the median, 99th percentile and maximum arrival delay.
+
+    Delays are ``arrived_at - changed_at`` in hours over distinct changes
+    (redelivered copies count once).  The quantiles are ``percentile_approx``
+    estimates (rank error about 1/10000) of values that occur; they size the
+    watermark of the streaming jobs.
+    """
+    changes = read_table(spark, tables_dir, "review_updates").dropDuplicates(["change_id"])
+    delay = (F.unix_micros("arrived_at") - F.unix_micros("changed_at")) / 3_600_000_000.0
+    day = F.date_from_unix_date(F.floor(F.unix_micros("changed_at") / 86_400_000_000).cast("int"))
+    q = F.percentile_approx(delay, [0.5, 0.99], 10_000)
+    return changes.groupBy(day.alias("change_day")).agg(
+        F.count(F.lit(1)).alias("n_changes"),
+        q.alias("q"),
+        F.max(delay).alias("max_delay_hours"),
+    ).select(
+        "change_day",
+        "n_changes",
+        F.col("q")[0].alias("median_delay_hours"),
+        F.col("q")[1].alias("p99_delay_hours"),
+        "max_delay_hours",
+    )
+
+
 def review_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the change feed to the corpus and write the merged table."""
     merged = merged_reviews(read_table(spark, tables_dir, "reviews"), read_table(spark, tables_dir, "review_updates"))

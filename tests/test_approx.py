@@ -63,3 +63,25 @@ def test_sample_size_within_bounds(spark, data_dir):
     n = spark.read.parquet(f"{tables}/reviews.parquet").where("review IS NOT NULL AND sentiment IS NOT NULL").count()
     sample = split_jobs.review_sample(spark, tables).count()
     assert abs(sample - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1
+
+
+def test_change_feed_latency_quantiles(spark, data_dir):
+    from sentimill.plans import merge_jobs
+
+    tables = f"{data_dir}/sf0.01"
+    rows = spark.read.parquet(f"{tables}/review_updates.parquet").dropDuplicates(["change_id"]).collect()
+    delays = defaultdict(list)
+    for r in rows:
+        day = r.changed_at.date()
+        delays[day].append((r.arrived_at - r.changed_at).total_seconds() / 3600.0)
+    got = {r.change_day: r for r in merge_jobs.change_feed_latency(spark, tables).collect()}
+    assert set(got) == set(delays)
+    for day, values in delays.items():
+        g = got[day]
+        assert g.n_changes == len(values)
+        assert abs(g.max_delay_hours - max(values)) < 1e-6
+        for p, v in ((0.5, g.median_delay_hours), (0.99, g.p99_delay_hours)):
+            assert any(abs(v - x) < 1e-6 for x in values)
+            n = len(values)
+            assert sum(x <= v + 1e-9 for x in values) >= (p - 0.01) * n
+            assert sum(x < v - 1e-9 for x in values) <= (p + 0.01) * n
