@@ -30,7 +30,8 @@ def change_feed_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     estimates (rank error about 1/10000) of values that occur; they size the
     watermark of the streaming jobs.
     """
-    changes = read_table(spark, tables_dir, "review_updates").dropDuplicates(["change_id"])
+    changes = read_table(spark, tables_dir, "review_updates").select("change_id", "changed_at", "arrived_at")
+    changes = changes.dropDuplicates(["change_id"])
     delay = (F.unix_micros("arrived_at") - F.unix_micros("changed_at")) / 3_600_000_000.0
     day = F.date_from_unix_date(F.floor(F.unix_micros("changed_at") / 86_400_000_000).cast("int"))
     q = F.percentile_approx(delay, [0.5, 0.99], 10_000)
