@@ -62,12 +62,15 @@ def build_feature_tables(
     feature_sets: Sequence[str] = FEATURE_SETS,
     w2v_partitions: int | None = None,
     num_features: int = features.NUM_BUCKETS,
+    prepared: tuple[DataFrame, list[str]] | None = None,
 ) -> FeatureBuild:
     """Write the feature tables of a labelled table under ``root``.
 
     Raises before any fitting if the class column is missing.  Word2Vec
     trains in ``w2v_partitions`` partitions, by default one per million
-    prepared rows.
+    prepared rows.  ``prepared`` passes an already prepared, persisted
+    ``(id, class, label, tokens)`` table and its class names, so a job that
+    also trains models cleans the text only once; the caller owns its cache.
     """
     if class_col not in df.columns:
         raise ValueError(f"class column '{class_col}' is missing; cannot build labelled feature tables")
@@ -76,12 +79,14 @@ def build_feature_tables(
     profile = {r["column_name"]: r["n_nulls"] for r in quality.null_profile(df).collect()}
     log.info("null counts: %s", profile)
 
-    rows = prepared_rows(df.select(id_col, text_col, class_col), text_col, class_col)
-    rows = label_ops.cast_class_to_string(rows, class_col)
-    names = label_ops.class_values(rows, class_col)
-    tokens = with_tokens(rows, text_col=text_col).select(id_col, class_col, "tokens")
-    tokens = label_ops.label_indexer(names, class_col).transform(tokens)
-    tokens = tokens.persist()
+    if prepared is None:
+        rows = prepared_rows(df.select(id_col, text_col, class_col), text_col, class_col)
+        rows = label_ops.cast_class_to_string(rows, class_col)
+        names = label_ops.class_values(rows, class_col)
+        tokens = with_tokens(rows, text_col=text_col).select(id_col, class_col, "tokens")
+        tokens = label_ops.label_indexer(names, class_col).transform(tokens).persist()
+    else:
+        tokens, names = prepared[0].select(id_col, class_col, "label", "tokens"), prepared[1]
     build = FeatureBuild(root=root.rstrip("/"), labels=names, null_counts=profile)
     try:
         build.n_raw = df.count()
@@ -132,7 +137,8 @@ def build_feature_tables(
         build.tables = {name: build.tables[name] for name in feature_sets}
         return build
     finally:
-        tokens.unpersist()
+        if prepared is None:
+            tokens.unpersist()
 
 
 def run_concurrently(spark: SparkSession, steps: list) -> list:

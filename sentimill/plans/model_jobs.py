@@ -70,7 +70,7 @@ class ComparedModel:
 
 def _training_table(corpus: LabelledCorpus) -> DataFrame:
     rows = assign_fold(corpus.rows, "clean")
-    return rows.select(corpus.id_col, corpus.text_col, corpus.class_col, "label", "tokens", "split", "fold")
+    return rows.select(corpus.id_col, corpus.class_col, "label", "tokens", "split", "fold")
 
 
 def grid_search(corpus: LabelledCorpus, feature_set: str = "tfidf", w2v_partitions: int | None = None) -> list[dict]:
