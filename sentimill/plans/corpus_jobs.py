@@ -197,6 +197,20 @@ def late_load_profile(spark: SparkSession, tables_dir: str, late_days: int = 30)
     )
 
 
+def title_sentiment_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per title and UTC month of ``posted_at``: prepared reviews and the share whose value is exactly 'positive'.
+
+    Shows whether a title's reception shifts over time.  Reviews without
+    ``posted_at`` form a null month.  The hot title is combined inside each
+    partition before the shuffle.
+    """
+    rows = prepared_rows(_reviews(spark, tables_dir).select("title_code", "review", "sentiment", "posted_at"))
+    return rows.groupBy("title_code", utc_month("posted_at").alias("posted_month")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg((F.col("sentiment") == "positive").cast("double")).alias("positive_share"),
+    )
+
+
 def language_tag_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per raw ``lang`` value: its normalised primary tag, rows and share of the corpus.
 
@@ -377,3 +391,13 @@ REVIEWER_ACTIVITY_SQL = f"""
            count(*) / (SELECT count(*) FROM reviews)::DOUBLE AS review_share
     FROM r GROUP BY reviewer
 """
+
+TITLE_MONTH_POSITIVE_SHARE_SQL = """
+    SELECT title_code,
+           date_trunc('month', CAST(epoch_us(posted_at) // 86400000000 AS INTEGER) * INTERVAL 1 DAY + DATE '1970-01-01')::DATE
+               AS posted_month,
+           count(*)::BIGINT AS n_rows,
+           avg(CASE WHEN sentiment = 'positive' THEN 1.0 ELSE 0.0 END) AS positive_share
+    FROM reviews WHERE review IS NOT NULL AND sentiment IS NOT NULL
+    GROUP BY 1, 2
+"""
