@@ -76,7 +76,7 @@ def build_feature_tables(
         raise ValueError(f"class column '{class_col}' is missing; cannot build labelled feature tables")
     spark = df.sparkSession
 
-    profile = {r["column_name"]: r["n_nulls"] for r in quality.null_profile(df).collect()}
+    profile, n_raw = quality.null_counts_and_rows(df)
     log.info("null counts: %s", profile)
 
     if prepared is None:
@@ -89,7 +89,7 @@ def build_feature_tables(
         tokens, names = prepared[0].select(id_col, class_col, "label", "tokens"), prepared[1]
     build = FeatureBuild(root=root.rstrip("/"), labels=names, null_counts=profile)
     try:
-        build.n_raw = df.count()
+        build.n_raw = n_raw
         build.n_prepared = tokens.count()
         log.info("raw rows: %d, prepared rows: %d", build.n_raw, build.n_prepared)
         w2v_parts = w2v_partitions or features.word2vec_partitions(spark, build.n_prepared)

@@ -51,3 +51,9 @@ def test_nan_is_not_null_but_dropped(spark):
     assert quality.drop_null_rows(df).count() == 2
     empty = spark.createDataFrame([], "x double, y string")
     assert {r.column_name: r.n_nulls for r in quality.null_profile(empty).collect()} == {"x": 0, "y": 0}
+
+
+def test_null_counts_and_rows_in_one_pass(spark):
+    df = spark.createDataFrame([(1, None), (None, "a"), (3, "b")], "x int, `y.z` string")
+    counts, n = quality.null_counts_and_rows(df)
+    assert counts == {"x": 1, "y.z": 1} and n == 3
