@@ -6,12 +6,16 @@ import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
+from pathlib import Path
+from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sentimill.session import ensure_parallelism, fresh_folder
@@ -25,6 +29,22 @@ def read_documents(spark: SparkSession, tables_dir: str, name: str = "documents"
     return ensure_parallelism(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
 
 
+@lru_cache
+def _library_archive() -> str:
+    package = Path(__file__).parent.parent
+    archive = os.path.join(tempfile.mkdtemp(prefix="library-"), f"{package.name}.zip")
+    with ZipFile(archive, "w") as out:
+        for module in sorted(package.rglob("*.py")):
+            out.write(module, module.relative_to(package.parent))
+    return archive
+
+
+def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType) -> DataFrame:
+    """``mapInArrow`` with this library sent along, so executors need no installed copy of it."""
+    df.sparkSession.sparkContext.addPyFile(_library_archive())
+    return df.mapInArrow(run, schema)
+
+
 def slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that the texts of one slice stay within ``SLICE_BYTES``."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -41,18 +61,21 @@ def map_texts(
     text_col: str,
     keep: Sequence[str],
     added: StructType,
-    make: Callable[[], Callable[[list[str | None]], list[list]]],
+    make: Callable[[], Callable[..., list[list]]],
+    using: Sequence[str] = (),
 ) -> DataFrame:
     """Add the columns ``added``, computed from whole texts, to the columns ``keep`` of ``docs``.
 
-    ``make`` runs once per task and returns a function from a list of texts (nulls included) to
-    one list (or Arrow array) of values per added column.  An input column named like an added one
+    ``make`` runs once per task and returns a function from a list of texts (nulls included), and
+    one list per column named in ``using``, to one list (or Arrow array) of values per added column.  An input column named like an added one
     is replaced.
     """
     new = {name.lower() for name in added.names}
     kept = [name for name in keep if name.lower() not in new]
-    source = docs.select(*kept) if text_col in kept else docs.select(*kept, docs[text_col].alias("__text"))
+    extra = [text_col] * (text_col not in kept) + list(using)
+    source = docs.select(*kept, *[F.col(name).alias(f"__{i}") for i, name in enumerate(extra)])
     at = kept.index(text_col) if text_col in kept else len(kept)
+    others = range(len(kept) + len(extra) - len(using), len(kept) + len(extra))
     schema = StructType([*source.schema.fields[: len(kept)], *added.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,14 +85,14 @@ def map_texts(
         kinds = [to_arrow_type(field.dataType) for field in added.fields]
         for batch in batches:
             for part in slices(batch, at):
-                results = work(part.column(at).to_pylist())
+                results = work(part.column(at).to_pylist(), *(part.column(i).to_pylist() for i in others))
                 columns = [
                     values if isinstance(values, pa.Array) else pa.array(values, kind)
                     for values, kind in zip(results, kinds, strict=True)
                 ]
                 yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], *columns], names=schema.names)
 
-    return source.mapInArrow(run, schema)
+    return map_batches(source, run, schema)
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:

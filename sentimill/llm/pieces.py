@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, StringType, StructType
 from sentencepiece import SentencePieceProcessor
 
-from sentimill.llm.batches import map_texts
+from sentimill.llm.batches import map_batches, map_texts
 
 N_BEST = 2
 #: Word lattices remembered per Python worker, and the longest word worth remembering.
@@ -226,4 +226,4 @@ def decode_pieces(encoded: DataFrame, model_file: str, keep: list[str], ids_col:
                 texts = [None if ids is None else lattice.decode(ids) for ids in part.column(part.num_columns - 1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(texts, pa.string())], names=schema.names)
 
-    return kept.mapInArrow(run, schema)
+    return map_batches(kept, run, schema)

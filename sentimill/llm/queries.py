@@ -4,11 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentimill.llm import boilerplate, decontaminate, pieces, simhash, toxicity
-from sentimill.llm.batches import read_documents
+from sentimill.llm import (
+    boilerplate,
+    decontaminate,
+    outliers,
+    pieces,
+    private_data,
+    secrets,
+    simhash,
+    toxicity,
+    url_filter,
+)
+from sentimill.llm.batches import read_documents, stored
 
 #: Tokenizer used by the jobs, in the folder that TOKENIZER_DIR names.
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -62,3 +72,73 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
         "toxic_terms",
     )
+
+
+#: Which parts of the web the page corpus takes: (verdict, host, path).
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
+#: Hosts of spam, advertising and adult pages, blocked where no rule decides.
+BLOCKED_HOSTS = tuple(
+    f"{name}.example.{zone}"
+    for name in ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
+    for zone in ("com", "net", "org")
+)
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the page corpus may use each page's URL, and by which rule."""
+    return url_filter.judge_urls(read_documents(spark, tables_dir, "pages"), ["page_id"], URL_RULES, BLOCKED_HOSTS)
+
+
+def joined_spans(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and digest of direct identifiers, and all spans."""
+    found = private_data.find_private_data(read_documents(spark, tables_dir), ["doc_id"])
+    spans = F.col("private_spans")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    direct = F.filter(spans, lambda s: s["kind"] != "term")
+    return found.select(
+        "doc_id",
+        *map(count, private_data.KINDS),
+        F.sha2(joined_spans(direct), 256).alias("base_sha256"),
+        joined_spans(spans).alias("spans"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word statistics of every document and whether it is fit for training."""
+    stats = stored(outliers.text_statistics(read_documents(spark, tables_dir)), "text-statistics")
+    judged = outliers.reject_outliers(stats.where("NOT base_failed"), ["lang", "source"])
+    kept = judged.select("doc_id", "kept", "distance").union(
+        stats.where("base_failed").select("doc_id", F.lit(False), F.lit(None).cast("double"))
+    )
+    return stats.join(kept, "doc_id").select("doc_id", *outliers.STATISTICS, "base_failed", "kept", "distance")
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts and digest of pattern matches, and all spans."""
+    found = secrets.find_secrets(read_documents(spark, tables_dir), ["doc_id"])
+    spans = F.col("secret_spans")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    by_pattern = F.filter(spans, lambda s: s["kind"] != "random")
+    return found.select(
+        "doc_id",
+        *map(count, secrets.KINDS),
+        F.sha2(joined_spans(by_pattern), 256).alias("base_sha256"),
+        joined_spans(spans).alias("spans"),
+    )

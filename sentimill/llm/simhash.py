@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 from xxhash import xxh64_intdigest
 
-from sentimill.llm.batches import map_texts, stored
+from sentimill.llm.batches import map_batches, map_texts, stored
 from sentimill.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -148,11 +148,9 @@ def fingerprint_links(marks: DataFrame, radius: int = RADIUS) -> DataFrame:
         "band", "key", "simhash", F.explode(F.when(F.col("parts").isNull(), whole).otherwise(pairs)).alias("t")
     )
     group = dealt.select(F.col("key"), F.col("band").cast("long").alias("band"), F.xxhash64("t.x", "t.y").alias("part"), "simhash")
-    return (
-        group.repartition("band", "key", "part")
-        .sortWithinPartitions("band", "key", "part")
-        .mapInArrow(lambda batches: _compare_groups(batches, radius), StructType().add("a", LongType()).add("b", LongType()))
-    )
+    sorted_groups = group.repartition("band", "key", "part").sortWithinPartitions("band", "key", "part")
+    schema = StructType().add("a", LongType()).add("b", LongType())
+    return map_batches(sorted_groups, lambda batches: _compare_groups(batches, radius), schema)
 
 
 def near_duplicate_groups(

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructType
 
-from sentimill.llm.batches import map_texts, slices
+from sentimill.llm.batches import map_batches, map_texts, slices
 
 #: Letters that a character may stand for besides itself.
 LOOKALIKES = {
@@ -77,7 +77,7 @@ def character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["gram", "n"])
 
     schema = StructType().add("gram", LongType()).add("n", LongType())
-    rows = docs.select(text_col).dropna().mapInArrow(count, schema).groupBy("gram").agg(F.sum("n").alias("n")).collect()
+    rows = map_batches(docs.select(text_col).dropna(), count, schema).groupBy("gram").agg(F.sum("n").alias("n")).collect()
     counts = np.ones(CLASSES**3)
     counts[[row["gram"] for row in rows]] += [row["n"] for row in rows]
     counts = counts.reshape(CLASSES, CLASSES, CLASSES)
@@ -161,7 +161,7 @@ def _term_counts(labelled: DataFrame, characters: np.ndarray) -> DataFrame:
                 )
 
     schema = StructType().add("term", StringType()).add("clean", LongType()).add("toxic", LongType())
-    return labelled.mapInArrow(count, schema).groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    return map_batches(labelled, count, schema).groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
 
 def choose_terms(texts: list[tuple[int, list[int]]], names: list[str], precision: np.ndarray) -> tuple[list[int], float]:
