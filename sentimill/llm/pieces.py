@@ -9,6 +9,7 @@ word lattices that are solved on their own and remembered.
 
 from __future__ import annotations
 
+import gc
 import heapq
 import re
 from bisect import insort
@@ -28,7 +29,7 @@ from sentimill.llm.batches import map_batches, map_texts
 
 N_BEST = 2
 #: Word lattices remembered per Python worker, and the longest word worth remembering.
-REMEMBERED, REMEMBERED_CHARS = 300_000, 64
+REMEMBERED, REMEMBERED_CHARS = 500_000, 64
 #: Score of a character without a piece, per UTF-8 byte; below any path through real pieces.
 BYTE_SCORE = -1e6
 SPACE = "▁"
@@ -173,6 +174,8 @@ _ENCODED = (
 
 @lru_cache(1)
 def _lattice(path: str, n_best: int) -> PieceLattice:
+    # Remembered words are never garbage; looking through them too often takes a tenth of the time.
+    gc.set_threshold(200_000, 50, 100)
     return PieceLattice(path, n_best)
 
 
