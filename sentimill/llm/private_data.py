@@ -107,8 +107,13 @@ def disclosing_terms(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     texts = docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("code"))
     pairs_seen = stored(map_batches(texts, pairs, schema).distinct(), "identifier-contexts")
     known = pairs_seen.groupBy("identifier").agg(F.count_distinct("code").alias("identified"))
+    near_any = pairs_seen.groupBy("term").agg(F.count_distinct("code").alias("near_any"))
     together = pairs_seen.groupBy("identifier", "term").agg(F.count("*").alias("together"))
-    beside = stored(together.where(F.col("together") >= MIN_TEXTS).join(known, "identifier"), "frequent-contexts")
+    # A term beside many identifiers discloses none of them, however often it occurs elsewhere.
+    possible = (
+        together.where(F.col("together") >= MIN_TEXTS).join(near_any, "term").where(F.col("together") >= MIN_SHARE * F.col("near_any"))
+    )
+    beside = stored(possible.join(known, "identifier"), "frequent-contexts")
     words = docs.select(
         F.col(id_col).alias("id"),
         F.xxhash64(text_col).alias("code"),
