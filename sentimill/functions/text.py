@@ -53,7 +53,8 @@ def strip_tags_sql(expr: str) -> str:
 
 
 def lowercase_sql(expr: str) -> str:
-    return f"lower({expr})"
+    # Java writes a capital sigma at a word's end in another form; here each character stands alone.
+    return f"lower(replace({expr}, 'Σ', 'σ'))"
 
 
 def keep_alnum_sql(expr: str) -> str:

@@ -16,6 +16,7 @@ dimension) are plain DataFrame operations on top of them:
 from __future__ import annotations
 
 from pyspark.ml.feature import IDF, HashingTF, MinMaxScaler, Word2Vec
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +25,6 @@ from sentimill.functions.vectors import sparse_entries
 NUM_BUCKETS = 4096
 VECTOR_SIZE = 100
 MIN_WORD_COUNT = 5
-# Word-vector tables below this many bytes are broadcast to the join.
-BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def hashing_tf(tokens_col: str = "tokens", output_col: str = "tf", num_features: int = NUM_BUCKETS) -> HashingTF:
@@ -65,18 +64,9 @@ def word2vec_estimator(
     )
 
 
-# Word2Vec trains one partition per this many documents (at least one).
-DOCS_PER_WORD2VEC_PARTITION = 1_000_000
-
-
-def word2vec_partitions(spark, n_docs: int) -> int:
-    """Training partitions for Word2Vec: one per million documents, capped at the cluster's parallelism.
-
-    Small corpora train in one partition and get the same vectors on every
-    run; large ones spread training over the cluster (MLlib averages the
-    partitions' updates).
-    """
-    return max(1, min(spark.sparkContext.defaultParallelism, n_docs // DOCS_PER_WORD2VEC_PARTITION))
+# Word2Vec trains this many parts of a corpus side by side, whatever its size; raise it with the
+# cluster.  MLlib adds up the parts' updates after each iteration.
+WORD2VEC_PARTITIONS = 4
 
 
 def minmax_scaler(input_col: str = "w2v", output_col: str = "features") -> MinMaxScaler:
@@ -160,11 +150,6 @@ def word_vector_table(model) -> DataFrame:
     return model.getVectors().select("word", vector_to_array("vector", "float64").alias("vector"))
 
 
-def _maybe_broadcast(df: DataFrame, row_bytes: int) -> DataFrame:
-    n = df.count()
-    return F.broadcast(df) if n * row_bytes <= BROADCAST_BYTES else df
-
-
 def document_vectors(
     tokens: DataFrame,
     vectors: DataFrame,
@@ -178,36 +163,24 @@ def document_vectors(
     / (number of all its tokens).  Documents without tokens or without known
     tokens give 0 in every dimension.
 
-    Each token occurrence is looked up in the vocabulary and its vector is
-    summed per (document, dimension).  All tokens of a document sit in the
-    same input partition, so the partial aggregate before the shuffle already
-    reduces them to one row per document and dimension.  Every document also
-    emits one marker row that never matches a word and contributes a zero
-    vector, so unknown-only and empty documents come out as 0; the marker is
-    distinct per document, so a non-broadcast join does not gather the
-    markers in one partition.
+    Whole vectors are summed per document, combined inside each partition before
+    the shuffle; a document is only split into dimensions once, at the end.  The
+    join with the vocabulary is left to adaptive execution, which knows its real
+    size and splits the partition of a frequent word.
     """
-    marker = F.concat(F.lit("\u0000"), F.col(id_col).cast("string"))
-    docs = tokens.select(id_col, F.size(tokens_col).alias("n_tokens"), tokens_col)
-    occurrences = docs.select(
-        id_col,
-        "n_tokens",
-        F.explode_outer(F.concat(F.coalesce(F.col(tokens_col), F.array().cast("array<string>")), F.array(marker))).alias(
-            "word"
-        ),
-    ).withColumn("is_marker", F.col("word").startswith("\u0000"))
-    vocab = _maybe_broadcast(vectors.select("word", "vector"), 48 + 8 * vector_size)
-    joined = occurrences.join(vocab, "word", "left").where(F.col("vector").isNotNull() | F.col("is_marker"))
-    contributions = joined.select(
-        id_col,
-        "n_tokens",
-        F.posexplode(F.coalesce(F.col("vector"), F.array_repeat(F.lit(0.0), vector_size))).alias("dim", "value"),
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    known = tokens.select(id_col, F.explode_outer(tokens_col).alias("word")).join(
+        vectors.select("word", array_to_vector("vector").alias("vector")), "word"
     )
-    summed = contributions.groupBy(id_col, "n_tokens", "dim").agg(F.sum("value").alias("total"))
-    return summed.select(
-        id_col,
-        F.col("dim").cast("int").alias("dim"),
-        F.when(F.col("n_tokens") > 0, F.col("total") / F.col("n_tokens")).otherwise(F.lit(0.0)).alias("value"),
+    sums = known.groupBy(id_col).agg(Summarizer.sum(F.col("vector")).alias("total"))
+    sums = sums.select(id_col, vector_to_array("total").alias("total"))
+    values = F.coalesce(F.col("total"), F.array_repeat(F.lit(0.0), vector_size))
+    return (
+        tokens.select(id_col, F.greatest(F.size(tokens_col), F.lit(1)).alias("n_tokens"))
+        .join(sums, id_col, "left")
+        .select(id_col, "n_tokens", F.posexplode(values).alias("dim", "total"))
+        .select(id_col, F.col("dim").cast("int").alias("dim"), (F.col("total") / F.col("n_tokens")).alias("value"))
     )
 
 

@@ -98,7 +98,7 @@ def train_classifier(
         test_counts = {r[corpus.class_col]: r["n"] for r in per_class if r["split"] == "test"}
         n_train = sum(train_counts.values())
         majority = min(train_counts, key=lambda v: (-train_counts[v], v)) if train_counts else None
-        parts = w2v_partitions or features.word2vec_partitions(table.sparkSession, n_train)
+        parts = w2v_partitions or features.WORD2VEC_PARTITIONS
         feats = training.fit_features(train, feature_set, w2v_partitions=parts)
         model = training.logistic_regression(max_iter, reg_param).fit(feats.transform(train))
         scored = model.transform(feats.transform(test))

@@ -197,6 +197,23 @@ def late_load_profile(spark: SparkSession, tables_dir: str, late_days: int = 30)
     )
 
 
+def hourly_load_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews reaching the corpus per UTC hour of ``loaded_at``, to size the streaming ingest."""
+    hour = F.timestamp_micros(F.floor(F.unix_micros("loaded_at") / 3_600_000_000) * 3_600_000_000)
+    return _reviews(spark, tables_dir).groupBy(hour.alias("hour_start")).agg(F.count(F.lit(1)).alias("n_reviews"))
+
+
+def length_outliers(spark: SparkSession, tables_dir: str, share: float = 0.999) -> DataFrame:
+    """Prepared reviews longer than the given quantile of their class's clean lengths (pasted junk).
+
+    The exact quantile keeps one counter per distinct length, so a dominant class costs no more
+    memory than its longest review.
+    """
+    rows = _prepared(spark, tables_dir).select("review_id", "sentiment", F.length("clean").cast("bigint").alias("clean_length"))
+    limits = rows.groupBy("sentiment").agg(F.percentile("clean_length", F.lit(share)).alias("threshold"))
+    return rows.join(limits, "sentiment").where("clean_length > threshold").select("review_id", "sentiment", "clean_length", "threshold")
+
+
 def title_sentiment_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per title and UTC month of ``posted_at``: prepared reviews and the share whose value is exactly 'positive'.
 
@@ -401,3 +418,14 @@ TITLE_MONTH_POSITIVE_SHARE_SQL = """
     FROM reviews WHERE review IS NOT NULL AND sentiment IS NOT NULL
     GROUP BY 1, 2
 """
+
+LOADS_PER_HOUR_SQL = """
+    SELECT date_trunc('hour', loaded_at) AS hour_start, count(*) AS n_reviews FROM reviews GROUP BY 1
+"""
+
+LONG_REVIEWS_SQL = f"""
+    WITH rows AS (SELECT review_id, sentiment, length({_sql.clean('review')}) AS clean_length
+                  FROM reviews WHERE review IS NOT NULL AND sentiment IS NOT NULL),
+    limits AS (SELECT sentiment, quantile_cont(clean_length::DOUBLE, 0.999) AS threshold FROM rows GROUP BY 1)
+    SELECT review_id, sentiment, clean_length, threshold FROM rows JOIN limits USING (sentiment) WHERE clean_length > threshold
+"""

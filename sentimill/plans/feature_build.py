@@ -67,8 +67,7 @@ def build_feature_tables(
     """Write the feature tables of a labelled table under ``root``.
 
     Raises before any fitting if the class column is missing.  Word2Vec
-    trains in ``w2v_partitions`` partitions, by default one per million
-    prepared rows.  ``prepared`` passes an already prepared, persisted
+    trains in ``w2v_partitions`` partitions.  ``prepared`` passes an already prepared, persisted
     ``(id, class, label, tokens)`` table and its class names, so a job that
     also trains models cleans the text only once; the caller owns its cache.
     """
@@ -92,7 +91,7 @@ def build_feature_tables(
         build.n_raw = n_raw
         build.n_prepared = tokens.count()
         log.info("raw rows: %d, prepared rows: %d", build.n_raw, build.n_prepared)
-        w2v_parts = w2v_partitions or features.word2vec_partitions(spark, build.n_prepared)
+        w2v_parts = w2v_partitions or features.WORD2VEC_PARTITIONS
         keep = [id_col, class_col, "label", "features"]
         tf = features.hashing_tf("tokens", "tf", num_features).transform(tokens)
 

@@ -104,7 +104,7 @@ def minmax_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _write_word_vectors(
     spark: SparkSession, tokens: DataFrame, folder: str, w2v_partitions: int | None = None
 ) -> DataFrame:
-    parts = w2v_partitions or features.word2vec_partitions(spark, tokens.count())
+    parts = w2v_partitions or features.WORD2VEC_PARTITIONS
     model = features.fit_word_vectors(tokens, num_partitions=parts)
     path = f"{folder}/word_vectors"
     sinks.write_table(features.word_vector_table(model), path)

@@ -77,7 +77,7 @@ def grid_search(corpus: LabelledCorpus, feature_set: str = "tfidf", w2v_partitio
     """Cross-validated accuracy of every grid setting on the training split."""
     table = _training_table(corpus).where(F.col("split") == "train").persist()
     try:
-        parts = w2v_partitions or features.word2vec_partitions(table.sparkSession, table.count())
+        parts = w2v_partitions or features.WORD2VEC_PARTITIONS
         return training.cross_validate(table, feature_set, w2v_partitions=parts)
     finally:
         table.unpersist()
@@ -98,7 +98,7 @@ def compare_models(
         train = table.where(F.col("split") == "train")
         test = table.where(F.col("split") == "test")
         n_train, n_test = train.count(), test.count()
-        w2v_parts = w2v_partitions or features.word2vec_partitions(spark, n_train)
+        w2v_parts = w2v_partitions or features.WORD2VEC_PARTITIONS
 
         def evaluate(name: str):
             try:
@@ -234,7 +234,7 @@ def scoring_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def logreg_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit logistic regression on the TF-IDF features of the training split; export its coefficients.
 
-    One row per class and non-zero coefficient: ``label``, ``sentiment``,
+    One row per class and coefficient: ``label``, ``sentiment``,
     ``feature`` (bucket; null for the intercept) and ``coefficient``.  The
     coefficient matrix is model state of size classes x buckets.
     """
@@ -258,6 +258,5 @@ def logreg_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
         name = corpus.labels[cls] if cls < len(corpus.labels) else None
         rows.append((float(cls), name, None, float(intercepts[r])))
         for j, v in enumerate(matrix[r]):
-            if v != 0.0:
-                rows.append((float(cls), name, j, float(v)))
+            rows.append((float(cls), name, j, float(v)))
     return spark.createDataFrame(rows, "label double, sentiment string, feature int, coefficient double")

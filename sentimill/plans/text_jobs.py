@@ -6,7 +6,7 @@ shuffle, one scan that reads only the id and text columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentimill.functions import text
@@ -73,10 +73,6 @@ def review_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exploded_tokens(review_token_lists(spark, tables_dir), "review_id")
 
 
-# A custom word list larger than this is joined instead of inlined as a set.
-INLINE_WORD_LIST_LIMIT = 100_000
-
-
 def custom_word_list(stop_list: DataFrame, list_name: str) -> DataFrame:
     """Distinct trimmed, lower-cased, non-empty words of one named list."""
     words = stop_list.where(F.col("list_name") == list_name).select(text.normalise_word(F.col("word")).alias("word"))
@@ -86,17 +82,9 @@ def custom_word_list(stop_list: DataFrame, list_name: str) -> DataFrame:
 def remove_custom_words(tokens: DataFrame, id_col: str, words: DataFrame) -> DataFrame:
     """Exploded ``(id, pos, token)`` of ``tokens`` without ``words``; positions renumbered.
 
-    A list of checked, modest size is applied inside each row as a hash-set
-    filter (no shuffle).  A larger list is anti-joined instead and positions are
+    The words are anti-joined, so the list may have any size, and positions are
     renumbered per document.
     """
-    n = words.count()
-    if n <= INLINE_WORD_LIST_LIMIT:
-        listed = [r[0] for r in words.collect()]
-        kept = tokens.select(id_col, text.drop_words("tokens", listed).alias("tokens"))
-        return exploded_tokens(kept, id_col)
-    from pyspark.sql import Window
-
     rows = exploded_tokens(tokens, id_col, pos_col="old_pos")
     kept_rows = rows.join(words.withColumnRenamed("word", "token"), "token", "left_anti")
     order = Window.partitionBy(id_col).orderBy("old_pos")

@@ -8,8 +8,10 @@ writes through an exactly-once sink:
 * or ``foreachBatch`` writing to a folder named after the batch id, which a
   replay of the same batch overwrites with the same rows.
 
-State is bounded: deduplication keys include their event time and a watermark
-evicts them; aggregates are per class value or per hour.  Each ``start_*``
+No row is dropped for lateness, except by the watermarked hourly counts, whose
+feature that is.  Deduplication therefore remembers one id per change or request
+for good; with many ids, run with the RocksDB state store, which keeps them on
+disk.  Aggregates hold one row per class value or hour.  Each ``start_*``
 function returns the running ``StreamingQuery``; ``read_*`` functions read the
 current result.
 """
@@ -24,11 +26,6 @@ from pyspark.sql.types import StructType
 from sentimill.operators.merge import apply_changes, winning_changes
 from sentimill.sources import landing
 
-# Rows of one change or request are identical copies, so they share their
-# arrival time; this slack only has to cover arrival-order jitter.
-ARRIVAL_SLACK = "1 day"
-
-
 def _file_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if files_per_batch:
@@ -71,8 +68,7 @@ def start_label_counts(
 
 
 def _distinct_changes(spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
-    changes = _file_stream(spark, source, schema, files_per_batch)
-    return changes.withWatermark("arrived_at", ARRIVAL_SLACK).dropDuplicates(["change_id", "arrived_at"])
+    return _file_stream(spark, source, schema, files_per_batch).dropDuplicates(["change_id"])
 
 
 def _hourly(changes: DataFrame) -> DataFrame:
@@ -168,14 +164,13 @@ def start_scoring(
 ) -> StreamingQuery:
     """Score requests as they arrive, one answer per request id even across retries.
 
-    Retries are identical rows (same ``received_at``), so deduplicating on
-    (request_id, received_at) under a watermark on ``received_at`` removes
-    them with bounded state.  Predictions go to a Parquet file sink.
+    A request is answered however late it arrives, and its retries are dropped
+    by id.  Predictions go to a Parquet file sink.
     """
     from sentimill.plans.model_jobs import PIPELINE_TEXT_COL, score_rows
 
     requests = _file_stream(spark, source, schema, files_per_batch)
-    distinct = requests.withWatermark("received_at", ARRIVAL_SLACK).dropDuplicates(["request_id", "received_at"])
+    distinct = requests.dropDuplicates(["request_id"])
     rows = distinct.select("request_id", F.col("text").alias(PIPELINE_TEXT_COL))
     scored = score_rows(pipeline, rows)
     return (

@@ -90,7 +90,9 @@ def test_hourly_changes_count_late_and_redelivered_once(spark):
     os.makedirs(landing)
     parts = [
         [(1, 1, "upsert", "a", "positive", 1, _ts(3, 10), _ts(3, 11)), (2, 2, "delete", None, None, None, _ts(3, 10), _ts(3, 12))],
-        [(2, 2, "delete", None, None, None, _ts(3, 10), _ts(3, 12)), (3, 3, "upsert", "b", "negative", 2, _ts(1, 5), _ts(8))],
+        [(2, 2, "delete", None, None, None, _ts(3, 10), _ts(3, 12)), (3, 3, "upsert", "b", "negative", 2, _ts(1, 5), _ts(20))],
+        # Delivered after changes that arrived two weeks later.
+        [(4, 4, "upsert", "c", "positive", 3, _ts(1, 5), _ts(4))],
     ]
     out = f"{root}/hourly"
     st = spark.createDataFrame([], UPDATE_SCHEMA).schema
@@ -98,7 +100,7 @@ def test_hourly_changes_count_late_and_redelivered_once(spark):
         _feed(spark, rows, UPDATE_SCHEMA, landing, f"part-{i}")
         _run(lambda: jobs.start_hourly_changes(spark, landing, st, f"{root}/checkpoint", out))
     got = {r.hour_start: (r.n_changes, r.n_deletes) for r in spark.read.parquet(out).collect()}
-    assert got == {_ts(3, 10): (2, 1), _ts(1, 5): (1, 0)}
+    assert got == {_ts(3, 10): (2, 1), _ts(1, 5): (2, 0)}
 
 
 def test_scoring_stream_answers_each_request_once(spark, data_dir):
@@ -114,7 +116,9 @@ def test_scoring_stream_answers_each_request_once(spark, data_dir):
     # Made-up requests; request 2 is retried in the next batch, request 3 has no text.
     parts = [
         [(1, "a truly great movie", "web", _ts(1)), (2, "dull and boring", "mobile", _ts(1, 1))],
-        [(2, "dull and boring", "mobile", _ts(1, 1)), (3, None, "web", _ts(2)), (4, "?!", "partner_api", _ts(2, 1))],
+        [(2, "dull and boring", "mobile", _ts(1, 1)), (3, None, "web", _ts(2)), (4, "?!", "partner_api", _ts(20, 1))],
+        # Delivered over two weeks late.
+        [(5, "a great story", "web", _ts(1, 2))],
     ]
     out = f"{root}/predictions"
     st = spark.createDataFrame([], schema).schema
@@ -122,8 +126,8 @@ def test_scoring_stream_answers_each_request_once(spark, data_dir):
         _feed(spark, rows, schema, landing, f"part-{i}")
         _run(lambda: jobs.start_scoring(spark, landing, st, pipeline, f"{root}/checkpoint", out))
     streamed = sorted(tuple(r) for r in spark.read.parquet(out).collect())
-    batch_input = spark.createDataFrame(parts[0] + parts[1], schema)
+    batch_input = spark.createDataFrame(parts[0] + parts[1] + parts[2], schema)
     batch = sorted(tuple(r) for r in model_jobs.score_requests(pipeline, batch_input).collect())
-    assert [r[0] for r in streamed] == [1, 2, 3, 4]
+    assert [r[0] for r in streamed] == [1, 2, 3, 4, 5]
     assert streamed == batch
     assert streamed[2][1] is None and streamed[2][2] is None

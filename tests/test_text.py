@@ -96,3 +96,8 @@ def test_cleaning_is_idempotent_and_matches_ml_stages(spark, values):
 def test_drop_words_keeps_order_and_repeats(spark, words, expected):
     df = spark.createDataFrame([(["a", "the", "b", "film"],)], "tokens array<string>")
     assert df.select(text.drop_words("tokens", words)).first()[0] == expected
+
+
+def test_capital_sigma_is_lowered_alone(spark):
+    df = spark.createDataFrame([("ΟΔΟΣ ΣΑΣ",)], "t string")
+    assert df.select(text.lowercase("t")).first()[0] == "οδοσ σασ"
