@@ -51,7 +51,9 @@ MIN_PRECISION = 0.95
 #: Terms picked for one toxic text before it stops asking for more.
 COVER = 3
 #: Tokens remembered per Python worker.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
+#: Texts counted at once, in bytes; counting takes many times their size.
+COUNTED_BYTES = 1 << 20
 
 
 def character_classes(text: str) -> np.ndarray:
@@ -69,7 +71,7 @@ def character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CLASSES**3, np.int64)
         for batch in batches:
-            for part in slices(batch, 0):
+            for part in slices(batch, 0, COUNTED_BYTES):
                 c = character_classes(" ".join(part.column(0).to_pylist()))
                 c = np.concatenate([[0, 0], c, [0]])
                 total += np.bincount((c[:-2] * CLASSES + c[1:-1]) * CLASSES + c[2:], minlength=CLASSES**3)
@@ -150,8 +152,8 @@ def _term_counts(labelled: DataFrame, characters: np.ndarray) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = characters.tolist()
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part, both = batch.slice(start, 1000), (Counter(), Counter())
+            for part in slices(batch, 0, COUNTED_BYTES):
+                both = (Counter(), Counter())
                 for text, toxic in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
                     both[toxic].update(terms(clear_word(token, model) for token in tokens(text)))
                 names = list(both[0] | both[1])
