@@ -54,12 +54,15 @@ def conversation_roots(links: DataFrame) -> DataFrame:
     """(id, root, depth) for every message with a parent, by repeatedly doubling the steps taken.
 
     Parents are always earlier, so there are no cycles; a chain of n replies takes log2(n) passes.
+    Messages that have reached their root are only looked up, not followed again.
     """
-    steps = stored(links.select("id", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth")), "reply-steps")
+    columns = ("id", "root", "depth")
+    open_steps = stored(links.select("id", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth")), "reply-steps")
+    settled = open_steps.limit(0)
     while True:
-        onward = steps.select(F.col("id").alias("root"), F.col("root").alias("further"), F.col("depth").alias("more"))
+        onward = settled.union(open_steps).select(F.col("id").alias("root"), F.col("root").alias("further"), F.col("depth").alias("more"))
         after = stored(
-            steps.join(onward, "root", "left").select(
+            open_steps.join(onward, "root", "left").select(
                 "id",
                 F.coalesce("further", "root").alias("root"),
                 (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
@@ -67,9 +70,10 @@ def conversation_roots(links: DataFrame) -> DataFrame:
             ),
             "reply-steps",
         )
-        steps = after.drop("moved")
-        if after.where("moved").isEmpty():
-            return steps
+        settled = settled.union(after.where("NOT moved").select(*columns))
+        open_steps = after.where("moved").select(*columns)
+        if open_steps.isEmpty():
+            return settled
 
 
 def build_conversations(
