@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import tempfile
 import uuid
@@ -39,10 +40,28 @@ def _library_archive() -> str:
     return archive
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Spark keeps Python workers for later tasks; what an idle one still holds is missing elsewhere.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType) -> DataFrame:
     """``mapInArrow`` with this library sent along, so executors need no installed copy of it."""
+
+    def run_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from run(batches)
+        finally:
+            release_memory()
+
     df.sparkSession.sparkContext.addPyFile(_library_archive())
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(run_and_release, schema)
 
 
 def slices(batch: pa.RecordBatch, column: int, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
