@@ -76,7 +76,8 @@ class PieceLattice:
         marks = re.escape("".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c != "_" and c not in crossing))
         letters = r"[^\W\d_]"
         self.words = re.compile(rf"\n| *{letters}+(?=[{marks}])| *[^ \n]+| +" if marks else r"\n| *[^ \n]+| +")
-        self.solve = lru_cache(REMEMBERED)(self._solve)
+        # Runners-up are wanted for few words, so they are found again rather than remembered.
+        self.solve = lru_cache(REMEMBERED)(lambda word: self._solve(word)[:3])
 
     def _solve(self, word: str) -> Word:
         """The ``n_best`` segmentations of a word."""
@@ -135,7 +136,8 @@ class PieceLattice:
         # Only the words that lose least can change in the next best segmentations.
         closest = heapq.nsmallest(self.n_best - 1, zip(map(itemgetter(2), solved), count()))
         open_words = sorted(at for loss, at in closest if loss < float("inf"))
-        losses = [[0.0, *(solved[at][1] - other for other, _ in solved[at][3])] for at in open_words]
+        rivals = [self._solve(words[at])[3] for at in open_words]
+        losses = [[0.0, *(solved[at][1] - other for other, _ in rival)] for at, rival in zip(open_words, rivals, strict=True)]
         queue, seen, runners = [(0.0, (0,) * len(losses))], set(), []
         while queue and len(runners) < self.n_best:
             loss, ranks = heapq.heappop(queue)
@@ -149,8 +151,8 @@ class PieceLattice:
         others = []
         for loss, ranks in runners[1:]:
             changes = [
-                (start, start + len(solved[at][0]), solved[at][3][rank - 1][1])
-                for at, start, rank in zip(open_words, starts, ranks, strict=True)
+                (start, start + len(solved[at][0]), rival[rank - 1][1])
+                for at, start, rival, rank in zip(open_words, starts, rivals, ranks, strict=True)
                 if rank
             ]
             others.append((score - loss, changes))
