@@ -214,6 +214,35 @@ def length_outliers(spark: SparkSession, tables_dir: str, share: float = 0.999)
     return rows.join(limits, "sentiment").where("clean_length > threshold").select("review_id", "sentiment", "clean_length", "threshold")
 
 
+def request_vocabulary_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month and client, how much of the requests' wording no labelled review has.
+
+    Retries count once.  Tokens are counted per month and client before they meet the corpus
+    vocabulary, so a frequent token costs one row per group.
+    """
+    requests = read_table(spark, tables_dir, "scoring_requests").dropDuplicates()
+    tokens = text.review_tokens("text", text.default_stop_words())
+    group = ["month_start", "client"]
+    requests = requests.select(utc_month("received_at").alias("month_start"), "client", F.explode_outer(F.coalesce(
+        F.concat(F.array(F.lit(None).cast("string")), tokens), F.array(F.lit(None).cast("string"))
+    )).alias("token"))
+    # Each request gives one row without a token, which counts it, and one row per token.
+    counts = requests.groupBy(*group, "token").agg(F.count(F.lit(1)).alias("n"))
+    known = _prepared(spark, tables_dir).select(F.explode_outer("tokens").alias("token")).where("token IS NOT NULL").distinct()
+    marked = counts.join(known.withColumn("known", F.lit(True)), "token", "left")
+    is_token = F.col("token").isNotNull()
+
+    def total(condition: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+    totals = marked.groupBy(*group).agg(
+        total(~is_token).alias("n_requests"),
+        total(is_token).alias("n_tokens"),
+        total(is_token & F.col("known").isNull()).alias("n_unseen"),
+    )
+    return totals.withColumn("unseen_pct", F.when(F.col("n_tokens") > 0, 100.0 * F.col("n_unseen") / F.col("n_tokens")))
+
+
 def title_sentiment_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per title and UTC month of ``posted_at``: prepared reviews and the share whose value is exactly 'positive'.
 
@@ -429,3 +458,20 @@ LONG_REVIEWS_SQL = f"""
     limits AS (SELECT sentiment, quantile_cont(clean_length::DOUBLE, 0.999) AS threshold FROM rows GROUP BY 1)
     SELECT review_id, sentiment, clean_length, threshold FROM rows JOIN limits USING (sentiment) WHERE clean_length > threshold
 """
+
+UNSEEN_REQUEST_WORDS_SQL = f"""
+    WITH known AS (SELECT DISTINCT unnest(tokens) AS token FROM ({_sql.PREPARED})),
+    requests AS (
+        SELECT request_id, date_trunc('month', received_at)::DATE AS month_start, client,
+               {_sql.tokens(_sql.clean('text'))} AS tokens
+        FROM (SELECT DISTINCT * FROM scoring_requests)
+    ),
+    words AS (
+        SELECT month_start, client, count(*) AS n_tokens, count(*) FILTER (WHERE token NOT IN (FROM known)) AS n_unseen
+        FROM (SELECT month_start, client, unnest(tokens) AS token FROM requests) GROUP BY ALL
+    )
+    SELECT month_start, client, n_requests, coalesce(n_tokens, 0) AS n_tokens, coalesce(n_unseen, 0) AS n_unseen,
+           100.0::DOUBLE * n_unseen / n_tokens AS unseen_pct
+    FROM (SELECT month_start, client, count(*) AS n_requests FROM requests GROUP BY ALL)
+    LEFT JOIN words USING (month_start, client)
+"""

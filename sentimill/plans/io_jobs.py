@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentimill.operators import labels as label_ops
@@ -44,6 +44,37 @@ def csv_landing_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ok.unionByName(held.select(*ok.columns))
 
 
+def landing_day() -> Column:
+    """The day of a landing file: the first folder of its path named ``dt=<day>``, null without one."""
+    return F.nullif(F.regexp_extract("file_name", "(?:^|/)dt=([^/]*)/", 1), F.lit(""))
+
+
+def load_landing_days(lines: DataFrame, target: str) -> None:
+    """Parse landing files into the records table ``target``, replacing only the days that they bring.
+
+    The table has one folder per landing day.  A day whose files hold no record at all brings nothing
+    and keeps its earlier rows.
+    """
+    records = landing.records(lines).withColumn("landing_day", landing_day())
+    writer = records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("landing_day").parquet(target)
+
+
+def landing_day_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all landing files, load the latest day again, and count each day's files and records."""
+    lines = read_table(spark, tables_dir, "review_lines")
+    target = f"{fresh_folder(spark, 'landing-days')}/records"
+    load_landing_days(lines, target)
+    latest = lines.agg(F.max(landing_day())).first()[0]
+    load_landing_days(lines.where(landing_day() == latest), target)
+    # The schema keeps days as text; Spark would otherwise read the folder names as dates.
+    table = spark.read.schema("file_name string, status string, landing_day string").parquet(target)
+    ok = F.col("status") == "ok"
+    return table.groupBy("landing_day").agg(
+        F.count_distinct("file_name").alias("n_files"), F.count_if(ok).alias("n_ok"), F.count_if(~ok).alias("n_bad")
+    )
+
+
 # --- reference SQL (DuckDB) of what the jobs return ----------------------------------------
 
 DOCUMENTS_AFTER_CSV_SQL = """

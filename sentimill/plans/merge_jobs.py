@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentimill.operators.merge import apply_changes, winning_changes
 from sentimill.session import fresh_folder, read_table
+from sentimill.sources import sinks
 
 MERGED_COLUMNS = ("review_id", "title_code", "review", "sentiment", "rating", "last_change_id")
 
@@ -54,6 +55,64 @@ def review_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_merged(merged, f"{fresh_folder(spark, 'merged-reviews')}/reviews")
 
 
+def version_history(reviews: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version of every review, with the time from and until which it held.
+
+    Version 0 is the corpus row; the changes follow by event time, ties by change id.  Identical
+    copies of a change count once.  Changes are numbered within a day first and the days of a review
+    are then put together, so a review changed very often does not meet in one task.
+    """
+    changes = updates.dropDuplicates().withColumn("day", F.floor(F.unix_micros("changed_at") / 86_400_000_000))
+    in_day = Window.partitionBy("review_id", "day").orderBy("changed_at", "change_id")
+    over_days = Window.partitionBy("review_id").orderBy("day")
+    days = (
+        changes.groupBy("review_id", "day")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("changed_at").alias("first_change"))
+        .select(
+            "review_id",
+            "day",
+            (F.sum("n").over(over_days) - F.col("n")).alias("earlier"),
+            F.lead("first_change").over(over_days).alias("next_day_change"),
+        )
+    )
+    deleted = F.col("op") == "delete"
+    changed = (
+        changes.withColumn("number", F.row_number().over(in_day))
+        .withColumn("next_change", F.lead("changed_at").over(in_day))
+        .join(days, ["review_id", "day"])
+        .select(
+            "review_id",
+            (F.col("earlier") + F.col("number")).cast("int").alias("version"),
+            "change_id",
+            deleted.alias("is_deleted"),
+            *[F.when(~deleted, F.col(c)).alias(c) for c in ("review", "sentiment", "rating")],
+            F.col("changed_at").alias("valid_from"),
+            F.coalesce("next_change", "next_day_change").alias("valid_to"),
+        )
+    )
+    firsts = updates.groupBy("review_id").agg(F.min("changed_at").alias("valid_to"))
+    original = reviews.select("review_id", "review", "sentiment", "rating").join(firsts, "review_id", "left").select(
+        "review_id",
+        F.lit(0).alias("version"),
+        F.lit(None).cast("long").alias("change_id"),
+        F.lit(False).alias("is_deleted"),
+        "review",
+        "sentiment",
+        "rating",
+        F.lit(None).cast("timestamp").alias("valid_from"),
+        "valid_to",
+    )
+    return original.unionByName(changed)
+
+
+def review_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every review's version history, from which the corpus of any past moment can be rebuilt."""
+    history = version_history(read_table(spark, tables_dir, "reviews"), read_table(spark, tables_dir, "review_updates"))
+    target = f"{fresh_folder(spark, 'review-history')}/versions"
+    sinks.write_table(history, target)
+    return sinks.read_complete(spark, target)
+
+
 # --- reference SQL (DuckDB) of what the job returns ----------------------------------------
 
 MERGED_REVIEWS_SQL = """
@@ -70,3 +129,17 @@ MERGED_REVIEWS_SQL = """
     FROM reviews r FULL OUTER JOIN w ON r.review_id = w.review_id
     WHERE w.op IS NULL OR w.op <> 'delete'
 """
+
+REVIEW_VERSIONS_SQL = """
+    WITH versions AS (
+        SELECT review_id, 0 AS version, NULL::BIGINT AS change_id, false AS is_deleted, review, sentiment, rating,
+               NULL AS valid_from
+        FROM reviews
+        UNION ALL
+        SELECT review_id, row_number() OVER (PARTITION BY review_id ORDER BY changed_at, change_id)::INT, change_id,
+               op = 'delete', CASE WHEN op <> 'delete' THEN review END, CASE WHEN op <> 'delete' THEN sentiment END,
+               CASE WHEN op <> 'delete' THEN rating END, changed_at
+        FROM (SELECT DISTINCT * FROM review_updates)
+    )
+    SELECT *, lead(valid_from) OVER (PARTITION BY review_id ORDER BY version) AS valid_to FROM versions
+"""
