@@ -20,8 +20,9 @@ from pyspark.sql import types as T
 
 from sentimill.operators import features, training
 from sentimill.operators.splits import assign_fold
-from sentimill.plans.classify import LabelledCorpus, review_corpus
+from sentimill.plans.classify import LabelledCorpus, labelled_corpus, review_corpus
 from sentimill.plans.feature_build import run_concurrently
+from sentimill.plans.merge_jobs import merged_reviews, write_merged
 from sentimill.sources import sinks
 from sentimill.session import fresh_folder, read_table
 
@@ -231,6 +232,52 @@ def scoring_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_complete(spark, f"{folder}/predictions")
 
 
+def promote(spark: SparkSession, registry: str, path: str) -> None:
+    """Put the model saved at ``path`` to use.
+
+    The registry only grows, by one row a promotion, so a run that fails leaves the model before it in use.
+    """
+    turn = F.unix_micros(F.current_timestamp())
+    spark.range(1).select(turn.alias("turn"), F.lit(path).alias("path")).write.mode("append").parquet(registry)
+
+
+def model_in_use(spark: SparkSession, registry: str) -> str:
+    """Folder of the model promoted last."""
+    return spark.read.parquet(registry).agg(F.max_by("path", "turn")).first()[0]
+
+
+def retrain_and_promote(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retrain on the corpus with all changes applied; promote the new model if it is no less accurate.
+
+    Both models score the raw text of the merged corpus's test rows.  A text's split never changes,
+    so neither was fitted on one of them.
+    """
+    root = fresh_folder(spark, "retrain")
+    registry = f"{root}/in-use"
+    before, saved = compare_models(review_corpus(spark, tables_dir), f"{root}/current", ("tfidf",))
+    current = saved["tfidf"].path
+    promote(spark, registry, current)
+
+    merged = merged_reviews(read_table(spark, tables_dir, "reviews"), read_table(spark, tables_dir, "review_updates"))
+    corpus = labelled_corpus(write_merged(merged, f"{root}/reviews"))
+    after, saved = compare_models(corpus, f"{root}/candidate", ("tfidf",))
+    candidate = saved["tfidf"].path
+
+    test = corpus.rows.where(F.col("split") == "test").select(F.col("review").alias(PIPELINE_TEXT_COL), "sentiment")
+    models = []
+    for name, path, results in (("current", current, before), ("candidate", candidate, after)):
+        right = (F.col("predicted_class") == F.col("sentiment")).cast("double")
+        stats = sinks.load_model(path).transform(test).agg(F.count(F.lit(1)).alias("n"), (100 * F.avg(right)).alias("pct")).first()
+        models.append((name, results.first()["n_train"], stats["n"], stats["pct"], path))
+    if (models[1][3] or 0.0) >= (models[0][3] or 0.0):
+        promote(spark, registry, candidate)
+    in_use = model_in_use(spark, registry)
+    return spark.createDataFrame(
+        [(*row, path == in_use) for *row, path in models],
+        "model string, n_train long, n_test long, accuracy_pct double, in_use boolean",
+    )
+
+
 def logreg_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit logistic regression on the TF-IDF features of the training split; export its coefficients.
 

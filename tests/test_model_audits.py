@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from sentimill.plans import io_jobs, model_audits
+from sentimill.plans import io_jobs, model_audits, model_jobs
 
 
 def test_label_noise_scores_every_prepared_review(spark, data_dir):
@@ -39,3 +39,10 @@ def test_reloading_a_day_leaves_the_table_as_it_was(spark, data_dir):
     got = io_jobs.landing_day_reload(spark, tables).collect()
     assert {r.landing_day for r in got} == {r.day for r in records}
     assert all((r.n_ok, r.n_bad) == (expected[r.landing_day, True], expected[r.landing_day, False]) for r in got)
+
+
+def test_candidate_is_promoted_if_no_less_accurate(spark, data_dir):
+    rows = {r.model: r for r in model_jobs.retrain_and_promote(spark, f"{data_dir}/sf0.001").collect()}
+    current, candidate = rows["current"], rows["candidate"]
+    assert current.n_test == candidate.n_test > 0
+    assert candidate.in_use == (candidate.accuracy_pct >= current.accuracy_pct) and current.in_use != candidate.in_use
