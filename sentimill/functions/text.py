@@ -48,8 +48,8 @@ def _ident(name: str) -> str:
 # --- SQL text -----------------------------------------------------------------
 
 
-def strip_tags_sql(expr: str) -> str:
-    return f"regexp_replace({expr}, {sql_string(TAG_PATTERN)}, '')"
+def strip_tags_sql(expr: str, replacement: str = "") -> str:
+    return f"regexp_replace({expr}, {sql_string(TAG_PATTERN)}, {sql_string(replacement)})"
 
 
 def lowercase_sql(expr: str) -> str:
@@ -57,8 +57,8 @@ def lowercase_sql(expr: str) -> str:
     return f"lower(replace({expr}, 'Σ', 'σ'))"
 
 
-def keep_alnum_sql(expr: str) -> str:
-    return f"regexp_replace({expr}, {sql_string(NON_ALNUM_PATTERN)}, '')"
+def keep_alnum_sql(expr: str, removed: str = NON_ALNUM_PATTERN, replacement: str = "") -> str:
+    return f"regexp_replace({expr}, {sql_string(removed)}, {sql_string(replacement)})"
 
 
 def collapse_whitespace_sql(expr: str) -> str:
@@ -69,13 +69,18 @@ def collapse_spaces_sql(expr: str) -> str:
     return f"regexp_replace({expr}, {sql_string(SPACE_RUN_PATTERN)}, ' ')"
 
 
-def clean_text_sql(expr: str) -> str:
-    """Tags out, lower case, keep ``[a-z0-9 ]``, single spaces; nothing trimmed."""
-    return collapse_spaces_sql(keep_alnum_sql(lowercase_sql(strip_tags_sql(expr))))
+def clean_text_sql(expr: str, removed: str = NON_ALNUM_PATTERN, replacement: str = "") -> str:
+    """Tags out, lower case, keep ``[a-z0-9 ]``, single spaces; nothing trimmed.
+
+    ``removed`` matches the characters to take out, and ``replacement`` is put in place of each of
+    them and of each tag.
+    """
+    without_tags = lowercase_sql(strip_tags_sql(expr, replacement))
+    return collapse_spaces_sql(keep_alnum_sql(without_tags, removed, replacement))
 
 
 def clean_tokens_sql(clean_expr: str) -> str:
-    """Maximal runs of ``[a-z0-9]`` in already-clean text, in order, repeats kept."""
+    """Maximal runs without spaces in already-clean text, in order, repeats kept."""
     return f"filter(split({clean_expr}, ' '), t -> t != '')"
 
 
@@ -90,9 +95,9 @@ def without_words_sql(tokens_expr: str, words: Iterable[str]) -> str:
     return f"filter({tokens_expr}, t -> NOT (t IN ({listed})))"
 
 
-def review_tokens_sql(text_expr: str, stop_words: Iterable[str]) -> str:
+def review_tokens_sql(text_expr: str, stop_words: Iterable[str], **cleaning: str) -> str:
     """Raw review text -> the stop-word-free token list every feature set uses."""
-    return without_words_sql(clean_tokens_sql(clean_text_sql(text_expr)), stop_words)
+    return without_words_sql(clean_tokens_sql(clean_text_sql(text_expr, **cleaning)), stop_words)
 
 
 def word_tokens_sql(expr: str) -> str:
@@ -127,9 +132,9 @@ def collapse_whitespace(col: str) -> Column:
     return F.expr(collapse_whitespace_sql(_col_sql(col)))
 
 
-def clean_text(col: str) -> Column:
-    """The full cleaning chain applied to raw review text."""
-    return F.expr(clean_text_sql(_col_sql(col)))
+def clean_text(col: str, **cleaning: str) -> Column:
+    """The full cleaning chain applied to raw review text; see :func:`clean_text_sql`."""
+    return F.expr(clean_text_sql(_col_sql(col), **cleaning))
 
 
 def clean_tokens(clean_col: str) -> Column:

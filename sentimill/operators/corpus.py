@@ -27,14 +27,17 @@ def with_tokens(
     clean_col: str = "clean",
     tokens_col: str = "tokens",
     stop_words: Iterable[str] | None = None,
+    **cleaning: str,
 ) -> DataFrame:
     """Add the clean text and its stop-word-free token list.
 
+    ``cleaning`` takes ``removed`` and ``replacement`` of :func:`text.clean_text_sql`.
+
     Both are pure SQL expressions evaluated in the same projection, so cleaning,
     splitting and stop-word filtering run in one generated-code stage.
     """
     words = text.default_stop_words() if stop_words is None else list(stop_words)
-    return df.withColumn(clean_col, text.clean_text(text_col)).withColumn(
+    return df.withColumn(clean_col, text.clean_text(text_col, **cleaning)).withColumn(
         tokens_col, text.tokens_without_words(clean_col, words)
     )
 

@@ -57,6 +57,8 @@ def feature_stages(
     features_col: str = "features",
     w2v_partitions: int = 1,
     seed: int = 42,
+    vector_size: int = features.VECTOR_SIZE,
+    min_count: int = features.MIN_WORD_COUNT,
 ) -> list:
     """Unfitted stages turning a token list into the feature vector of one feature set."""
     if feature_set == "htf":
@@ -65,7 +67,7 @@ def feature_stages(
         return [features.hashing_tf(tokens_col, "tf"), features.idf_estimator("tf", features_col)]
     if feature_set == "w2v":
         return [
-            features.word2vec_estimator(tokens_col, "w2v", num_partitions=w2v_partitions, seed=seed),
+            features.word2vec_estimator(tokens_col, "w2v", vector_size, min_count, w2v_partitions, seed),
             features.minmax_scaler("w2v", features_col),
         ]
     raise ValueError(f"unknown feature set '{feature_set}'; expected one of {FEATURE_SETS}")
@@ -75,19 +77,24 @@ def fit_features(train: DataFrame, feature_set: str, tokens_col: str = "tokens",
     return Pipeline(stages=feature_stages(feature_set, tokens_col, **kwargs)).fit(train)
 
 
-def text_stage(text_col: str, tokens_col: str = "tokens", stop_words: Iterable[str] | None = None) -> SQLTransformer:
+def text_stage(
+    text_col: str, tokens_col: str = "tokens", stop_words: Iterable[str] | None = None, **cleaning: str
+) -> SQLTransformer:
     """Cleaning and tokenizing of raw text as a saveable pipeline stage."""
     words = text.default_stop_words() if stop_words is None else list(stop_words)
-    expr = text.review_tokens_sql(f"`{text_col}`", words)
+    expr = text.review_tokens_sql(f"`{text_col}`", words, **cleaning)
     return SQLTransformer(statement=f"SELECT *, {expr} AS `{tokens_col}` FROM __THIS__")
 
 
 def scoring_pipeline(
-    text_col: str, fitted_features: PipelineModel, classifier, labels: list[str], tokens_col: str = "tokens"
+    text_col: str, fitted_features: PipelineModel, classifier, labels: list[str], tokens_col: str = "tokens", **cleaning
 ) -> PipelineModel:
-    """Raw text -> tokens -> features -> class probabilities -> ``predicted_class``."""
+    """Raw text -> tokens -> features -> class probabilities -> ``predicted_class``.
+
+    ``cleaning`` must be what the training tokens were made with (see :func:`text_stage`).
+    """
     return PipelineModel(
-        stages=[text_stage(text_col, tokens_col), *fitted_features.stages, classifier, label_names(labels)]
+        stages=[text_stage(text_col, tokens_col, **cleaning), *fitted_features.stages, classifier, label_names(labels)]
     )
 
 

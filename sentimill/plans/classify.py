@@ -13,7 +13,7 @@ Every job follows the same plan:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
@@ -32,13 +32,17 @@ from sentimill.session import read_table
 
 @dataclass
 class LabelledCorpus:
-    """Prepared rows with ``clean``, ``tokens``, ``label`` and ``split``; plus the class names."""
+    """Prepared rows with ``clean``, ``tokens``, ``label`` and ``split``; plus the class names.
+
+    ``cleaning`` holds the settings the tokens were made with, so that saved pipelines use them too.
+    """
 
     rows: DataFrame
     labels: list[str]
     id_col: str
     text_col: str
     class_col: str
+    cleaning: dict = field(default_factory=dict)
 
 
 def labelled_corpus(
@@ -47,16 +51,20 @@ def labelled_corpus(
     text_col: str = "review",
     class_col: str = "sentiment",
     split_key: str = "clean",
+    **cleaning,
 ) -> LabelledCorpus:
-    """Prepare, tokenize, index and split a labelled table."""
+    """Prepare, tokenize, index and split a labelled table.
+
+    ``cleaning`` takes ``stop_words``, ``removed`` and ``replacement`` of :func:`with_tokens`.
+    """
     training.require_class_column(df, class_col)
     rows = prepared_rows(df.select(id_col, text_col, class_col), text_col, class_col)
     rows = label_ops.cast_class_to_string(rows, class_col)
-    rows = with_tokens(rows, text_col=text_col)
+    rows = with_tokens(rows, text_col=text_col, **cleaning)
     names = label_ops.class_values(rows, class_col)
     rows = label_ops.label_indexer(names, class_col).transform(rows)
     rows = assign_split(rows, split_key)
-    return LabelledCorpus(rows, names, id_col, text_col, class_col)
+    return LabelledCorpus(rows, names, id_col, text_col, class_col, cleaning)
 
 
 @dataclass
@@ -70,9 +78,10 @@ class TrainedClassifier:
     accuracy_pct: float | None
     majority_value: str | None
     majority_pct: float | None
+    cleaning: dict = field(default_factory=dict)
 
     def scoring_pipeline(self, text_col: str) -> PipelineModel:
-        return training.scoring_pipeline(text_col, self.feature_model, self.classifier, self.labels)
+        return training.scoring_pipeline(text_col, self.feature_model, self.classifier, self.labels, **self.cleaning)
 
 
 def train_classifier(
@@ -115,7 +124,8 @@ def train_classifier(
             training.top_probability().alias("probability"),
         )
         return TrainedClassifier(
-            feats, model, corpus.labels, n_train, stats["n"], predictions, stats["acc"], majority, majority_pct
+            feats, model, corpus.labels, n_train, stats["n"], predictions, stats["acc"], majority, majority_pct,
+            corpus.cleaning,
         )
     finally:
         table.unpersist()

@@ -63,11 +63,16 @@ def build_feature_tables(
     w2v_partitions: int | None = None,
     num_features: int = features.NUM_BUCKETS,
     prepared: tuple[DataFrame, list[str]] | None = None,
+    vector_size: int = features.VECTOR_SIZE,
+    min_count: int = features.MIN_WORD_COUNT,
+    **cleaning,
 ) -> FeatureBuild:
     """Write the feature tables of a labelled table under ``root``.
 
     Raises before any fitting if the class column is missing.  Word2Vec
-    trains in ``w2v_partitions`` partitions.  ``prepared`` passes an already prepared, persisted
+    trains vectors of ``vector_size`` dimensions for words seen ``min_count`` times,
+    in ``w2v_partitions`` partitions.  ``cleaning`` takes ``stop_words``, ``removed`` and
+    ``replacement`` of :func:`with_tokens`.  ``prepared`` passes an already prepared, persisted
     ``(id, class, label, tokens)`` table and its class names, so a job that
     also trains models cleans the text only once; the caller owns its cache.
     """
@@ -82,7 +87,7 @@ def build_feature_tables(
         rows = prepared_rows(df.select(id_col, text_col, class_col), text_col, class_col)
         rows = label_ops.cast_class_to_string(rows, class_col)
         names = label_ops.class_values(rows, class_col)
-        tokens = with_tokens(rows, text_col=text_col).select(id_col, class_col, "tokens")
+        tokens = with_tokens(rows, text_col=text_col, **cleaning).select(id_col, class_col, "tokens")
         tokens = label_ops.label_indexer(names, class_col).transform(tokens).persist()
     else:
         tokens, names = prepared[0].select(id_col, class_col, "label", "tokens"), prepared[1]
@@ -110,7 +115,7 @@ def build_feature_tables(
             sinks.write_table(features.idf_weights(counts, build.n_prepared, num_features), build.idf_path)
 
         def write_w2v() -> None:
-            w2v = features.word2vec_estimator("tokens", "w2v", num_partitions=w2v_parts)
+            w2v = features.word2vec_estimator("tokens", "w2v", vector_size, min_count, w2v_parts)
             model = Pipeline(stages=[w2v, features.minmax_scaler("w2v", "features")]).fit(tokens)
             path = f"{build.root}/w2v"
             sinks.write_table(model.transform(tokens).select(*keep), path, "label")

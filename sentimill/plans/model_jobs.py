@@ -69,8 +69,8 @@ class ComparedModel:
     pipeline: object
 
 
-def _training_table(corpus: LabelledCorpus) -> DataFrame:
-    rows = assign_fold(corpus.rows, "clean")
+def _training_table(corpus: LabelledCorpus, n_folds: int = 2) -> DataFrame:
+    rows = assign_fold(corpus.rows, "clean", n_folds)
     return rows.select(corpus.id_col, corpus.class_col, "label", "tokens", "split", "fold")
 
 
@@ -90,26 +90,38 @@ def compare_models(
     feature_sets: Sequence[str] = training.FEATURE_SETS,
     w2v_partitions: int | None = None,
     raise_on_failure: bool = True,
+    grid: Sequence[tuple[int, float]] = training.PARAM_GRID,
+    n_folds: int = 2,
+    vector_size: int = features.VECTOR_SIZE,
+    min_count: int = features.MIN_WORD_COUNT,
 ) -> tuple[DataFrame, dict[str, ComparedModel]]:
-    """Tune, evaluate and save one pipeline per feature set; returns the results table."""
+    """Tune, evaluate and save one pipeline per feature set; returns the results table.
+
+    ``grid`` lists the (max_iter, reg_param) settings to try in ``n_folds`` folds; word vectors have
+    ``vector_size`` dimensions and cover words seen ``min_count`` times.
+    """
     spark = corpus.rows.sparkSession
-    table = _training_table(corpus).persist()
+    table = _training_table(corpus, n_folds).persist()
     results, saved = [], {}
     try:
         train = table.where(F.col("split") == "train")
         test = table.where(F.col("split") == "test")
         n_train, n_test = train.count(), test.count()
-        w2v_parts = w2v_partitions or features.WORD2VEC_PARTITIONS
+        vectors = {
+            "w2v_partitions": w2v_partitions or features.WORD2VEC_PARTITIONS,
+            "vector_size": vector_size,
+            "min_count": min_count,
+        }
 
         def evaluate(name: str):
             try:
-                grid = training.cross_validate(train, name, w2v_partitions=w2v_parts)
-                best = next(g for g in grid if g["is_best"])
-                feats = training.fit_features(train, name, w2v_partitions=w2v_parts)
+                tried = training.cross_validate(train, name, n_folds=n_folds, grid=grid, **vectors)
+                best = next(g for g in tried if g["is_best"])
+                feats = training.fit_features(train, name, **vectors)
                 lr = training.logistic_regression(best["max_iter"], best["reg_param"])
                 model = lr.fit(feats.transform(train))
                 acc = training.accuracy_fraction(model.transform(feats.transform(test))) * 100
-                pipeline = training.scoring_pipeline(PIPELINE_TEXT_COL, feats, model, corpus.labels)
+                pipeline = training.scoring_pipeline(PIPELINE_TEXT_COL, feats, model, corpus.labels, **corpus.cleaning)
                 path = f"{models_root.rstrip('/')}/{name}"
                 sinks.save_model(pipeline, path)
                 log.info("model %s: accuracy %.2f%%", name, acc)

@@ -195,22 +195,22 @@ def start_csv_landing(
     'ok' records and quarantined records are written under the batch id.
     ``file_name`` is the file's path relative to ``landing_dir``.
     """
-    reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    reader = spark.readStream.format("text").options(**landing.LINE_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    files = reader.load(landing_dir).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
+    lines = landing.lines_with_blocks(reader.load(landing_dir))
     root = _strip_scheme(landing_dir.rstrip("/")) + "/"
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        named = batch.withColumn("path", F.substring_index("path", root, -1))
-        parsed = landing.records(landing.lines_of_files(named)).persist()
+        named = batch.withColumn("file_name", F.substring_index("file_name", root, -1))
+        parsed = landing.records(landing.numbered_lines(named)).persist()
         try:
             _write_batch_folder(parsed.where(F.col("status") == "ok"), typed_output, batch_id)
             _write_batch_folder(parsed.where(F.col("status") != "ok"), quarantine_output, batch_id)
         finally:
             parsed.unpersist()
 
-    return files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(ingest).start()
+    return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(ingest).start()
 
 
 def _strip_scheme(path: str) -> str:

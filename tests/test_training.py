@@ -152,3 +152,19 @@ def test_jobs_release_their_caches(spark, data_dir):
     classify.tfidf_classifier(spark, tables).collect()
     model_jobs.grid_search_cv(spark, tables).collect()
     assert len(spark.sparkContext._jsc.getPersistentRDDs()) == before
+
+
+def test_saved_pipeline_cleans_text_by_the_settings_it_was_trained_with(spark):
+    # Made-up reviews with accented words.
+    rows = [(i, f"{'Génial' if i % 2 else 'Médiocre'}<br>film{i} ciné-club", "pos" if i % 2 else "neg") for i in range(80)]
+    reviews = spark.createDataFrame(rows, "review_id long, review string, sentiment string")
+    corpus = classify.labelled_corpus(reviews, removed="[^\\p{L}0-9 ]", replacement=" ", stop_words=["ciné"])
+    results, saved = model_jobs.compare_models(
+        corpus, fresh_folder(spark, "models"), ("htf", "w2v"), grid=((5, 0.5),), n_folds=3, vector_size=7, min_count=2
+    )
+    assert [(r.status, r.max_iter, r.reg_param) for r in results.collect()] == [("ok", 5, 0.5)] * 2
+    text = spark.createDataFrame([("Très<b>GÉNIAL</b>, ciné-club!",)], "text string")
+    scored = {name: sinks.load_model(model.path).transform(text).first() for name, model in saved.items()}
+    assert scored["htf"].tokens == ["très", "génial", "club"]
+    assert scored["htf"].predicted_class == "pos"
+    assert scored["w2v"].features.size == 7
