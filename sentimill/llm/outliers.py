@@ -29,8 +29,9 @@ MAX_REPEATED = 50
 CORE, STEPS = 0.75, 3
 #: Squared Mahalanobis distance beyond which four normal variables fall once in a thousand times.
 MAX_DISTANCE = 18.5
-#: Smallest standard deviation in any direction: in a clean group most statistics hardly vary.
-LEAST_DEVIATION = 0.5
+#: Smallest standard deviation of each value of ``transformed``, on its own scale: in a clean group most
+#: hardly vary, yet word length differs far less between ordinary texts than the share of symbols does.
+LEAST_DEVIATIONS = (0.1, 0.5, 0.35, 0.1)
 
 
 def repeated_words(words: Column) -> Column:
@@ -94,7 +95,6 @@ def transformed() -> list[Column]:
     return [
         F.log1p(F.col("word_chars") / words),
         F.log1p(100 * F.col("n_symbols") / F.greatest(F.col("word_chars"), F.lit(1))),
-        # Some repetition is natural, so it weighs less than symbols do.
         F.log1p(10 * F.col("n_repeat_words") / words),
         F.log1p(10 * F.col("n_dup_lines") / words),
     ]
@@ -121,7 +121,8 @@ def _whitening(moments: DataFrame, size: int, scale: float) -> DataFrame:
         for j in range(i + 1):
             value = scale * cell("c", i, j) - sum((cell("l", i, k) * cell("l", j, k) for k in range(j)), F.lit(0.0))
             if i == j:
-                value = F.sqrt(F.greatest(value + LEAST_DEVIATION**2, F.lit(LEAST_DEVIATION**2)))
+                least = LEAST_DEVIATIONS[i] ** 2
+                value = F.sqrt(F.greatest(value + least, F.lit(least)))
             else:
                 value = value / cell("l", j, j)
             moments = moments.withColumn(f"l{i}{j}", value)

@@ -151,6 +151,26 @@ def test_statistics_and_outliers(spark):
     assert not kept.pop(100) and all(kept.values())
 
 
+def test_each_kind_of_junk_is_an_outlier(spark):
+    # Made-up junk, each text odd in one statistic only.
+    def words(size):
+        return " ".join("".join(random.Random(i).choices("abcdefghij", k=size)) for i in range(100))
+
+    lines = _prose(3, 100).split()
+    junk = {
+        "long words": words(40),
+        "short words": words(2),
+        "symbols": _prose(1, 100).replace(" ", " #"),
+        "repeated words": words(5) + " " + "river stone cloud paper green music north table " * 10,
+        "repeated lines": "\n".join(["ocean", *(" ".join(lines[i : i + 9]) + "\nocean" for i in range(0, 99, 9))]),
+    }
+    rows = [(str(i), words(5 + i % 2)) for i in range(60)] + list(junk.items())
+    docs = spark.createDataFrame([(*row, "en", "site") for row in rows], "doc_id string, text string, lang string, source string")
+    stats = outliers.text_statistics(docs).where("NOT base_failed")
+    kept = {r.doc_id: r.kept for r in outliers.reject_outliers(stats, ["lang", "source"]).collect()}
+    assert {name for name, stays in kept.items() if not stays} == set(junk)
+
+
 def test_replies_are_linked_through_quotes(spark):
     mail = [
         (1, 1, "f", "First question?\nSecond line."), (2, 2, "f", "> First question?\n\nAn answer."),
