@@ -28,9 +28,18 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near-duplicates."""
-    groups = simhash.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """One document, the one with the smallest id, of each group of near-duplicates.
+
+    Ids may be null or repeated: null ones come last, and the text and then the position decide
+    between equal ones.
+    """
+    place = F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"), F.monotonically_increasing_id().alias("row")
+    )
+    # Positions are only the same in every later read once they are stored.
+    placed = stored(docs.withColumn("__place", place), "placed-documents")
+    first = simhash.near_duplicate_groups(placed, "__place").where("__place = component_id").select(F.col("__place.row").alias("__row"))
+    return placed.join(first, F.col("__place.row") == F.col("__row"), "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -121,10 +121,8 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word statistics of every document and whether it is fit for training."""
     stats = stored(outliers.text_statistics(read_documents(spark, tables_dir)), "text-statistics")
     judged = outliers.reject_outliers(stats.where("NOT base_failed"), ["lang", "source"])
-    kept = judged.select("doc_id", "kept", "distance").union(
-        stats.where("base_failed").select("doc_id", F.lit(False), F.lit(None).cast("double"))
-    )
-    return stats.join(kept, "doc_id").select("doc_id", *outliers.STATISTICS, "base_failed", "kept", "distance")
+    failed = stats.where("base_failed").withColumns({"distance": F.lit(None).cast("double"), "kept": F.lit(False)})
+    return judged.unionByName(failed).select("doc_id", *outliers.STATISTICS, "base_failed", "kept", "distance")
 
 
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
