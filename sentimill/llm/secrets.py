@@ -89,8 +89,11 @@ def likelihood_ratios(samples: DataFrame) -> list[float]:
     probabilities with add-one smoothing over the characters seen, so without samples of a class it
     is uniform.  At most ``ASCII ** 2`` sums reach the driver, however many samples there are.
     """
-    counted = samples.select("secret", F.explode(_pairs(F.col("value"))).alias("pair")).groupBy("pair").agg(
-        F.count_if("secret").alias("secret"), F.count_if(~F.col("secret")).alias("ordinary")
+    # Most identifiers are frequent words, so each is taken apart once and counts as often as it occurs.
+    distinct = samples.groupBy("secret", F.lower("value").alias("value")).agg(F.count("*").alias("n"))
+    counted = distinct.select("secret", "n", F.explode(_pairs(F.col("value"))).alias("pair")).groupBy("pair").agg(
+        F.sum(F.when(F.col("secret"), F.col("n")).otherwise(0)).alias("secret"),
+        F.sum(F.when(F.col("secret"), 0).otherwise(F.col("n"))).alias("ordinary"),
     )
     rows = counted.collect()
     variety = len({row["pair"] % ASCII for row in rows}) + 1
@@ -110,7 +113,7 @@ def find_secrets(docs: DataFrame, keep: Sequence[str], text_col: str = "text") -
 
     Kinds are those of ``KINDS``, found by form, and ``random`` for other strings that the models take
     for secrets; a random string that overlaps a known form is not repeated.  The models learn from
-    all documents: secrets found by form against the first ordinary identifier of each text.  Null
+    all documents: secrets found by form against all ordinary identifiers.  Null
     and empty texts have no spans.  An input column named ``secret_spans`` is replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -120,7 +123,7 @@ def find_secrets(docs: DataFrame, keep: Sequence[str], text_col: str = "text") -
             *kept,
             pattern_spans(text).alias("__known"),
             _spans(text, CANDIDATE, "random").alias("__candidates"),
-            F.regexp_extract(text, IDENTIFIER, 0).alias("__identifier"),
+            F.regexp_extract_all(text, F.lit(IDENTIFIER), F.lit(0)).alias("__identifiers"),
         ),
         "secret-candidates",
     )
@@ -128,7 +131,7 @@ def find_secrets(docs: DataFrame, keep: Sequence[str], text_col: str = "text") -
     samples = (
         found.select(F.explode("__known").alias("span"))
         .select(value.alias("value"), F.lit(True).alias("secret"))
-        .union(found.where("__identifier != ''").select("__identifier", F.lit(False)))
+        .union(found.select(F.explode("__identifiers"), F.lit(False)))
     )
     ratios = F.from_json(F.lit(json.dumps(likelihood_ratios(samples))), "array<double>")
 

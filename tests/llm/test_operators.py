@@ -139,6 +139,17 @@ def test_secrets_by_form_and_by_randomness(spark):
     assert rows[2] == []
 
 
+def test_every_identifier_of_a_text_is_learnt_from(spark):
+    # Made-up credentials; the first identifier of each text has none of the pairs of the later ones.
+    rng = random.Random(4)
+    keys = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz_", k=30)) for _ in range(200)]
+    name = "_".join(WORDS[:5])
+    texts = [f"zyxwvutsrqponmlkjihgfedcba_z {name} password={key}" for key in keys]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secrets.find_secrets(docs, ["doc_id"]).collect()
+    assert all([s.kind for s in row.secret_spans] == ["assign"] for row in found)
+
+
 def test_statistics_and_outliers(spark):
     prose = [(i, _prose(i, 80 + i), "en", "site") for i in range(60)]
     junk = [(100, " ".join(f"{w}###" for w in _prose(5, 90).split()), "en", "site"), (101, "too short", "en", "site"), (102, "a b c " * 40, "en", "site")]
