@@ -40,6 +40,8 @@ for _code in range(0x3000):
 
 LEADING = " .,;:?\"'()[]{}<>*#%&~-_/\\^=`"
 TRAILING = LEADING + "!$|@+"
+#: What no letter hides behind at the end of a token.
+CLOSING = "".join(set(LEADING).difference(LOOKALIKES))
 PREFIX_LENGTHS = (3, 4, 5, 6)
 STEM_WORDS = (1, 2, 3, 4, 6)
 #: Labelled texts used for the lexicon; their choice depends only on their content.
@@ -110,12 +112,21 @@ def restore(token: str, model: list[list[list[float]]]) -> str:
 _THRICE = re.compile(r"(.)\1\1")
 
 
-def clear_word(token: str, model: list[list[list[float]]]) -> str:
-    """The word a lower-case token stands for; empty for tokens without letters."""
-    core = token.lstrip(LEADING).rstrip(TRAILING)
-    if core.isalpha() and not _THRICE.search(core):
-        return core
-    return restore(core, model) if any(map(str.isalpha, core)) else ""
+def clear_words(token: str, model: list[list[list[float]]]) -> tuple[str, ...]:
+    """The words a lower-case token may stand for; none for tokens without letters.
+
+    Look-alikes at the end may be punctuation or letters (``a$$``, ``a$$!``), so the token is read
+    without them, with them, and with all but closing exclamation marks.  The first reading is the one without.
+    """
+    start = token.lstrip(LEADING)
+    spelled = start.rstrip(CLOSING)
+    found = []
+    for core in dict.fromkeys((start.rstrip(TRAILING), spelled.rstrip(CLOSING + "!"), spelled)):
+        if core.isalpha() and not _THRICE.search(core):
+            found.append(core)
+        elif any(map(str.isalpha, core)):
+            found.append(restore(core, model))
+    return tuple(dict.fromkeys(found))
 
 
 def tokens(text: str | None) -> set[str]:
@@ -129,14 +140,24 @@ def tokens(text: str | None) -> set[str]:
     return distinct
 
 
-def terms(words: Iterable[str]) -> set[str]:
+def terms(readings: Iterable[tuple[str, ...]]) -> set[str]:
     """What the lexicon may hold of a text: its words, and beginnings shared by several of its words.
 
-    ``stem*``, ``stem**`` and so on mean at least one, two and so on distinct words with that beginning.
+    Each token comes as its readings, see :func:`clear_words`.  ``stem*``, ``stem**`` and so on mean at
+    least one, two and so on distinct words with that beginning; readings of one token that share it
+    count as one word.
     """
-    distinct = set(words)
-    stems = Counter(word[:n] for word in distinct for n in PREFIX_LENGTHS if len(word) >= n)
-    return distinct.difference([""]).union(stem + "*" * n for stem, seen in stems.items() for n in STEM_WORDS if seen >= n)
+    distinct = set(readings)
+    words = {word for group in distinct for word in group}
+    begun = {(word[:n], word) for word in {group[0] for group in distinct if group} for n in PREFIX_LENGTHS if len(word) >= n}
+    for first, *others in filter(None, distinct):
+        own = {first[:n] for n in PREFIX_LENGTHS}
+        for word in others:
+            new = {word[:n] for n in PREFIX_LENGTHS if len(word) >= n} - own
+            begun.update((stem, word) for stem in new)
+            own |= new
+    stems = Counter(stem for stem, _ in begun)
+    return words.difference([""]).union(stem + "*" * n for stem, seen in stems.items() for n in STEM_WORDS if seen >= n)
 
 
 @dataclass(frozen=True)
@@ -155,7 +176,7 @@ def _term_counts(labelled: DataFrame, characters: np.ndarray) -> DataFrame:
             for part in slices(batch, 0, COUNTED_BYTES):
                 both = (Counter(), Counter())
                 for text, toxic in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                    both[toxic].update(terms(clear_word(token, model) for token in tokens(text)))
+                    both[toxic].update(terms(clear_words(token, model) for token in tokens(text)))
                 names = list(both[0] | both[1])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(names, pa.string()), *(pa.array([c[n] for n in names], pa.int64()) for c in both)],
@@ -206,7 +227,7 @@ def train(docs: DataFrame, labelled: DataFrame, text_col: str = "text") -> Toxic
     def make() -> Callable[[list[str | None]], list[list]]:
         model = characters.tolist()
         return lambda texts: [
-            [sorted(number[t] for t in terms(clear_word(token, model) for token in tokens(text)) if t in number) for text in texts]
+            [sorted(number[t] for t in terms(clear_words(token, model) for token in tokens(text)) if t in number) for text in texts]
         ]
 
     held = map_texts(rows, "text", ["toxic"], StructType().add("found", ArrayType(IntegerType())), make)
@@ -233,9 +254,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str], text_
             for text in texts:
                 words = []
                 for token in tokens(text) - quiet:
-                    word = clear_word(token, characters)
-                    if word in stems or any(word[:n] in stems for n in PREFIX_LENGTHS):
-                        words.append(word)
+                    readings = clear_words(token, characters)
+                    if any(word in stems or any(word[:n] in stems for n in PREFIX_LENGTHS) for word in readings):
+                        words.append(readings)
                     else:
                         quiet.add(token)
                 hits = [term for term in terms(words) if term in lexicon]

@@ -108,6 +108,18 @@ def test_obfuscated_insults_are_found(spark):
     assert all(scores[i] >= 0.7 for i in range(5)) and scores[5] < 0.1 and scores[6] < 0.1
 
 
+def test_insults_disguised_at_their_end_are_found(spark):
+    # Made-up texts; "zat" and "uss" stand in for short insults.
+    clean = [(_prose(i, 40), 0) for i in range(60)]
+    toxic = [(f"{_prose(i, 40)} you {'zat' if i % 2 else 'uss'}", 1) for i in range(100, 140)]
+    labelled = spark.createDataFrame(clean + toxic, "text string, toxic int")
+    model = toxicity.train(labelled, labelled)
+    hidden = ["za+", "what a u$$", "u$$!!", "(za+).", "zat!", "stone! river$ green+"]
+    docs = spark.createDataFrame(list(enumerate(hidden)), "doc_id long, text string")
+    scores = {r.doc_id: r.toxicity for r in toxicity.score_toxicity(docs, model, ["doc_id"]).collect()}
+    assert all(scores[i] >= 0.7 for i in range(5)) and scores[5] < 0.1
+
+
 def test_identifiers_and_disclosing_terms(spark):
     # Made-up contacts.
     text = "Mail a.b@c.example.org, +49 (30) 1234567, 10.0.0.255, 10.0.0.256 or card 4111 1111 1111 1111."
