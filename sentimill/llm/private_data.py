@@ -1,13 +1,14 @@
 """Personal data: direct identifiers, and terms that give them away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern.  Removing them is not
-enough when a word almost only occurs beside one of them: whoever reads the word can tell who is
+enough when a word almost only occurs in texts with one of them: whoever reads the word can tell who is
 meant.  Co-occurrence over the whole corpus measures this.  A term discloses an identifier by
 ``log2(P(identifier | term) / P(identifier))`` bits; terms beyond the thresholds are marked as well.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Iterator, Sequence
 
@@ -28,14 +29,12 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TERM = re.compile(r"[^\W\d_]{4,}")
 NOT_TERM = r"[^\p{L}]+"
 
-#: Words on each side of an identifier that count as its context.
-CONTEXT_WORDS = 5
-#: A term discloses an identifier when it stands beside it in this many different texts, ...
-MIN_TEXTS = 5
-#: ... in this share of all texts with the term, ...
+#: A term discloses an identifier when this share of all texts with the term hold the identifier, ...
 MIN_SHARE = 0.8
-#: ... and raises its probability by this many bits.
+#: ... the term raises its probability by this many bits, ...
 MIN_BITS = 4.0
+#: ... and chance would bring them together that often with at most this probability.
+MAX_CHANCE = 0.001
 
 Span = tuple[str, int, int]
 
@@ -72,64 +71,52 @@ def identifiers(text: str | None) -> list[Span]:
     return spans
 
 
-def contexts(text: str) -> set[tuple[str, str]]:
-    """(identifier, term) pairs that stand within ``CONTEXT_WORDS`` words of each other."""
-    pairs = set()
-    for _, start, end in identifiers(text):
-        before = text[:start].rsplit(None, CONTEXT_WORDS)[-CONTEXT_WORDS:] if start else []
-        after = text[end:].split(None, CONTEXT_WORDS)[:CONTEXT_WORDS]
-        near = TERM.findall(" ".join([*before, *after]).lower())
-        pairs.update((text[start:end].lower(), term) for term in near)
-    return pairs
-
-
 def disclosing_terms(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, terms) of the documents that hold terms which disclose an identifier somewhere in the corpus.
 
-    Equal texts count once, so a text copied many times does not make its words revealing.
+    Equal texts count once, so a text copied many times does not make its words revealing.  In a large
+    corpus one text is evidence enough: a word found nowhere else gives away who is named in it.
     """
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 0):
                 rows = [
-                    (code, *pair)
+                    (code, text[start:end].lower())
                     for text, code in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True)
-                    for pair in contexts(text)
+                    for _, start, end in identifiers(text)
                 ]
-                columns = list(zip(*rows, strict=True)) or [[], [], []]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(columns[0], pa.int64()), *(pa.array(c, pa.string()) for c in columns[1:])],
-                    names=["code", "identifier", "term"],
-                )
+                codes, found = zip(*rows, strict=True) if rows else ((), ())
+                yield pa.RecordBatch.from_arrays([pa.array(codes, pa.int64()), pa.array(found, pa.string())], names=["code", "identifier"])
 
-    schema = StructType().add("code", LongType()).add("identifier", StringType()).add("term", StringType())
+    schema = StructType().add("code", LongType()).add("identifier", StringType())
     texts = docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("code"))
-    pairs_seen = stored(map_batches(texts, pairs, schema).distinct(), "identifier-contexts")
-    known = pairs_seen.groupBy("identifier").agg(F.count_distinct("code").alias("identified"))
-    near_any = pairs_seen.groupBy("term").agg(F.count_distinct("code").alias("near_any"))
-    together = pairs_seen.groupBy("identifier", "term").agg(F.count("*").alias("together"))
-    # A term beside many identifiers discloses none of them, however often it occurs elsewhere.
-    possible = (
-        together.where(F.col("together") >= MIN_TEXTS).join(near_any, "term").where(F.col("together") >= MIN_SHARE * F.col("near_any"))
-    )
-    beside = stored(possible.join(known, "identifier"), "frequent-contexts")
+    seen = stored(map_batches(texts, find, schema).distinct(), "identified-texts")
+    # Identifiers that stand in the same texts are disclosed by the same terms, so they are judged as one.
+    known = seen.groupBy("identifier").agg(F.count("*").alias("identified"), F.bit_xor(F.xxhash64("code")).alias("place"))
+    places = stored(seen.join(known, "identifier").select("code", "place", "identified").distinct(), "identifier-places")
+    most = places.agg(F.max("identified")).first()[0] or 0
+    total = texts.agg(F.count_distinct("code")).first()[0]
     words = docs.select(
         F.col(id_col).alias("id"),
         F.xxhash64(text_col).alias("code"),
         F.explode(F.array_distinct(F.split(F.lower(text_col), NOT_TERM))).alias("term"),
-    )
-    holders = stored(words.join(beside.select("term").distinct(), "term"), "term-holders")
-    spread = holders.groupBy("term").agg(F.count_distinct("code").alias("texts"))
-    total = docs.where(F.col(text_col).isNotNull()).count()
-    share = F.col("together") / F.col("texts")
-    revealing = (
-        beside.join(spread, "term")
-        .where((share >= MIN_SHARE) & (F.log2(share * total / F.col("identified")) >= MIN_BITS))
+    ).where("length(term) >= 4")
+    # A term in many more texts than any identifier cannot reach the share.
+    spread = words.groupBy("term").agg(F.count_distinct("code").alias("texts")).where(F.col("texts") * MIN_SHARE <= most)
+    together = words.join(places, "code").groupBy("place", "identified", "term").agg(F.count_distinct("code").alias("together"))
+    share, usual = F.col("together") / F.col("texts"), F.col("identified") / F.lit(total)
+    apart = F.col("texts") - F.col("together")
+    # Chernoff's bound on the probability of so many common texts, as a negative logarithm.
+    surprise = F.col("together") * F.log(share / usual) + F.when(apart > 0, apart * F.log((1 - share) / (1 - usual))).otherwise(0.0)
+    revealing = stored(
+        together.join(stored(spread, "rare-terms"), "term")
+        .where((share >= MIN_SHARE) & (F.log2(share / usual) >= MIN_BITS) & (surprise >= -math.log(MAX_CHANCE)))
         .select("term")
-        .distinct()
+        .distinct(),
+        "revealing-terms",
     )
-    return stored(holders.join(revealing, "term").groupBy("id").agg(F.collect_set("term").alias("terms")), "disclosing-terms")
+    return stored(words.join(revealing, "term").groupBy("id").agg(F.collect_set("term").alias("terms")), "disclosing-terms")
 
 
 def redact(text: str, spans: Sequence[Span]) -> str:

@@ -151,6 +151,15 @@ def test_secrets_by_form_and_by_randomness(spark):
     assert rows[2] == []
 
 
+def test_terms_far_from_a_rare_identifier_disclose_it(spark):
+    # Made-up contact, named in one text only.
+    texts = [f"Dear Zanzibar, {_prose(1, 40)} boss@firm.example.com"] + [_prose(i, 30) for i in range(2, 1500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r.private_spans for r in private_data.find_private_data(docs, ["doc_id"]).collect()}
+    assert [texts[0][s.start : s.end] for s in rows.pop(0) if s.kind == "term"] == ["Dear", "Zanzibar"]
+    assert not any(rows.values())
+
+
 def test_every_identifier_of_a_text_is_learnt_from(spark):
     # Made-up credentials; the first identifier of each text has none of the pairs of the later ones.
     rng = random.Random(4)
