@@ -101,8 +101,8 @@ def joined_spans(spans: Column) -> Column:
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Personal data in every document: counts and digest of direct identifiers, and all spans."""
-    found = private_data.find_private_data(read_documents(spark, tables_dir), ["doc_id"])
+    """Personal data in every document: counts and digest of direct identifiers, all spans, and the text without them."""
+    found = private_data.find_private_data(read_documents(spark, tables_dir), ["doc_id"], sanitised=True)
     spans = F.col("private_spans")
 
     def count(kind: str) -> Column:
@@ -114,6 +114,7 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         *map(count, private_data.KINDS),
         F.sha2(joined_spans(direct), 256).alias("base_sha256"),
         joined_spans(spans).alias("spans"),
+        "sanitised_text",
     )
 
 
