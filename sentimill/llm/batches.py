@@ -30,6 +30,11 @@ def read_documents(spark: SparkSession, tables_dir: str, name: str = "documents"
     return ensure_parallelism(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
 
 
+def task_count(spark: SparkSession) -> int:
+    """Enough partitions for all cores, and at least as many as the session's shuffles have."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 @lru_cache
 def _library_archive() -> str:
     package = Path(__file__).parent.parent

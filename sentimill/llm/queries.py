@@ -13,8 +13,10 @@ from sentimill.llm import (
     outliers,
     pieces,
     private_data,
+    ranked_search,
     secrets,
     simhash,
+    suffix_tree,
     toxicity,
     url_filter,
 )
@@ -141,3 +143,24 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(joined_spans(by_pattern), 256).alias("base_sha256"),
         joined_spans(spans).alias("spans"),
     )
+
+
+def benchmark_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents whose words come closest to each benchmark item, to look for paraphrased leaks."""
+    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    return ranked_search.search(read_documents(spark, tables_dir), benchmark, k=50)
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document's wording is, by a model learnt from four fifths of them; the rest is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scored = suffix_tree.score_texts(read_documents(spark, tables_dir), ~held_out, ["doc_id"])
+    return scored.select(
+        "doc_id",
+        (~F.col("learnt")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.col("learnt_tokens").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
