@@ -24,10 +24,10 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, BooleanType, DoubleType, IntegerType, LongType, StringType, StructType
 from xxhash import xxh64_intdigest
 
-from sentimill.llm.batches import map_batches, release_memory, stored, task_count
+from sentimill.llm.batches import map_batches, release_memory, slices, stored, task_count
 from sentimill.session import fresh_folder
 
 #: Longest context, in words.
@@ -39,8 +39,6 @@ BLOCK_BYTES = 8 << 20
 END = np.uint64(0x9E3779B97F4A7C15)
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
-NOTHING = ("", np.array([], np.uint64), np.array([]))
-
 QUESTION = StructType().add("shard", IntegerType()).add("block", LongType()).add("topic", StringType()).add("keys", BinaryType()).add("sums", BinaryType())
 ANSWER = (
     StructType()
@@ -49,7 +47,7 @@ ANSWER = (
 )
 
 
-BLOCK_NUMBER = StructField("block", LongType())
+BLOCK = StructType().add("block", LongType()).add("codes", BinaryType()).add("words", BinaryType())
 SCORES = (
     StructType()
     .add("learnt", BooleanType()).add("n_tokens", LongType()).add("n_known", LongType())
@@ -65,104 +63,160 @@ def joined(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(hashes, sizes): the words of all texts, each text followed by :data:`END`, and tokens per text."""
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(sorted distinct keys, place of each key among them)."""
+    coded = pa.array(keys).dictionary_encode()
+    order = np.argsort(coded.dictionary.to_numpy())
+    rank = np.empty(len(order), np.int32)
+    rank[order] = np.arange(len(order), dtype=np.int32)
+    return coded.dictionary.to_numpy()[order], rank[coded.indices.to_numpy()]
+
+
+def named_by(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that ``places`` leads to, and the places among these alone."""
+    used = np.bincount(places, minlength=len(keys)) > 0
+    return keys[used], (np.cumsum(used) - 1)[places]
+
+
+def coded_words(texts: pa.Array) -> tuple[np.ndarray, list[bytes]]:
+    """(sorted hashes of the distinct words, each text's words as places among them), :data:`END` included."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
-    words, owner = split.flatten(), pc.list_parent_indices(split).to_numpy()
-    filled = pc.greater(pc.binary_length(words), 0)
-    words, owner = words.filter(filled), owner[filled.to_numpy(zero_copy_only=False)]
-    coded = words.dictionary_encode()
-    hashes = np.fromiter(map(xxh64_intdigest, coded.dictionary.cast(pa.binary()).to_pylist()), np.uint64, len(coded.dictionary))
-    sizes = np.bincount(owner, minlength=len(texts)) + 1
-    tokens = np.full(int(sizes.sum()), END)
-    tokens[np.delete(np.arange(len(tokens)), np.cumsum(sizes) - 1)] = hashes[coded.indices.to_numpy()]
-    return tokens, sizes
+    coded = split.flatten().dictionary_encode()
+    words = coded.dictionary.cast(pa.binary()).to_pylist()
+    hashes = np.array([END, *map(xxh64_intdigest, words)], np.uint64)
+    order = np.argsort(hashes)
+    rank = np.empty(len(order), np.uint32)
+    rank[order] = np.arange(len(order), dtype=np.uint32)
+    places, ends = rank[coded.indices.to_numpy() + 1], split.offsets.to_numpy()
+    # White space at the edge of a text leaves an empty string, which is no word.
+    filled = coded.indices.to_numpy() != (words.index(b"") if b"" in words else -1)
+    end = rank[:1].tobytes()
+    return hashes[order], [places[i:j][filled[i:j]].tobytes() + end for i, j in zip(ends - ends[0], ends[1:] - ends[0], strict=False)]
 
 
 @dataclass
 class Block:
     """A block of texts: what it knows of the tree from the ``answers`` so far, and what it asks next."""
 
-    texts: pa.Array
+    words: np.ndarray
+    codes: pa.Array
     learnt: np.ndarray
     answers: dict[str, np.ndarray]
     total: float
     distinct: int
     depth: int
     min_gain: float
-    question: tuple[str, np.ndarray, np.ndarray] | None = None
 
     def __post_init__(self) -> None:
-        tokens, self.sizes = word_hashes(self.texts)
-        learnt = np.repeat(self.learnt, self.sizes).astype(np.float64)
-        found = self._ask("count-0", tokens, learnt)
+        self.questions: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+        codes = np.concatenate([np.frombuffer(text.as_buffer(), np.uint32) for text in self.codes])
+        self.sizes = pc.binary_length(self.codes).to_numpy(zero_copy_only=False) // codes.itemsize
+        tokens, learnt = self.words[codes], np.repeat(self.learnt, self.sizes).astype(np.float64)
+        found = self._ask("count-0", named_by(self.words, codes), learnt)
         if found is None:
             return
         grams, counts = tokens, found[:, 0]
+        keys, places = self.words, codes
         self.known = counts > 0
-        self.base = logs = np.log((counts + 0.5) / (self.total + 0.5 * (self.distinct + 1)))
+        self.base = self.logs = np.log((counts + 0.5) / (self.total + 0.5 * (self.distinct + 1)))
         for length in range(1, self.depth + 1):
             # The last token is an END, so the first one's context is END as well, like that of every text.
             context, seen = np.roll(grams, 1), np.roll(counts, 1)
             use = np.flatnonzero((seen > 1) & ((length == 1) | (np.roll(tokens, 1) != END)))
-            grams, counts = joined(context, tokens), np.zeros(len(tokens))
-            found = self._ask(f"count-{length}", grams[use], learnt[use])
+            contexts = keys, np.roll(places, 1)[use]
+            grams, counts, places = joined(context, tokens), np.zeros(len(tokens)), np.zeros(len(tokens), np.int32)
+            keys, places[use] = distinct(grams[use])
+            found = self._ask(f"count-{length}", (keys, places[use]), learnt[use])
             if found is None:
                 return
             counts[use] = found[:, 0]
-            here, before, after = learnt[use] > 0, seen[use], counts[use]
-            gain, kinds = np.zeros((2, len(use)))
-            gain[here] = np.log(after[here] / before[here]) - logs[use[here]]
-            kinds[here] = 1 / after[here]
-            found = self._ask(f"context-{length}", context[use], gain, kinds)
-            if found is None:
-                return
-            gain, kinds = found.T
-            kept = gain >= self.min_gain * kinds
-            logs = logs.copy()
-            logs[use[kept]] = np.log((after + kinds * np.exp(logs[use]))[kept] / (before + kinds)[kept])
-        self.logs = logs
-
-    def _ask(self, topic: str, keys: np.ndarray, *values: np.ndarray) -> np.ndarray | None:
-        """The corpus-wide sums of ``values`` for each of ``keys``; none if they are yet to be asked for."""
-        if not len(keys):
-            return np.zeros((0, len(values)))
-        distinct, places = np.unique(keys, return_inverse=True)
-        if topic in self.answers:
-            return self.answers[topic].reshape(-1, len(values))[places]
-        self.question = topic, distinct, np.stack([np.bincount(places, value, len(distinct)) for value in values], axis=1)
+            # While a context's state is open, longer ones can be counted, but not compared with it.
+            if self.logs is not None:
+                self.logs = self._with_states(length, contexts, use, seen[use], counts[use], learnt[use] > 0)
+
+    def _with_states(
+        self, length: int, contexts: tuple[np.ndarray, np.ndarray], use: np.ndarray, before: np.ndarray, after: np.ndarray, learnt: np.ndarray
+    ) -> np.ndarray | None:
+        """The words' log-probabilities after the states of one ``length``; none before these are known.
+
+        ``before`` counts the contexts at the positions ``use``, ``after`` those followed by the same word.
+        """
+        gain, kinds = np.zeros((2, len(use)), np.float32)
+        gain[learnt] = np.log(after[learnt] / before[learnt]) - self.logs[use[learnt]]
+        kinds[learnt] = 1 / after[learnt]
+        found = self._ask(f"context-{length}", named_by(*contexts), gain, kinds)
+        if found is None:
+            return None
+        gain, kinds = found.T
+        kept = gain >= self.min_gain * kinds
+        logs, use, kinds = self.logs.copy(), use[kept], kinds[kept]
+        logs[use] = np.log((after[kept] + kinds * np.exp(logs[use])) / (before[kept] + kinds))
+        return logs
+
+    def _ask(self, topic: str, named: tuple[np.ndarray, np.ndarray], *values: np.ndarray) -> np.ndarray | None:
+        """The corpus-wide sums of ``values`` for each of the keys ``named``; none if they are yet to be asked for."""
+        keys, places = named
+        if topic in self.answers or not len(keys):
+            return self.answers.get(topic, np.array([])).reshape(-1, len(values))[places]
+        self.questions[topic] = keys, np.stack([np.bincount(places, value, len(keys)) for value in values], axis=1)
         return None
 
     def per_text(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, np.cumsum(self.sizes) - self.sizes)
 
 
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as gaps, equal bytes of all gaps together, so that their zeros compress away."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked_keys(packed: pa.Scalar) -> np.ndarray:
+    gaps = np.frombuffer(packed.as_buffer(), np.uint8).reshape(8, -1).T
+    return np.cumsum(np.ascontiguousarray(gaps).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def packed_sums(sums: np.ndarray) -> bytes:
+    """Sums with one row per key: whole numbers in as few bytes as the largest needs, others as they are."""
+    whole = sums.astype(np.int64)
+    kind = np.min_scalar_type(whole.max(initial=0)) if (whole == sums).all() and whole.min(initial=0) >= 0 else sums.dtype
+    return kind.str.encode() + sums.astype(kind).tobytes()
+
+
+def unpacked_sums(packed: pa.Scalar) -> np.ndarray:
+    buffer = packed.as_buffer()
+    return np.frombuffer(buffer[3:], np.dtype(bytes(buffer[:3]).decode())).astype(np.float64)
+
+
 def in_blocks(texts: DataFrame) -> DataFrame:
-    """Number the rows' blocks: neighbouring rows with up to ``BLOCK_BYTES`` of text, or one longer text."""
-    limit = BLOCK_BYTES
+    """The rows with their words as ``codes`` instead of ``text``, in numbered blocks of up to ``BLOCK_BYTES``.
+
+    A longer text is a block of its own.  The first row of a block holds the ``words`` that codes stand for.
+    """
+    limit, at = BLOCK_BYTES, texts.columns.index("text")
+    others = [i for i in range(len(texts.columns)) if i != at]
+    schema = StructType([texts.schema.fields[i] for i in others] + BLOCK.fields)
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, filled = TaskContext.get().partitionId() << 32, 0
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            numbers = []
-            for size in pc.fill_null(pc.binary_length(batch.column("text")), 0).to_pylist():
-                if filled and filled + size > limit:
-                    block, filled = block + 1, 0
-                filled += size
-                numbers.append(block)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(numbers, pa.int64())], names=[*batch.schema.names, "block"])
+            for part in slices(batch, at, limit):
+                words, codes = coded_words(part.column(at))
+                added = [pa.array([block] * part.num_rows, pa.int64()), pa.array(codes, pa.binary())]
+                added.append(pa.array([words.tobytes()] + [None] * (part.num_rows - 1), pa.binary()))
+                yield pa.RecordBatch.from_arrays([part.column(i) for i in others] + added, names=schema.names)
+                block += 1
 
-    return map_batches(texts, number, StructType([*texts.schema.fields, BLOCK_NUMBER]))
+    return map_batches(texts, code, schema)
 
 
 def added_up(group: pa.Table) -> pa.Table:
     """The answers to one shard's questions: to every block, the sums over all blocks for the keys it named."""
-    keys = [np.frombuffer(value.as_buffer(), np.uint64) for value in group["keys"]]
-    distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
-    values = np.concatenate([np.frombuffer(value.as_buffer()) for value in group["sums"]]).reshape(len(places), -1)
-    sums = np.stack([np.bincount(places, column, len(distinct)) for column in values.T], axis=1)
+    keys = [unpacked_keys(value) for value in group["keys"]]
+    named, places = distinct(np.concatenate(keys))
+    values = np.concatenate([unpacked_sums(value) for value in group["sums"]]).reshape(len(places), -1)
+    sums = np.stack([np.bincount(places, column, len(named)) for column in values.T], axis=1)
     ends = np.cumsum([len(part) for part in keys])[:-1]
-    answers = [sums[part].tobytes() for part in np.split(places, ends)]
+    answers = [packed_sums(sums[part]) for part in np.split(places, ends)]
     size = len(keys)
     return pa.table(
         [group["shard"], group["block"], group["topic"], answers, [float(sums[:, 0].sum())] * size, [int((sums[:, 0] > 0).sum())] * size],
@@ -200,23 +254,22 @@ def score_texts(
         sums = {}
         for topic in pc.unique(known["topic"]).to_pylist():
             parts = known.filter(pc.equal(known["topic"], topic))["sums"]
-            sums[topic] = np.concatenate([np.frombuffer(part.as_buffer()) for part in parts])
-        return Block(rows["text"].combine_chunks(), rows["learnt"].to_numpy(), sums, *size, depth, min_gain)
+            sums[topic] = np.concatenate([unpacked_sums(part) for part in parts])
+        words = np.frombuffer(rows["words"].drop_null()[0].as_buffer(), np.uint64)
+        return Block(words, rows["codes"], rows["learnt"].to_numpy(), sums, *size, depth, min_gain)
 
     def ask(rows: pa.Table, known: pa.Table) -> pa.Table:
-        asks, keys, sums = open_block(rows, known).question or NOTHING
-        if asks != topic:
-            # With nothing to ask on this topic, the block is ahead of the others.
-            asks, keys, sums = NOTHING
-        ends = np.searchsorted(keys >> np.uint64(64 - bits), np.arange(1 << bits, dtype=np.uint64), "right").tolist()
-        parts = [(shard, start, end) for shard, (start, end) in enumerate(zip([0, *ends], ends, strict=False)) if end > start]
-        number = rows["block"][0].as_py()
+        questions = open_block(rows, known).questions
+        number, parts = rows["block"][0].as_py(), []
+        for topic in topics:
+            # A block that had nothing to ask before is ahead of the others, and waits.
+            keys, sums = questions.get(topic, (np.array([], np.uint64), np.array([])))
+            ends = np.searchsorted(keys >> np.uint64(64 - bits), np.arange(1 << bits, dtype=np.uint64), "right").tolist()
+            for shard, (start, end) in enumerate(zip([0, *ends], ends, strict=False)):
+                if end > start:
+                    parts.append((shard, number, topic, packed_keys(keys[start:end]), packed_sums(sums[start:end])))
         release_memory()
-        return pa.table(
-            [[shard for shard, _, _ in parts], [number] * len(parts), [topic] * len(parts)]
-            + [[array[start:end].tobytes() for _, start, end in parts] for array in (keys, sums)],
-            schema=to_arrow_schema(QUESTION),
-        )
+        return pa.table(list(zip(*parts, strict=True)) or [[]] * len(QUESTION), schema=to_arrow_schema(QUESTION))
 
     def score(rows: pa.Table, known: pa.Table) -> pa.Table:
         block = open_block(rows, known)
@@ -228,9 +281,10 @@ def score_texts(
     def asked(run: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType) -> DataFrame:
         return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)
 
-    for topic in ["count-0", *(f"{kind}-{length}" for length in range(1, depth + 1) for kind in ("count", "context"))]:
-        new = stored(asked(ask, QUESTION).groupBy("shard").applyInArrow(added_up, ANSWER), topic)
-        if topic == "count-0":
+    for length in range(depth + 2):
+        topics = [f"count-{length}"] * (length <= depth) + [f"context-{length - 1}"] * (length > 1)
+        new = stored(asked(ask, QUESTION).groupBy("topic", "shard").applyInArrow(added_up, ANSWER), "answers")
+        if not length:
             shards = new.groupBy("shard").agg(F.first("total").alias("total"), F.first("distinct").alias("distinct"))
             size = tuple(shards.agg(F.coalesce(F.sum("total"), F.lit(0.0)), F.coalesce(F.sum("distinct"), F.lit(0))).first())
         answers = answers.union(new)
