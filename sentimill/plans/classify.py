@@ -13,6 +13,7 @@ Every job follows the same plan:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -51,14 +52,16 @@ def labelled_corpus(
     text_col: str = "review",
     class_col: str = "sentiment",
     split_key: str = "clean",
+    carried: Sequence[str] = (),
     **cleaning,
 ) -> LabelledCorpus:
-    """Prepare, tokenize, index and split a labelled table.
+    """Prepare, tokenize, index and split a labelled table; its columns ``carried`` stay.
 
     ``cleaning`` takes ``stop_words``, ``removed`` and ``replacement`` of :func:`with_tokens`.
     """
     training.require_class_column(df, class_col)
-    rows = prepared_rows(df.select(id_col, text_col, class_col), text_col, class_col)
+    columns = dict.fromkeys([id_col, text_col, class_col, *carried])
+    rows = prepared_rows(df.select(*columns), text_col, class_col)
     rows = label_ops.cast_class_to_string(rows, class_col)
     rows = with_tokens(rows, text_col=text_col, **cleaning)
     names = label_ops.class_values(rows, class_col)

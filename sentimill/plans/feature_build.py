@@ -65,9 +65,10 @@ def build_feature_tables(
     prepared: tuple[DataFrame, list[str]] | None = None,
     vector_size: int = features.VECTOR_SIZE,
     min_count: int = features.MIN_WORD_COUNT,
+    carried: Sequence[str] = (),
     **cleaning,
 ) -> FeatureBuild:
-    """Write the feature tables of a labelled table under ``root``.
+    """Write the feature tables of a labelled table under ``root``, with its columns ``carried``.
 
     Raises before any fitting if the class column is missing.  Word2Vec
     trains vectors of ``vector_size`` dimensions for words seen ``min_count`` times,
@@ -84,20 +85,20 @@ def build_feature_tables(
     log.info("null counts: %s", profile)
 
     if prepared is None:
-        rows = prepared_rows(df.select(id_col, text_col, class_col), text_col, class_col)
+        rows = prepared_rows(df.select(*dict.fromkeys([id_col, text_col, class_col, *carried])), text_col, class_col)
         rows = label_ops.cast_class_to_string(rows, class_col)
         names = label_ops.class_values(rows, class_col)
-        tokens = with_tokens(rows, text_col=text_col, **cleaning).select(id_col, class_col, "tokens")
+        tokens = with_tokens(rows, text_col=text_col, **cleaning).select(id_col, class_col, "tokens", *carried)
         tokens = label_ops.label_indexer(names, class_col).transform(tokens).persist()
     else:
-        tokens, names = prepared[0].select(id_col, class_col, "label", "tokens"), prepared[1]
+        tokens, names = prepared[0].select(id_col, class_col, "label", "tokens", *carried), prepared[1]
     build = FeatureBuild(root=root.rstrip("/"), labels=names, null_counts=profile)
     try:
         build.n_raw = n_raw
         build.n_prepared = tokens.count()
         log.info("raw rows: %d, prepared rows: %d", build.n_raw, build.n_prepared)
         w2v_parts = w2v_partitions or features.WORD2VEC_PARTITIONS
-        keep = [id_col, class_col, "label", "features"]
+        keep = [id_col, class_col, "label", "features", *carried]
         tf = features.hashing_tf("tokens", "tf", num_features).transform(tokens)
 
         def write_htf() -> None:

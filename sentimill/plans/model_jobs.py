@@ -67,6 +67,8 @@ class ComparedModel:
     feature_set: str
     path: str
     pipeline: object
+    #: (label, test rows, those predicted right) per class
+    per_class: list[tuple[float, int, int]]
 
 
 def _training_table(corpus: LabelledCorpus, n_folds: int = 2) -> DataFrame:
@@ -120,13 +122,16 @@ def compare_models(
                 feats = training.fit_features(train, name, **vectors)
                 lr = training.logistic_regression(best["max_iter"], best["reg_param"])
                 model = lr.fit(feats.transform(train))
-                acc = training.accuracy_fraction(model.transform(feats.transform(test))) * 100
+                right = F.count_if(F.col("label") == F.col("prediction"))
+                scored = model.transform(feats.transform(test)).groupBy("label").agg(F.count("*"), right)
+                per_class = [tuple(r) for r in scored.collect()]
+                acc = 100.0 * sum(r[2] for r in per_class) / n_test if n_test else 0.0
                 pipeline = training.scoring_pipeline(PIPELINE_TEXT_COL, feats, model, corpus.labels, **corpus.cleaning)
                 path = f"{models_root.rstrip('/')}/{name}"
                 sinks.save_model(pipeline, path)
                 log.info("model %s: accuracy %.2f%%", name, acc)
                 row = (name, "ok", None, n_train, n_test, best["max_iter"], best["reg_param"], acc)
-                return row, ComparedModel(name, path, pipeline)
+                return row, ComparedModel(name, path, pipeline, per_class)
             except Exception as exc:  # one failing feature set must not stop the others
                 log.error("model %s failed: %s", name, exc)
                 return (name, "failed", f"{type(exc).__name__}: {exc}", n_train, n_test, None, None, None), None

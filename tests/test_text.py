@@ -98,6 +98,7 @@ def test_drop_words_keeps_order_and_repeats(spark, words, expected):
     assert df.select(text.drop_words("tokens", words)).first()[0] == expected
 
 
-def test_capital_sigma_is_lowered_alone(spark):
-    df = spark.createDataFrame([("ΟΔΟΣ ΣΑΣ",)], "t string")
-    assert df.select(text.lowercase("t")).first()[0] == "οδοσ σασ"
+def test_capital_sigma_is_final_only_at_the_end_of_a_word(spark):
+    cases = {"ΟΔΟΣ ΣΑΣ": "οδος σας", "Σ": "σ", "Σ Α": "σ α", "ΑΣ, ΑΣΑ": "ας, ασα", "οδος": "οδος", "İ": "i̇"}
+    df = spark.createDataFrame([(case,) for case in cases], "t string")
+    assert {r[0]: r[1] for r in df.select("t", text.lowercase("t")).collect()} == cases
