@@ -15,9 +15,9 @@ dimension) are plain DataFrame operations on top of them:
 
 from __future__ import annotations
 
-from pyspark.ml.feature import IDF, HashingTF, MinMaxScaler, Word2Vec
+from pyspark.ml.feature import IDF, HashingTF, IDFModel, MinMaxScaler, Word2Vec
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentimill.functions.vectors import sparse_entries
@@ -118,6 +118,12 @@ def idf_weights(counts: DataFrame, n_docs: int, num_features: int = NUM_BUCKETS)
     )
 
 
+def fitted_idf_weights(spark: SparkSession, model: IDFModel) -> DataFrame:
+    """``(bucket, df, idf)`` as a fitted model holds them, without another pass over the documents."""
+    rows = [(i, int(df), float(idf)) for i, (df, idf) in enumerate(zip(model.docFreq, model.idf.toArray(), strict=True))]
+    return spark.createDataFrame(rows, "bucket int, df bigint, idf double")
+
+
 def weighted_counts(counts: DataFrame, weights: DataFrame) -> DataFrame:
     """``counts`` with ``weight = count * idf``.
 
@@ -150,6 +156,27 @@ def word_vector_table(model) -> DataFrame:
     return model.getVectors().select("word", vector_to_array("vector", "float64").alias("vector"))
 
 
+def word_counts(tokens_col: str) -> Column:
+    """Array of (word, n): the distinct tokens of a list and how often each occurs in it.
+
+    Nulls are no words.  Equal words stand together once sorted, so a long list costs little more than its sort.
+    """
+    words = F.array_sort(F.filter(tokens_col, lambda word: word.isNotNull()))
+
+    def runs(held: Column) -> Column:
+        size = F.size(held)
+        places = F.when(size > 0, F.sequence(F.lit(0), size - 1)).otherwise(F.array().cast("array<int>"))
+        starts = F.filter(places, lambda i: (i == 0) | (F.get(held, i) != F.get(held, i - 1)))
+
+        def counted(start: Column, i: Column, starts: Column) -> Column:
+            return F.struct(F.get(held, start).alias("word"), (F.coalesce(F.get(starts, i + 1), size) - start).alias("n"))
+
+        return F.get(F.transform(F.array(starts), lambda s: F.transform(s, lambda start, i: counted(start, i, s))), F.lit(0))
+
+    # A one-element array names the sorted list, which is then computed once per row.
+    return F.get(F.transform(F.array(words), runs), F.lit(0))
+
+
 def document_vectors(
     tokens: DataFrame,
     vectors: DataFrame,
@@ -163,17 +190,17 @@ def document_vectors(
     / (number of all its tokens).  Documents without tokens or without known
     tokens give 0 in every dimension.
 
-    Whole vectors are summed per document, combined inside each partition before
-    the shuffle; a document is only split into dimensions once, at the end.  The
+    Each document's repeats are counted where it lies, so the join sees a word once
+    per document.  Whole vectors are then summed per document, combined inside each partition
+    before the shuffle; a document is only split into dimensions once, at the end.  The
     join with the vocabulary is left to adaptive execution, which knows its real
     size and splits the partition of a frequent word.
     """
     from pyspark.ml.functions import array_to_vector, vector_to_array
 
-    known = tokens.select(id_col, F.explode_outer(tokens_col).alias("word")).join(
-        vectors.select("word", array_to_vector("vector").alias("vector")), "word"
-    )
-    sums = known.groupBy(id_col).agg(Summarizer.sum(F.col("vector")).alias("total"))
+    counted = tokens.select(id_col, F.explode_outer(word_counts(tokens_col)).alias("w")).where("w IS NOT NULL").select(id_col, "w.*")
+    known = counted.join(vectors.select("word", array_to_vector("vector").alias("vector")), "word")
+    sums = known.groupBy(id_col).agg(Summarizer.sum(F.col("vector"), F.col("n")).alias("total"))
     sums = sums.select(id_col, vector_to_array("total").alias("total"))
     values = F.coalesce(F.col("total"), F.array_repeat(F.lit(0.0), vector_size))
     return (

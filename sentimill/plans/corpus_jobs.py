@@ -107,10 +107,9 @@ def label_share_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
 def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per split and sentiment value, with the value's label."""
     rows = _prepared(spark, tables_dir).withColumn("split", split_of(F.col("clean")))
-    names = label_ops.class_values(rows, "sentiment")
+    labels = label_ops.label_dictionary(rows).select("sentiment", "label")
     counts = rows.groupBy("split", "sentiment").agg(F.count(F.lit(1)).alias("n_rows"))
-    labelled = label_ops.label_indexer(names, "sentiment").transform(counts)
-    return labelled.select("split", "sentiment", "label", "n_rows")
+    return counts.join(labels, "sentiment").select("split", "sentiment", "label", "n_rows")
 
 
 def top_terms_per_label(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -111,9 +111,8 @@ def build_feature_tables(
             path = f"{build.root}/tfidf"
             sinks.write_table(idf_model.transform(tf).select(*keep), path, "label")
             build.tables["tfidf"] = path
-            counts = features.hashed_counts(tokens, id_col, "tokens", num_features)
             build.idf_path = f"{build.root}/idf_weights"
-            sinks.write_table(features.idf_weights(counts, build.n_prepared, num_features), build.idf_path)
+            sinks.write_table(features.fitted_idf_weights(spark, idf_model), build.idf_path)
 
         def write_w2v() -> None:
             w2v = features.word2vec_estimator("tokens", "w2v", vector_size, min_count, w2v_parts)

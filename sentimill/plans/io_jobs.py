@@ -22,9 +22,7 @@ def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parquet_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the labelled corpus partitioned by label (twice, replacing) and read it back."""
     reviews = read_table(spark, tables_dir, "reviews").select("review_id", "review", "sentiment")
-    rows = prepared_rows(reviews)
-    names = label_ops.class_values(rows, "sentiment")
-    labelled = label_ops.label_indexer(names, "sentiment").transform(rows)
+    labelled = label_ops.with_labels(prepared_rows(reviews))
     path = f"{fresh_folder(spark, 'parquet-sink')}/corpus"
     for _ in range(2):
         sinks.write_table(labelled, path, "label")

@@ -95,6 +95,21 @@ def test_document_vectors_formula(spark):
     assert got[(5, 0)] == pytest.approx(5.0 / 3) and got[(5, 1)] == pytest.approx(3.0 / 3)
 
 
+def test_word_counts_of_long_and_odd_lists(spark):
+    lists = [["b", "a", "b", None], [], None, [""], [f"w{i * i % 97}" for i in range(20_000)]]
+    df = spark.createDataFrame([(tokens,) for tokens in lists], "tokens array<string>")
+    got = [{w.word: w.n for w in r.c} for r in df.select(features.word_counts("tokens").alias("c")).collect()]
+    assert got == [Counter(t for t in tokens or [] if t is not None) for tokens in lists]
+
+
+def test_written_idf_table_is_that_of_the_model(spark):
+    docs = spark.createDataFrame([(1, ["good", "good"]), (2, ["bad"]), (3, [])], "id int, tokens array<string>")
+    tf = features.hashing_tf("tokens", "tf").transform(docs)
+    fitted = features.fitted_idf_weights(spark, features.idf_estimator("tf", "features").fit(tf))
+    counted = features.idf_weights(features.hashed_counts(docs, "id"), 3)
+    assert sorted(fitted.collect()) == [(b, df, pytest.approx(idf)) for b, df, idf in sorted(counted.collect())]
+
+
 def test_doc_vectors_agree_with_word2vec_transform(spark, data_dir):
     tokens = feature_jobs._prepared_tokens(spark, f"{data_dir}/sf0.001")
     model = features.fit_word_vectors(tokens)

@@ -19,6 +19,17 @@ def test_label_order_by_count_then_code_point(spark):
     assert labels.class_values(nums, "s") == ["10", "2"]
 
 
+def test_any_number_of_classes_is_labelled(spark, monkeypatch):
+    monkeypatch.setattr(labels, "MAX_CLASSES", 100)
+    values = spark.range(5000).select(F.concat(F.lit("c"), F.col("id") % 1700).alias("s"))
+    dictionary = {r.s: (r.label, r.n_rows) for r in labels.label_dictionary(values, "s").collect()}
+    order = sorted(dictionary, key=lambda s: (-dictionary[s][1], s))
+    assert [dictionary[s][0] for s in order] == list(map(float, range(1700)))
+    labelled = labels.with_labels(values.repartition(7), "s")
+    assert labelled.count() == 5000 and labelled.where("s = 'c5'").first().label == dictionary["c5"][0]
+    assert labels.label_dictionary(values.limit(0), "s").count() == 0
+
+
 def test_keyed_split_rule(spark):
     keys = spark.range(1000).select(F.col("id").cast("string").alias("k"))
     split = assign_split(keys, "k")
