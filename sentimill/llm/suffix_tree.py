@@ -5,16 +5,13 @@ from what its own suffix predicts by more than its size excuses.  Its next-word
 with that of the longest suffix kept, down to the frequencies of single words.  A word is scored by the
 longest state that its history ends in.
 
-The tree grows with the corpus, so no task ever holds it.  Texts stay where they are, in blocks of bounded
-size, as a table bucketed by block.  A block asks for what it needs: every distinct word or context in it
-once, with the block's own counts.  The questions are dealt out by hash, added up, and the sums go back to
-the blocks that asked.  A very common word is thus one entry per block, and its counts never meet as rows.
+The tree grows with the corpus, so no task ever holds it: each block of texts learns only what it needs
+of it (see :mod:`sentimill.llm.exchange`).
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,11 +21,11 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, BooleanType, DoubleType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import BinaryType, BooleanType, DoubleType, LongType, StructType
 from xxhash import xxh64_intdigest
 
-from sentimill.llm.batches import map_batches, release_memory, slices, stored, task_count
-from sentimill.session import fresh_folder
+from sentimill.llm.batches import map_batches, slices, stored
+from sentimill.llm.exchange import BlockedTexts, Question, distinct
 
 #: Longest context, in words.
 DEPTH = 2
@@ -39,14 +36,6 @@ BLOCK_BYTES = 8 << 20
 END = np.uint64(0x9E3779B97F4A7C15)
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
-QUESTION = StructType().add("shard", IntegerType()).add("block", LongType()).add("topic", StringType()).add("keys", BinaryType()).add("sums", BinaryType())
-ANSWER = (
-    StructType()
-    .add("shard", IntegerType()).add("block", LongType()).add("topic", StringType()).add("sums", BinaryType())
-    .add("total", DoubleType()).add("distinct", LongType())
-)
-
-
 BLOCK = StructType().add("block", LongType()).add("codes", BinaryType()).add("words", BinaryType())
 SCORES = (
     StructType()
@@ -63,15 +52,6 @@ def joined(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(sorted distinct keys, place of each key among them)."""
-    coded = pa.array(keys).dictionary_encode()
-    order = np.argsort(coded.dictionary.to_numpy())
-    rank = np.empty(len(order), np.int32)
-    rank[order] = np.arange(len(order), dtype=np.int32)
-    return coded.dictionary.to_numpy()[order], rank[coded.indices.to_numpy()]
-
-
 def named_by(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The keys that ``places`` leads to, and the places among these alone."""
     used = np.bincount(places, minlength=len(keys)) > 0
@@ -165,28 +145,6 @@ class Block:
         return np.add.reduceat(values, np.cumsum(self.sizes) - self.sizes)
 
 
-def packed_keys(keys: np.ndarray) -> bytes:
-    """Sorted keys as gaps, equal bytes of all gaps together, so that their zeros compress away."""
-    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def unpacked_keys(packed: pa.Scalar) -> np.ndarray:
-    gaps = np.frombuffer(packed.as_buffer(), np.uint8).reshape(8, -1).T
-    return np.cumsum(np.ascontiguousarray(gaps).view(np.uint64).ravel(), dtype=np.uint64)
-
-
-def packed_sums(sums: np.ndarray) -> bytes:
-    """Sums with one row per key: whole numbers in as few bytes as the largest needs, others as they are."""
-    whole = sums.astype(np.int64)
-    kind = np.min_scalar_type(whole.max(initial=0)) if (whole == sums).all() and whole.min(initial=0) >= 0 else sums.dtype
-    return kind.str.encode() + sums.astype(kind).tobytes()
-
-
-def unpacked_sums(packed: pa.Scalar) -> np.ndarray:
-    buffer = packed.as_buffer()
-    return np.frombuffer(buffer[3:], np.dtype(bytes(buffer[:3]).decode())).astype(np.float64)
-
-
 def in_blocks(texts: DataFrame) -> DataFrame:
     """The rows with their words as ``codes`` instead of ``text``, in numbered blocks of up to ``BLOCK_BYTES``.
 
@@ -209,21 +167,6 @@ def in_blocks(texts: DataFrame) -> DataFrame:
     return map_batches(texts, code, schema)
 
 
-def added_up(group: pa.Table) -> pa.Table:
-    """The answers to one shard's questions: to every block, the sums over all blocks for the keys it named."""
-    keys = [unpacked_keys(value) for value in group["keys"]]
-    named, places = distinct(np.concatenate(keys))
-    values = np.concatenate([unpacked_sums(value) for value in group["sums"]]).reshape(len(places), -1)
-    sums = np.stack([np.bincount(places, column, len(named)) for column in values.T], axis=1)
-    ends = np.cumsum([len(part) for part in keys])[:-1]
-    answers = [packed_sums(sums[part]) for part in np.split(places, ends)]
-    size = len(keys)
-    return pa.table(
-        [group["shard"], group["block"], group["topic"], answers, [float(sums[:, 0].sum())] * size, [int((sums[:, 0] > 0).sum())] * size],
-        schema=to_arrow_schema(ANSWER),
-    )
-
-
 def score_texts(
     docs: DataFrame, learn: Column, keep: Sequence[str], text_col: str = "text", depth: int = DEPTH, min_gain: float = MIN_GAIN
 ) -> DataFrame:
@@ -242,53 +185,30 @@ def score_texts(
     spark = docs.sparkSession
     kept = [name for name in keep if name.lower() not in SCORES.names]
     source = docs.select(*[F.col(name).alias(f"kept_{i}") for i, name in enumerate(kept)], F.col(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learnt"))
-    # Bucketed by block, the texts are joined with answers again and again without moving.
-    table = f"texts_{uuid.uuid4().hex}"
-    in_blocks(source).write.bucketBy(task_count(spark), "block").sortBy("block").option("path", fresh_folder(spark, "text-blocks")).saveAsTable(table)
-    texts = spark.table(table)
-    bits = texts.select("block").distinct().count().bit_length() + 1
-    answers, size = spark.createDataFrame([], ANSWER), (0.0, 0)
-
-    def open_block(rows: pa.Table, known: pa.Table) -> Block:
-        known = known.sort_by("shard")
-        sums = {}
-        for topic in pc.unique(known["topic"]).to_pylist():
-            parts = known.filter(pc.equal(known["topic"], topic))["sums"]
-            sums[topic] = np.concatenate([unpacked_sums(part) for part in parts])
+    texts, size = BlockedTexts(in_blocks(source)), (0.0, 0)
+
+    def open_block(rows: pa.Table, sums: dict[str, np.ndarray]) -> Block:
         words = np.frombuffer(rows["words"].drop_null()[0].as_buffer(), np.uint64)
         return Block(words, rows["codes"], rows["learnt"].to_numpy(), sums, *size, depth, min_gain)
 
-    def ask(rows: pa.Table, known: pa.Table) -> pa.Table:
-        questions = open_block(rows, known).questions
-        number, parts = rows["block"][0].as_py(), []
-        for topic in topics:
-            # A block that had nothing to ask before is ahead of the others, and waits.
-            keys, sums = questions.get(topic, (np.array([], np.uint64), np.array([])))
-            ends = np.searchsorted(keys >> np.uint64(64 - bits), np.arange(1 << bits, dtype=np.uint64), "right").tolist()
-            for shard, (start, end) in enumerate(zip([0, *ends], ends, strict=False)):
-                if end > start:
-                    parts.append((shard, number, topic, packed_keys(keys[start:end]), packed_sums(sums[start:end])))
-        release_memory()
-        return pa.table(list(zip(*parts, strict=True)) or [[]] * len(QUESTION), schema=to_arrow_schema(QUESTION))
-
-    def score(rows: pa.Table, known: pa.Table) -> pa.Table:
-        block = open_block(rows, known)
+    def ask(rows: pa.Table, sums: dict[str, np.ndarray]) -> list[Question]:
+        # A block that had nothing to ask before is ahead of the others, and waits.
+        questions = open_block(rows, sums).questions
+        return [(topic, *questions[topic]) for topic in topics if topic in questions]
+
+    def score(rows: pa.Table, sums: dict[str, np.ndarray]) -> pa.Table:
+        block = open_block(rows, sums)
         ten = np.log(10)
         columns = [block.sizes, block.per_text(block.known), np.full(len(rows), int(size[0])), block.per_text(block.base) / ten, block.per_text(block.logs) / ten]
-        release_memory()
         return pa.table([*rows.select([f"kept_{i}" for i in range(len(kept))]).columns, rows["learnt"], *columns], schema=to_arrow_schema(result))
 
-    def asked(run: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType) -> DataFrame:
-        return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)
-
     for length in range(depth + 2):
         topics = [f"count-{length}"] * (length <= depth) + [f"context-{length - 1}"] * (length > 1)
-        new = stored(asked(ask, QUESTION).groupBy("topic", "shard").applyInArrow(added_up, ANSWER), "answers")
+        answers = texts.ask(ask)
         if not length:
-            shards = new.groupBy("shard").agg(F.first("total").alias("total"), F.first("distinct").alias("distinct"))
+            shards = answers.groupBy("shard").agg(F.first("total").alias("total"), F.first("distinct").alias("distinct"))
             size = tuple(shards.agg(F.coalesce(F.sum("total"), F.lit(0.0)), F.coalesce(F.sum("distinct"), F.lit(0))).first())
-        answers = answers.union(new)
     result = StructType([*source.schema.fields[: len(kept)], *SCORES.fields])
-    scored = stored(asked(score, result), "text-scores")
-    spark.sql(f"DROP TABLE {table}")
+    scored = stored(texts.map(score, result), "text-scores")
+    texts.close()
     return scored.select(*[F.col(f"kept_{i}").alias(name) for i, name in enumerate(kept)], *SCORES.names)
