@@ -9,17 +9,17 @@ entry per block, and its counts never meet as rows.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, DoubleType, IntegerType, LongType, StringType, StructType
 
-from sentimill.llm.batches import release_memory, stored, task_count
+from sentimill.llm.batches import map_batches, release_memory, slices, stored, task_count
 from sentimill.session import fresh_folder
 
 QUESTION = StructType().add("shard", IntegerType()).add("block", LongType()).add("topic", StringType()).add("keys", BinaryType()).add("sums", BinaryType())
@@ -31,6 +31,8 @@ ANSWER = (
 
 
 
+BLOCK_BYTES = 8 << 20
+
 #: Topic, sorted distinct keys, and one row of sums per key.
 Question = tuple[str, np.ndarray, np.ndarray]
 
@@ -92,6 +94,21 @@ def question_rows(block: int, questions: Iterable[Question], bits: int) -> pa.Ta
     return pa.table(list(zip(*parts, strict=True)) or [[]] * len(QUESTION), schema=to_arrow_schema(QUESTION))
 
 
+def in_blocks(rows: DataFrame, text_col: str, limit: int = BLOCK_BYTES) -> DataFrame:
+    """Add ``block``: neighbouring rows with up to ``limit`` bytes of text share a number; a longer text is alone."""
+    at = rows.columns.index(text_col)
+    schema = StructType([*rows.schema.fields, *StructType().add("block", LongType()).fields])
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for part in slices(batch, at, limit):
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array([block] * part.num_rows, pa.int64())], names=schema.names)
+                block += 1
+
+    return map_batches(rows, number, schema)
+
+
 class BlockedTexts:
     """Rows with a column ``block``, joined with the answers to their questions without being moved.
 
@@ -122,7 +139,7 @@ class BlockedTexts:
         return self.rows.groupBy("block").cogroup(self.answers.groupBy("block")).applyInArrow(with_sums, schema)
 
     def ask(self, run: Callable[[pa.Table, dict[str, np.ndarray]], Iterable[Question]], others: DataFrame | None = None) -> DataFrame:
-        """Let every block ask; ``others`` are further questions whose counts are added in.  Returns the answers."""
+        """Let every block ask; ``others`` are further questions, of block -1, whose counts are added in.  Returns the answers."""
         bits = self.bits
 
         def rows_of(rows: pa.Table, sums: dict[str, np.ndarray]) -> pa.Table:
@@ -132,7 +149,7 @@ class BlockedTexts:
         if others is not None:
             questions = questions.union(others)
         new = stored(questions.groupBy("topic", "shard").applyInArrow(added_up, ANSWER), "answers")
-        self.answers = self.answers.union(new)
+        self.answers = self.answers.union(new.where("block >= 0"))
         return new
 
     def close(self) -> None:

@@ -10,24 +10,33 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructType
+from xxhash import xxh64_intdigest
 
-from sentimill.llm.batches import map_batches, map_texts, slices, stored
+from sentimill.llm.batches import map_batches, slices, stored
+from sentimill.llm.exchange import QUESTION, BlockedTexts, Question, distinct, in_blocks, question_rows
 
 KINDS = ("email", "ip", "card", "phone")
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-ADDRESS = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# A match takes whole runs of digits, so none can start within one.
+ADDRESS = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-#: Terms are words of letters; the same pattern, for Java, splits texts when terms are counted.
-TERM = re.compile(r"[^\W\d_]{4,}")
-NOT_TERM = r"[^\p{L}]+"
+#: Terms are words of letters (and the rare numbers that are no digits); the second pattern is what parts them.
+MIN_LETTERS = 4
+TERM = re.compile(r"[^\W\d_]{%d,}" % MIN_LETTERS)
+NOT_TERM = r"[^\pL\p{Nl}\p{No}]+"
 
 #: A term discloses an identifier when this share of all texts with the term hold the identifier, ...
 MIN_SHARE = 0.8
@@ -44,6 +53,11 @@ def _luhn(digits: str) -> bool:
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
 
 
+def _at_most_255(digits: str) -> bool:
+    value = digits.lstrip("0")
+    return len(value) < 4 and int(value or 0) < 256
+
+
 def _emails(text: str) -> Iterator[Span]:
     # An address can only start where the characters before its @ do, so no other start is tried.
     free, at = 0, text.find("@")
@@ -62,7 +76,7 @@ def identifiers(text: str | None) -> list[Span]:
     if not text:
         return []
     spans = list(_emails(text))
-    spans += [("ip", *m.span()) for m in ADDRESS.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    spans += [("ip", *m.span()) for m in ADDRESS.finditer(text) if all(_at_most_255(part) for part in m[0].split("."))]
     for kind, pattern, least, most in (("card", CARD, 13, 19), ("phone", PHONE, 9, 15)):
         for match in pattern.finditer(text):
             digits = "".join(filter(str.isdigit, match[0]))
@@ -71,52 +85,123 @@ def identifiers(text: str | None) -> list[Span]:
     return spans
 
 
-def disclosing_terms(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, terms) of the documents that hold terms which disclose an identifier somewhere in the corpus.
+class TermsOfBlock:
+    """The distinct texts of a block and their distinct terms.
+
+    ``codes`` are the texts' hashes, in order; text ``i`` holds the terms ``held[ends[i - 1]:ends[i]]``, as places
+    among ``hashes``, which are in order too.  ``words`` are the terms themselves.
+    """
+
+    def __init__(self, texts: Iterable[str | None]) -> None:
+        by_code = {xxh64_intdigest(text.encode("utf-8", "replace")): text for text in texts if text is not None}
+        self.codes = np.array(sorted(by_code), np.uint64)
+        self.texts = [by_code[code] for code in self.codes.tolist()]
+        split = pc.split_pattern_regex(pc.utf8_lower(pa.array(self.texts, pa.string())), NOT_TERM)
+        coded = split.flatten().dictionary_encode()
+        long = pc.greater_equal(pc.utf8_length(coded.dictionary), MIN_LETTERS)
+        words = coded.dictionary.filter(long).to_pylist()
+        hashes = np.fromiter((xxh64_intdigest(word.encode()) for word in words), np.uint64, len(words))
+        order = np.argsort(hashes)
+        self.hashes, self.words = hashes[order], [words[i] for i in order.tolist()]
+        # Places of the terms among the hashes; of other words, none.
+        place = np.full(len(long), -1)
+        place[np.flatnonzero(long.to_numpy(zero_copy_only=False))[order]] = np.arange(len(order))
+        place = place[coded.indices.to_numpy()]
+        size = max(1, len(order))
+        pairs, _ = distinct((pc.list_parent_indices(split).to_numpy() * size + place)[place >= 0])
+        self.held, self.sizes = pairs % size, np.bincount(pairs // size, minlength=len(self.codes))
+
+
+def disclosing_terms(texts: BlockedTexts, least: float) -> Callable[[TermsOfBlock, dict[str, np.ndarray]], set[str]]:
+    """Find the terms that disclose an identifier somewhere in the corpus; returns how a block learns which of its own do.
 
     Equal texts count once, so a text copied many times does not make its words revealing.  In a large
     corpus one text is evidence enough: a word found nowhere else gives away who is named in it.
     """
+    rows = texts.rows
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 0):
-                rows = [
-                    (code, text[start:end].lower())
-                    for text, code in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True)
+                found = [
+                    (xxh64_intdigest(text.encode("utf-8", "replace")), text[start:end].lower())
+                    for text in part.column(0).to_pylist()
                     for _, start, end in identifiers(text)
                 ]
-                codes, found = zip(*rows, strict=True) if rows else ((), ())
-                yield pa.RecordBatch.from_arrays([pa.array(codes, pa.int64()), pa.array(found, pa.string())], names=["code", "identifier"])
+                codes, names = zip(*found, strict=True) if found else ((), ())
+                yield pa.RecordBatch.from_arrays([pa.array(np.array(codes, np.uint64).view(np.int64)), pa.array(names, pa.string())], names=["code", "identifier"])
 
     schema = StructType().add("code", LongType()).add("identifier", StringType())
-    texts = docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("code"))
-    seen = stored(map_batches(texts, find, schema).distinct(), "identified-texts")
+    seen = stored(map_batches(rows.select("text"), find, schema).distinct(), "identified-texts")
     # Identifiers that stand in the same texts are disclosed by the same terms, so they are judged as one.
     known = seen.groupBy("identifier").agg(F.count("*").alias("identified"), F.bit_xor(F.xxhash64("code")).alias("place"))
     places = stored(seen.join(known, "identifier").select("code", "place", "identified").distinct(), "identifier-places")
-    most = places.agg(F.max("identified")).first()[0] or 0
-    total = texts.agg(F.count_distinct("code")).first()[0]
-    words = docs.select(
-        F.col(id_col).alias("id"),
-        F.xxhash64(text_col).alias("code"),
-        F.explode(F.array_distinct(F.split(F.lower(text_col), NOT_TERM))).alias("term"),
-    ).where("length(term) >= 4")
     # A term in many more texts than any identifier cannot reach the share.
-    spread = words.groupBy("term").agg(F.count_distinct("code").alias("texts")).where(F.col("texts") * MIN_SHARE <= most)
-    together = words.join(places, "code").groupBy("place", "identified", "term").agg(F.count_distinct("code").alias("together"))
+    most = (places.agg(F.max("identified")).first()[0] or 0) / least
+
+    def copies(rows: pa.Table, _: dict[str, np.ndarray]) -> list[Question]:
+        codes = np.unique(np.array([xxh64_intdigest(t.encode("utf-8", "replace")) for t in rows["text"].to_pylist() if t is not None], np.uint64))
+        return [("copies", codes, np.ones((len(codes), 1)))]
+
+    def term_texts(rows: pa.Table, sums: dict[str, np.ndarray]) -> list[Question]:
+        block = TermsOfBlock(rows["text"].to_pylist())
+        # Each of the blocks that hold a text counts its share of it.
+        shares = np.repeat(1 / sums["copies"], block.sizes) if len(block.codes) else np.array([])
+        return [("texts", block.hashes, np.bincount(block.held, shares, len(block.hashes))[:, None])]
+
+    def together(rows: pa.Table, sums: dict[str, np.ndarray]) -> pa.Table:
+        block = TermsOfBlock(rows["text"].to_pylist())
+        if not len(block.codes):
+            return pairs.empty_table()
+        owner, spread = np.repeat(np.arange(len(block.codes)), block.sizes), np.round(sums.get("texts", np.array([])))[block.held]
+        identified = np.array([bool(identifiers(text)) for text in block.texts])
+        wanted = identified[owner] & (spread <= most)
+        columns = [block.codes[owner].view(np.int64), block.hashes[block.held].view(np.int64), spread, 1 / sums["copies"][owner]]
+        return pa.table([column[wanted] for column in columns], schema=pairs)
+
+    total = texts.ask(copies).groupBy("shard").agg(F.first("distinct").alias("n")).agg(F.sum("n")).first()[0]
+    texts.ask(term_texts)
+    pair = StructType().add("code", LongType()).add("term", LongType()).add("texts", DoubleType()).add("share", DoubleType())
+    pairs = to_arrow_schema(pair)
+    common = texts.map(together, pair).join(places, "code").groupBy("place", "identified", "term", "texts").agg(F.round(F.sum("share")).alias("together"))
     share, usual = F.col("together") / F.col("texts"), F.col("identified") / F.lit(total)
     apart = F.col("texts") - F.col("together")
     # Chernoff's bound on the probability of so many common texts, as a negative logarithm.
     surprise = F.col("together") * F.log(share / usual) + F.when(apart > 0, apart * F.log((1 - share) / (1 - usual))).otherwise(0.0)
-    revealing = stored(
-        together.join(stored(spread, "rare-terms"), "term")
-        .where((share >= MIN_SHARE) & (F.log2(share / usual) >= MIN_BITS) & (surprise >= -math.log(MAX_CHANCE)))
-        .select("term")
-        .distinct(),
-        "revealing-terms",
-    )
-    return stored(words.join(revealing, "term").groupBy("id").agg(F.collect_set("term").alias("terms")), "disclosing-terms")
+    revealing = common.where((share >= least) & (F.log2(share / usual) >= MIN_BITS) & (surprise >= -math.log(MAX_CHANCE)))
+    bits = texts.bits
+
+    def flags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = np.unique(batch.column(0).to_numpy().view(np.uint64))
+            yield from question_rows(-1, [("revealing", keys, np.ones((len(keys), 1)))], bits).to_batches()
+
+    def rare_terms(block: TermsOfBlock, sums: dict[str, np.ndarray]) -> np.ndarray:
+        return np.flatnonzero(np.round(sums.get("texts", np.array([]))) <= most)
+
+    def which(rows: pa.Table, sums: dict[str, np.ndarray]) -> list[Question]:
+        block = TermsOfBlock(rows["text"].to_pylist())
+        rare = rare_terms(block, sums)
+        return [("revealing", block.hashes[rare], np.zeros((len(rare), 1)))]
+
+    texts.ask(which, map_batches(revealing.select("term").distinct(), flags, QUESTION))
+
+    def revealed(block: TermsOfBlock, sums: dict[str, np.ndarray]) -> set[str]:
+        rare = rare_terms(block, sums)
+        return {block.words[i] for i in rare[sums.get("revealing", np.array([])) > 0].tolist()}
+
+    return revealed
+
+
+def term_spans(text: str, wanted: set[str], taken: Sequence[Span]) -> Iterator[Span]:
+    """Occurrences of the ``wanted`` terms that do not overlap the spans ``taken``."""
+    ordered = sorted((start, end) for _, start, end in taken)
+    starts, reach = [start for start, _ in ordered], list(accumulate((end for _, end in ordered), max))
+    for match in TERM.finditer(text):
+        if match[0].lower() in wanted:
+            before = bisect_left(starts, match.end())
+            if not before or reach[before - 1] <= match.start():
+                yield "term", *match.span()
 
 
 def redact(text: str, spans: Sequence[Span]) -> str:
@@ -129,40 +214,34 @@ def redact(text: str, spans: Sequence[Span]) -> str:
     return "".join([*parts, text[end:]])
 
 
-def find_private_data(
-    docs: DataFrame, keep: Sequence[str], id_col: str = "doc_id", text_col: str = "text", sanitised: bool = False
-) -> DataFrame:
+def find_private_data(docs: DataFrame, keep: Sequence[str], text_col: str = "text", sanitised: bool = False) -> DataFrame:
     """The columns ``keep`` plus ``private_spans``: (kind, start, end) in code points, end exclusive.
 
     Direct identifiers come first, by kind and start, then disclosing terms (kind ``term``).  With
     ``sanitised`` a column ``sanitised_text`` holds the text with all of them generalised to their
-    kind.  Null and empty texts have no spans.  Rows with a null id are only searched for direct
-    identifiers.
+    kind.  Null and empty texts have no spans.  Repeated rows are searched one by one, and input
+    columns named like a result are replaced.
     """
-    revealing = disclosing_terms(docs, id_col, text_col)
-    joined = docs.join(revealing.select(F.col("id").alias("__id"), F.col("terms").alias("__terms")), F.col(id_col) == F.col("__id"), "left")
-
-    def make() -> Callable[[list[str | None], list[list[str] | None]], list[list]]:
-        def find(texts: list[str | None], terms: list[list[str] | None]) -> list[list]:
-            found = []
-            for text, marked in zip(texts, terms, strict=True):
-                spans = identifiers(text)
-                if text and marked:
-                    wanted, taken = set(marked), list(spans)
-                    for match in TERM.finditer(text):
-                        start, end = match.span()
-                        if match[0].lower() in wanted and not any(s < end and start < e for _, s, e in taken):
-                            spans.append(("term", start, end))
-                found.append(spans)
-            rows = [[{"kind": k, "start": s, "end": e} for k, s, e in spans] for spans in found]
-            if not sanitised:
-                return [rows]
-            return [rows, [None if t is None else redact(t, spans) for t, spans in zip(texts, found, strict=True)]]
-
-        return find
-
     span = StructType().add("kind", StringType()).add("start", IntegerType()).add("end", IntegerType())
-    added = StructType().add("private_spans", ArrayType(span))
-    if sanitised:
-        added = added.add("sanitised_text", StringType())
-    return map_texts(joined, text_col, keep, added, make, using=["__terms"])
+    added = StructType().add("private_spans", ArrayType(span)).add("sanitised_text", StringType())
+    kept = [name for name in keep if name.lower() not in added.names]
+    columns = [F.col(name).alias(f"kept_{i}") for i, name in enumerate(kept)]
+    texts = BlockedTexts(in_blocks(docs.select(*columns, F.col(text_col).alias("text")), "text"))
+    revealed = disclosing_terms(texts, MIN_SHARE)
+    result = StructType([*texts.rows.schema.fields[: len(kept)], *added.fields])
+
+    def search(rows: pa.Table, sums: dict[str, np.ndarray]) -> pa.Table:
+        wanted = revealed(TermsOfBlock(rows["text"].to_pylist()), sums)
+        found, cleaned = [], []
+        for text in rows["text"].to_pylist():
+            spans = identifiers(text)
+            if text and wanted:
+                spans += list(term_spans(text, wanted, spans))
+            found.append([{"kind": kind, "start": start, "end": end} for kind, start, end in spans])
+            cleaned.append(redact(text, spans) if text is not None and sanitised else None)
+        schema = to_arrow_schema(result)
+        return pa.table([*rows.select(range(len(kept))).columns, pa.array(found, schema.types[-2]), pa.array(cleaned, pa.string())], schema=schema)
+
+    searched = stored(texts.map(search, result), "private-spans")
+    texts.close()
+    return searched.select(*[F.col(f"kept_{i}").alias(name) for i, name in enumerate(kept)], *added.names[: 1 + sanitised])
