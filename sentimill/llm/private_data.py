@@ -96,7 +96,7 @@ class TermsOfBlock:
         by_code = {xxh64_intdigest(text.encode("utf-8", "replace")): text for text in texts if text is not None}
         self.codes = np.array(sorted(by_code), np.uint64)
         self.texts = [by_code[code] for code in self.codes.tolist()]
-        split = pc.split_pattern_regex(pc.utf8_lower(pa.array(self.texts, pa.string())), NOT_TERM)
+        split = pc.split_pattern_regex(pa.array([text.lower() for text in self.texts], pa.string()), NOT_TERM)
         coded = split.flatten().dictionary_encode()
         long = pc.greater_equal(pc.utf8_length(coded.dictionary), MIN_LETTERS)
         words = coded.dictionary.filter(long).to_pylist()
