@@ -8,18 +8,18 @@ entry per block, and its counts never meet as rows.
 
 from __future__ import annotations
 
+import gc
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, DoubleType, IntegerType, LongType, StringType, StructType
 
-from sentimill.llm.batches import map_batches, release_memory, slices, stored, task_count
+from sentimill.llm.batches import release_memory, stored, task_count
 from sentimill.session import fresh_folder
 
 QUESTION = StructType().add("shard", IntegerType()).add("block", LongType()).add("topic", StringType()).add("keys", BinaryType()).add("sums", BinaryType())
@@ -31,8 +31,6 @@ ANSWER = (
 
 
 
-BLOCK_BYTES = 8 << 20
-
 #: Topic, sorted distinct keys, and one row of sums per key.
 Question = tuple[str, np.ndarray, np.ndarray]
 
@@ -57,9 +55,9 @@ def unpacked_keys(packed: pa.Scalar) -> np.ndarray:
 
 
 def packed_sums(sums: np.ndarray) -> bytes:
-    """Sums with one row per key: whole numbers in as few bytes as the largest needs, others as they are."""
+    """Sums with one row per key: whole numbers in as few bytes as the largest needs, others in seven digits."""
     whole = sums.astype(np.int64)
-    kind = np.min_scalar_type(whole.max(initial=0)) if (whole == sums).all() and whole.min(initial=0) >= 0 else sums.dtype
+    kind = np.min_scalar_type(whole.max(initial=0)) if (whole == sums).all() and whole.min(initial=0) >= 0 else np.dtype(np.float32)
     return kind.str.encode() + sums.astype(kind).tobytes()
 
 
@@ -94,19 +92,14 @@ def question_rows(block: int, questions: Iterable[Question], bits: int) -> pa.Ta
     return pa.table(list(zip(*parts, strict=True)) or [[]] * len(QUESTION), schema=to_arrow_schema(QUESTION))
 
 
-def in_blocks(rows: DataFrame, text_col: str, limit: int = BLOCK_BYTES) -> DataFrame:
-    """Add ``block``: neighbouring rows with up to ``limit`` bytes of text share a number; a longer text is alone."""
-    at = rows.columns.index(text_col)
-    schema = StructType([*rows.schema.fields, *StructType().add("block", LongType()).fields])
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for part in slices(batch, at, limit):
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array([block] * part.num_rows, pa.int64())], names=schema.names)
-                block += 1
+def drop_finished_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files that no table needs any more.
 
-    return map_batches(rows, number, schema)
+    It does so once its driver has collected the garbage that refers to them, which may otherwise come
+    long after several exchanges have filled the disks.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
 
 
 class BlockedTexts:
@@ -120,12 +113,14 @@ class BlockedTexts:
         self.spark = rows.sparkSession
         self.name = f"texts_{uuid.uuid4().hex}"
         writer = rows.write.bucketBy(task_count(self.spark), "block").sortBy("block")
-        writer.option("path", fresh_folder(self.spark, "text-blocks")).saveAsTable(self.name)
+        writer.option("compression", "zstd").option("path", fresh_folder(self.spark, "text-blocks")).saveAsTable(self.name)
         self.rows = self.spark.table(self.name)
         self.bits = self.rows.select("block").distinct().count().bit_length() + 1
         self.answers = self.spark.createDataFrame([], ANSWER)
 
-    def map(self, run: Callable[[pa.Table, dict[str, np.ndarray]], pa.Table], schema: StructType) -> DataFrame:
+    def map(self, run: Callable[[pa.Table, dict[str, np.ndarray]], pa.Table], schema: StructType, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """Apply ``run`` to each block; it gets the ``columns`` of its rows."""
+
         def with_sums(rows: pa.Table, known: pa.Table) -> pa.Table:
             known, sums = known.sort_by("shard"), {}
             for topic in pc.unique(known["topic"]).to_pylist():
@@ -136,20 +131,28 @@ class BlockedTexts:
             finally:
                 release_memory()
 
-        return self.rows.groupBy("block").cogroup(self.answers.groupBy("block")).applyInArrow(with_sums, schema)
+        rows = self.rows if "*" in columns else self.rows.select("block", *columns)
+        return rows.groupBy("block").cogroup(self.answers.groupBy("block")).applyInArrow(with_sums, schema)
 
-    def ask(self, run: Callable[[pa.Table, dict[str, np.ndarray]], Iterable[Question]], others: DataFrame | None = None) -> DataFrame:
+    def ask(
+        self,
+        run: Callable[[pa.Table, dict[str, np.ndarray]], Iterable[Question]],
+        columns: Sequence[str] = ("*",),
+        others: DataFrame | None = None,
+    ) -> DataFrame:
         """Let every block ask; ``others`` are further questions, of block -1, whose counts are added in.  Returns the answers."""
         bits = self.bits
 
         def rows_of(rows: pa.Table, sums: dict[str, np.ndarray]) -> pa.Table:
             return question_rows(rows["block"][0].as_py(), run(rows, sums), bits)
 
-        questions = self.map(rows_of, QUESTION)
+        questions = self.map(rows_of, QUESTION, columns)
         if others is not None:
             questions = questions.union(others)
         new = stored(questions.groupBy("topic", "shard").applyInArrow(added_up, ANSWER), "answers")
         self.answers = self.answers.union(new.where("block >= 0"))
+        del questions
+        drop_finished_shuffles(self.spark)
         return new
 
     def close(self) -> None:

@@ -204,11 +204,11 @@ def score_texts(
 
     for length in range(depth + 2):
         topics = [f"count-{length}"] * (length <= depth) + [f"context-{length - 1}"] * (length > 1)
-        answers = texts.ask(ask)
+        answers = texts.ask(ask, ("codes", "words", "learnt"))
         if not length:
             shards = answers.groupBy("shard").agg(F.first("total").alias("total"), F.first("distinct").alias("distinct"))
             size = tuple(shards.agg(F.coalesce(F.sum("total"), F.lit(0.0)), F.coalesce(F.sum("distinct"), F.lit(0))).first())
     result = StructType([*source.schema.fields[: len(kept)], *SCORES.fields])
-    scored = stored(texts.map(score, result), "text-scores")
+    scored = texts.map(score, result)
     texts.close()
     return scored.select(*[F.col(f"kept_{i}").alias(name) for i, name in enumerate(kept)], *SCORES.names)
