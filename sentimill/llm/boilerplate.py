@@ -7,7 +7,7 @@ Sketches that end close to the threshold can be wrong, so only those lines are c
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentimill.llm.batches import stored
@@ -21,12 +21,13 @@ UNSURE = 0.1
 
 
 def site_lines(docs: DataFrame, id_col: str, site_col: str, text_col: str, min_chars: int) -> DataFrame:
-    """(doc, site, position, line) of every line long enough to judge; ``line`` is a 64-bit hash."""
-    lines = docs.select(
-        F.col(id_col).alias("doc"), F.col(site_col).alias("site"), F.posexplode(F.split(text_col, "\n", -1)).alias("position", "content")
-    )
-    content = F.trim("content")
-    return lines.where(F.length(content) >= min_chars).select("doc", "site", "position", F.xxhash64(content).alias("line"))
+    """(doc, site, line) of every line long enough to judge; ``line`` is a 64-bit hash."""
+    lines = docs.select(F.col(id_col).alias("doc"), F.col(site_col).alias("site"), F.explode(F.split(text_col, "\n", -1)).alias("content"))
+    return lines.where(F.length(F.trim("content")) >= min_chars).select("doc", "site", line_hash("content").alias("line"))
+
+
+def line_hash(line: Column | str) -> Column:
+    return F.xxhash64(F.trim(line))
 
 
 def spread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -64,8 +65,9 @@ def remove_boilerplate(
     The document with the smallest id keeps the line, so nothing disappears from the corpus.  Every
     document stays, if need be with an empty text.  Adds ``removed_lines``, the number of lines taken
     out.  Lines are compared without surrounding spaces; those shorter than ``min_chars`` are never
-    removed.  Rows with a null site do not count as a site, null texts stay null, and repeated rows
-    of one document are treated alike.  An input column named ``removed_lines`` is replaced.
+    removed.  Rows with a null site do not count as a site, and null texts stay null.  An id may stand for
+    several rows, with equal or different texts: each loses only what is shared, and the smallest id keeps
+    it in all its rows.  Rows with a null id lose nothing.  An input column named ``removed_lines`` is replaced.
     """
     lines = stored(site_lines(docs, id_col, site_col, text_col, min_chars), "site-lines")
     spread = stored(spread_lines(lines, min_sites), "boilerplate-lines")
@@ -73,13 +75,14 @@ def remove_boilerplate(
         lines.join(spread, "line")
         .where("doc != first_doc")
         .groupBy("doc")
-        .agg(F.collect_set("position").alias("__positions"))
+        .agg(F.collect_set("line").alias("__shared"))
         .withColumnRenamed("doc", "__doc")
     )
     columns = [name for name in docs.columns if name.lower() != "removed_lines"]
-    kept = F.filter(F.split(text_col, "\n", -1), lambda line, i: ~F.array_contains("__positions", i))
-    text = F.when(F.col("__positions").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    return docs.join(removed, docs[id_col] == removed["__doc"], "left").select(
-        *[text.alias(name) if name == text_col else F.col(name) for name in columns],
-        F.coalesce(F.array_size("__positions"), F.lit(0)).alias("removed_lines"),
+    parts = F.split(text_col, "\n", -1)
+    kept = F.filter(parts, lambda line: ~F.array_contains("__shared", line_hash(line)) | (F.length(F.trim(line)) < min_chars))
+    joined = docs.join(removed, docs[id_col] == removed["__doc"], "left").withColumn("__kept", F.when(F.col("__shared").isNotNull(), kept))
+    return joined.select(
+        *[F.coalesce(F.array_join("__kept", "\n"), text_col).alias(name) if name == text_col else F.col(name) for name in columns],
+        F.coalesce(F.size(parts) - F.array_size("__kept"), F.lit(0)).alias("removed_lines"),
     )

@@ -9,6 +9,7 @@ entry per block, and its counts never meet as rows.
 from __future__ import annotations
 
 import gc
+import time
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
@@ -96,10 +97,13 @@ def drop_finished_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files that no table needs any more.
 
     It does so once its driver has collected the garbage that refers to them, which may otherwise come
-    long after several exchanges have filled the disks.
+    long after several exchanges have filled the disks.  What the first collection finds unused lets go
+    of the files only a moment later, so it takes two.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.5)
 
 
 class BlockedTexts:
