@@ -67,14 +67,19 @@ def unpacked_sums(packed: pa.Scalar) -> np.ndarray:
     return np.frombuffer(buffer[3:], np.dtype(bytes(buffer[:3]).decode())).astype(np.float64)
 
 
-def added_up(group: pa.Table) -> pa.Table:
+def as_it_is(topic: str, sums: np.ndarray) -> np.ndarray:
+    return sums
+
+
+def added_up(group: pa.Table, settle: Callable[[str, np.ndarray], np.ndarray] = as_it_is) -> pa.Table:
     """The answers to one shard's questions: to every block, the sums over all blocks for the keys it named."""
     keys = [unpacked_keys(value) for value in group["keys"]]
     named, places = distinct(np.concatenate(keys))
     values = np.concatenate([unpacked_sums(value) for value in group["sums"]]).reshape(len(places), -1)
     sums = np.stack([np.bincount(places, column, len(named)) for column in values.T], axis=1)
     ends = np.cumsum([len(part) for part in keys])[:-1]
-    answers = [packed_sums(sums[part]) for part in np.split(places, ends)]
+    settled = settle(group["topic"][0].as_py(), sums)
+    answers = [packed_sums(settled[part]) for part in np.split(places, ends)]
     size = len(keys)
     return pa.table(
         [group["shard"], group["block"], group["topic"], answers, [float(sums[:, 0].sum())] * size, [int((sums[:, 0] > 0).sum())] * size],
@@ -143,8 +148,12 @@ class BlockedTexts:
         run: Callable[[pa.Table, dict[str, np.ndarray]], Iterable[Question]],
         columns: Sequence[str] = ("*",),
         others: DataFrame | None = None,
+        settle: Callable[[str, np.ndarray], np.ndarray] = as_it_is,
     ) -> DataFrame:
-        """Let every block ask; ``others`` are further questions, of block -1, whose counts are added in.  Returns the answers."""
+        """Let every block ask; ``others`` are further questions, of block -1, whose counts are added in.
+
+        ``settle`` turns the sums on a topic into what the blocks need to know.  Returns the answers.
+        """
         bits = self.bits
 
         def rows_of(rows: pa.Table, sums: dict[str, np.ndarray]) -> pa.Table:
@@ -153,7 +162,7 @@ class BlockedTexts:
         questions = self.map(rows_of, QUESTION, columns)
         if others is not None:
             questions = questions.union(others)
-        new = stored(questions.groupBy("topic", "shard").applyInArrow(added_up, ANSWER), "answers")
+        new = stored(questions.groupBy("topic", "shard").applyInArrow(lambda group: added_up(group, settle), ANSWER), "answers")
         self.answers = self.answers.union(new.where("block >= 0"))
         del questions
         drop_finished_shuffles(self.spark)

@@ -85,7 +85,6 @@ class Block:
     total: float
     distinct: int
     depth: int
-    min_gain: float
 
     def __post_init__(self) -> None:
         self.questions: dict[str, tuple[np.ndarray, np.ndarray]] = {}
@@ -127,8 +126,8 @@ class Block:
         found = self._ask(f"context-{length}", named_by(*contexts), gain, kinds)
         if found is None:
             return None
-        gain, kinds = found.T
-        kept = gain >= self.min_gain * kinds
+        kinds = found[:, 0]
+        kept = kinds > 0
         logs, use, kinds = self.logs.copy(), use[kept], kinds[kept]
         logs[use] = np.log((after[kept] + kinds * np.exp(logs[use])) / (before[kept] + kinds))
         return logs
@@ -137,7 +136,7 @@ class Block:
         """The corpus-wide sums of ``values`` for each of the keys ``named``; none if they are yet to be asked for."""
         keys, places = named
         if topic in self.answers or not len(keys):
-            return self.answers.get(topic, np.array([])).reshape(-1, len(values))[places]
+            return self.answers.get(topic, np.array([])).reshape(len(keys), -1 if len(keys) else 1)[places]
         self.questions[topic] = keys, np.stack([np.bincount(places, value, len(keys)) for value in values], axis=1)
         return None
 
@@ -189,7 +188,14 @@ def score_texts(
 
     def open_block(rows: pa.Table, sums: dict[str, np.ndarray]) -> Block:
         words = np.frombuffer(rows["words"].drop_null()[0].as_buffer(), np.uint64)
-        return Block(words, rows["codes"], rows["learnt"].to_numpy(), sums, *size, depth, min_gain)
+        return Block(words, rows["codes"], rows["learnt"].to_numpy(), sums, *size, depth)
+
+    def states(topic: str, sums: np.ndarray) -> np.ndarray:
+        """Of a context that becomes a state, the number of different words after it; of others, zero."""
+        if topic.startswith("count"):
+            return sums
+        gain, kinds = sums.T
+        return np.where(gain >= min_gain * kinds, np.round(kinds), 0)[:, None]
 
     def ask(rows: pa.Table, sums: dict[str, np.ndarray]) -> list[Question]:
         # A block that had nothing to ask before is ahead of the others, and waits.
@@ -204,7 +210,7 @@ def score_texts(
 
     for length in range(depth + 2):
         topics = [f"count-{length}"] * (length <= depth) + [f"context-{length - 1}"] * (length > 1)
-        answers = texts.ask(ask, ("codes", "words", "learnt"))
+        answers = texts.ask(ask, ("codes", "words", "learnt"), settle=states)
         if not length:
             shards = answers.groupBy("shard").agg(F.first("total").alias("total"), F.first("distinct").alias("distinct"))
             size = tuple(shards.agg(F.coalesce(F.sum("total"), F.lit(0.0)), F.coalesce(F.sum("distinct"), F.lit(0))).first())
