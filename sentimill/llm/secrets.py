@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentimill.llm.batches import stored
-from sentimill.llm.expressions import let
+from sentimill.llm.expressions import let, running
 
 ASSIGN = (
     r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
@@ -43,30 +43,45 @@ def _spans(text: Column, pattern: str, kind: str) -> Column:
 
     The lengths of the matches and of the text between them give the positions.
     """
-    empty = F.array().cast(f"array<{SPAN}>")
 
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
-        end = start + F.length(part["match"])
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), part["match"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def place(parts: Column) -> Column:
+        lengths = F.flatten(F.transform(parts, lambda part: F.array(F.length(part["gap"]), F.length(part["match"]))))
+        return let(
+            running(lengths, lambda total, length: total + length),
+            lambda ends: F.transform(
+                parts,
+                lambda part, i: F.struct(
+                    F.get(ends, 2 * i).alias("start"), F.lit(kind).alias("kind"), F.get(ends, 2 * i + 1).alias("end"), part["match"].alias("value")
+                ),
+            ),
+        )
 
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     # The text after the last match has no partner and is left out.
     parts = F.filter(F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("match")), lambda part: part["match"].isNotNull())
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add, lambda state: state["spans"])
-    return F.when(F.regexp_like(text, F.lit(pattern)), found).otherwise(empty)
+    return F.when(F.regexp_like(text, F.lit(pattern)), let(parts, place)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def pattern_spans(text: Column) -> Column:
-    """Spans of the known forms, by start, then kind in the order of ``KINDS``."""
+    """Spans of the known forms by start; no two forms can begin with the same characters."""
     assigned = F.filter(_spans(text, ASSIGN, "assign"), lambda s: F.length(F.regexp_extract(s["value"], ASSIGN, 2)) >= MIN_VALUE)
-    each = [assigned, _spans(text, ACCESS, "access"), _spans(text, HEX, "hex")]
-    ranked = [
-        F.transform(spans, lambda s, r=F.lit(rank): F.struct(s["start"].alias("start"), r.alias("rank"), s.alias("span")))
-        for rank, spans in enumerate(each)
-    ]
-    return F.transform(F.sort_array(F.concat(*ranked)), lambda s: s["span"])
+    return F.sort_array(F.concat(assigned, _spans(text, ACCESS, "access"), _spans(text, HEX, "hex")))
+
+
+def clear_of(candidates: Column, known: Column) -> Column:
+    """The candidates that overlap no known span.
+
+    In the order of known starts and candidate ends, the furthest end so far of a known span tells.
+    """
+    starts = F.transform(known, lambda k: F.struct(k["start"].alias("at"), F.lit(1).alias("known"), k["end"].alias("reach"), k.alias("span")))
+    ends = F.transform(candidates, lambda c: F.struct(c["end"].alias("at"), F.lit(0).alias("known"), F.lit(0).alias("reach"), c.alias("span")))
+
+    def free(events: Column) -> Column:
+        reach = running(F.transform(events, lambda e: e["reach"]), F.greatest)
+        return let(reach, lambda r: F.filter(events, lambda e, i: (e["known"] == 0) & (F.get(r, i) <= e["span"]["start"])))
+
+    apart = F.transform(let(F.sort_array(F.concat(starts, ends)), free), lambda e: e["span"])
+    return F.when((F.size(known) == 0) | (F.size(candidates) == 0), candidates).otherwise(apart)
 
 
 def _codes(value: Column) -> Column:
@@ -141,18 +156,8 @@ def find_secrets(docs: DataFrame, keep: Sequence[str], text_col: str = "text") -
         return total >= MIN_RATIO * (F.length(span["value"]) - 1)
 
     known = F.col("__known")
-    others = F.filter(
-        F.col("__candidates"),
-        lambda c: ~F.exists(known, lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])) & looks_random(c),
-    )
-    # Known spans keep their order; no random one starts where a known one does.
-    merged = F.array_sort(
-        F.concat(known, others),
-        lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(
-            F.array_position(F.lit(list(KINDS)), a["kind"]).cast("int") - F.array_position(F.lit(list(KINDS)), b["kind"]).cast("int")
-        ),
-    )
-    spans = F.when(F.size(others) == 0, known).otherwise(merged)
+    others = F.filter(clear_of(F.col("__candidates"), known), looks_random)
+    spans = let(others, lambda o: F.when(F.size(o) == 0, known).otherwise(F.sort_array(F.concat(known, o))))
     return found.select(
         *kept,
         F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("secret_spans"),
