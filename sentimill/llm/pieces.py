@@ -48,7 +48,7 @@ class PieceLattice:
 
     def __init__(self, model_file: str, n_best: int = N_BEST) -> None:
         model = SentencePieceProcessor(model_file=model_file)
-        self.n_best = n_best
+        self.n_best, self.longest = n_best, 1
         self.byte_ids, self.content = {}, [b""] * model.get_piece_size()
         # A trie of pieces: each node maps a character to the next node and "" to the piece
         # that ends there, as (score, ids).
@@ -66,6 +66,7 @@ class PieceLattice:
                 for char in piece:
                     node = node.setdefault(char, {"": None})
                 node[""] = (model.get_score(i), (i,))
+                self.longest = max(self.longest, len(piece))
                 if len(piece) == 1:
                     self.alone.add(piece)
                 self.content[i] = piece.encode()
@@ -86,7 +87,7 @@ class PieceLattice:
         into: list[list[tuple[float, int, tuple[int, ...]]]] = [[] for _ in range(size + 1)]
         for start in range(size):
             so_far, node, end = best[start], trie, start
-            for char in word[start:]:
+            for char in word[start : start + self.longest]:
                 node = node.get(char)
                 if node is None:
                     break
@@ -101,21 +102,25 @@ class PieceLattice:
                 score = so_far + BYTE_SCORE * len(raw)
                 into[start + 1].append((score, start, tuple(self.byte_ids[b] for b in raw)))
                 best[start + 1] = max(best[start + 1], score)
-        # Every open path (loss against the best, node, ids after it) can be finished at exactly its
-        # loss, so no more paths than are still wanted need to stay open.
-        wanted, open_paths, found_paths = self.n_best, [(0.0, size, ())], []
+        # Every open path (loss against the best, node, number, pieces after it) can be finished at exactly its
+        # loss, so no more paths than are still wanted need to stay open.  Paths share their ends as linked pairs.
+        wanted, open_paths, found_paths, number = self.n_best, [(0.0, size, 0, None)], [], count(1)
         while open_paths:
-            loss, at, rest = open_paths.pop(0)
+            loss, at, _, rest = open_paths.pop(0)
             if not at:
-                found_paths.append((best[size] - loss, rest))
+                path: list[int] = []
+                while rest:
+                    path += rest[0]
+                    rest = rest[1]
+                found_paths.append((best[size] - loss, tuple(path)))
                 wanted -= 1
                 continue
             reached = best[at] + loss
             for score, start, ids in into[at]:
                 if len(open_paths) < wanted:
-                    insort(open_paths, (reached - score, start, ids + rest))
+                    insort(open_paths, (reached - score, start, next(number), (ids, rest)))
                 elif reached - score < open_paths[-1][0]:
-                    open_paths[-1] = (reached - score, start, ids + rest)
+                    open_paths[-1] = (reached - score, start, next(number), (ids, rest))
                     open_paths.sort()
         (score, ids), *others = found_paths
         return ids, score, score - others[0][0] if others else float("inf"), tuple(others)
