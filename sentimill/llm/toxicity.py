@@ -46,8 +46,6 @@ PREFIX_LENGTHS = (3, 4, 5, 6)
 STEM_WORDS = (1, 2, 3, 4, 6)
 #: Labelled texts used for the lexicon; their choice depends only on their content.
 MAX_LABELLED = 20_000
-#: Candidate terms considered for the lexicon, the most frequent in toxic texts first.
-MAX_CANDIDATES = 20_000
 MIN_TOXIC_TEXTS = 3
 MIN_PRECISION = 0.95
 #: Terms picked for one toxic text before it stops asking for more.
@@ -221,7 +219,8 @@ def train(docs: DataFrame, labelled: DataFrame, text_col: str = "text") -> Toxic
     characters = character_model(docs, text_col)
     rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).dropna().where("toxic IN (0, 1)")
     counted = _term_counts(rows, characters).where(f"toxic >= {MIN_TOXIC_TEXTS} AND toxic >= {MIN_PRECISION} * (toxic + clean)")
-    candidates = counted.orderBy(F.desc("toxic"), "clean", "term").limit(MAX_CANDIDATES).collect()
+    # Each candidate stands in several of the labelled texts, whose number is bounded.
+    candidates = counted.orderBy(F.desc("toxic"), "clean", "term").collect()
     number = {row["term"]: i for i, row in enumerate(candidates)}
 
     def make() -> Callable[[list[str | None]], list[list]]:
