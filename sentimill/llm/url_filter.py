@@ -71,6 +71,7 @@ def judge_urls(
     blocked = list(blocked)
     verdicts = {host + path: verdict for verdict, host, path in rules}
     path_sizes = sorted({len(path) for _, _, path in rules} | {len(entry) - len(entry.partition("/")[0]) for entry in blocked})
+    longest_host = max((len(entry.partition("/")[0]) for entry in (*verdicts, *blocked)), default=0)
     spark = pages.sparkSession
     shipped = [ship_arrays(spark, digest_arrays(entries)) for entries in (verdicts, blocked)]
 
@@ -81,7 +82,9 @@ def judge_urls(
             parts = [url_parts(url) for url in urls]
             candidates, owner = [], []
             for row, (host, path) in enumerate(parts):
-                labels = host.split(".") if host else []
+                # No entry covers a parent domain that is longer than every entry's host.
+                end = host if len(host) <= longest_host else host[-longest_host - 1 :].partition(".")[2]
+                labels = end.split(".") if end else []
                 # The longest candidate comes last, so that it overwrites shorter ones below.
                 own = [
                     (size, ".".join(labels[i:]))
