@@ -2,8 +2,8 @@
 
 What is normal differs by language and site, so each (language, source) group gets its own centre and
 covariance of transformed text statistics.  Junk would distort a plain estimate; the minimum
-covariance determinant uses the three quarters of the group that lie closest together.  Documents
-far from the centre in Mahalanobis distance are rejected.
+covariance determinant uses the three quarters of the group that lie closest together, searched for from
+several starting points.  Documents far from the centre in Mahalanobis distance are rejected.
 """
 
 from __future__ import annotations
@@ -25,8 +25,12 @@ MIN_WORDS = 50
 #: Rejected when more than this percentage of words repeat.
 MAX_REPEATED = 50
 
-#: Share of a group that the estimate rests on, and the number of concentration steps towards it.
-CORE, STEPS = 0.75, 3
+#: Share of a group that the estimate rests on, the number of concentration steps towards it, and after how many
+#: of them only the best start goes on.
+CORE, STEPS, TRIALS = 0.75, 3, 2
+#: Tasks over which one group's rows spread where groups are too many to broadcast their shapes; each shape is
+#: repeated so often.
+SHARES = 16
 #: Squared Mahalanobis distance beyond which four normal variables fall once in a thousand times.
 MAX_DISTANCE = 18.5
 #: Smallest standard deviation of each value of ``transformed``, on its own scale: in a clean group most
@@ -137,31 +141,47 @@ def reject_outliers(stats: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """``stats`` plus ``distance``, the squared robust Mahalanobis distance, and ``kept``.
 
     Concentration steps alternate between the centre and covariance of each group's core and the
-    distances that define the core, starting from medians and quartiles.  Rows with a null group
+    distances that define the core.  They start from the lower quartiles, the medians and the upper quartiles; the
+    start whose core has the smallest covariance determinant wins.  Rows with a null group
     column form groups of their own; a group of one or of equal rows is kept whole; no rows give no
     rows.  ``distance`` and ``kept`` in the input are replaced.
     """
     size = 4
     base = [name for name in stats.columns if name.lower() not in ("distance", "kept")]
-    rows = stats.select(*base, *[value.alias(f"v{i}") for i, value in enumerate(transformed())], F.struct(*group_cols).alias("__group"))
+    hashable = [field.name for field in stats.schema.fields if "map<" not in field.dataType.simpleString()]
+    rows = stats.select(
+        *base,
+        *[value.alias(f"v{i}") for i, value in enumerate(transformed())],
+        F.struct(*group_cols).alias("__group"),
+        F.pmod(F.xxhash64(*hashable), F.lit(SHARES)).cast("int").alias("__share"),
+    )
+    shares = F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("__share")
     cells = [(i, j) for i in range(size) for j in range(i + 1)]
     quartiles = rows.groupBy("__group").agg(*[F.percentile_approx(f"v{i}", [0.25, 0.5, 0.75]).alias(f"q{i}") for i in range(size)])
-    moments = quartiles.select(
+    moments = quartiles.withColumn("__start", F.explode(F.array(*map(F.lit, range(3))))).select(
         "__group",
-        *[F.col(f"q{i}")[1].alias(f"m{i}") for i in range(size)],
+        "__start",
+        *[F.get(f"q{i}", "__start").alias(f"m{i}") for i in range(size)],
         # 1.349 standard deviations lie between the quartiles of a normal variable.
         *[(F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, 2) if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i, j in cells],
     )
     scale = 1.0
     for step in range(STEPS + 1):
-        shape = stored(_whitening(moments, size, scale).drop(*[f"{x}{i}{j}" for x in "cl" for i, j in cells]), "robust-shapes")
+        shape = _whitening(moments, size, scale).drop(*[f"{x}{i}{j}" for x in "cl" for i, j in cells])
+        if step == TRIALS:
+            # The diagonal of the inverse factor is the larger, the smaller the determinant is.
+            density = sum((F.log(f"w{i}{i}") for i in range(size)), F.lit(0.0)).alias("density")
+            best = F.max(F.struct(density, *[name for name in shape.columns if name != "__group"])).alias("best")
+            shape = shape.groupBy("__group").agg(best).select("__group", "best.*").drop("density")
+        shape = stored(shape.select("*", shares), "robust-shapes")
         turned = [sum((F.col(f"w{i}{j}") * (F.col(f"v{j}") - F.col(f"m{j}")) for j in range(i + 1)), F.lit(0.0)) for i in range(size)]
-        measured = rows.join(shape, "__group").withColumn("distance", sum((F.pow(t, 2) for t in turned), F.lit(0.0)))
+        measured = rows.join(shape, ["__group", "__share"]).withColumn("distance", sum((F.pow(t, 2) for t in turned), F.lit(0.0)))
         if step == STEPS:
             return measured.select(*base, "distance", (F.col("distance") <= MAX_DISTANCE).alias("kept"))
-        edge = stored(measured.groupBy("__group").agg(F.percentile_approx("distance", CORE).alias("edge")), "core-edges")
-        core = measured.select("__group", "distance", *[f"v{i}" for i in range(size)]).join(edge, "__group").where("distance <= edge")
-        moments = core.groupBy("__group").agg(
+        edges = measured.groupBy("__group", "__start").agg(F.percentile_approx("distance", CORE).alias("edge"))
+        edge = stored(edges.select("*", shares), "core-edges")
+        core = measured.select("__group", "__start", "__share", "distance", *[f"v{i}" for i in range(size)])
+        moments = core.join(edge, ["__group", "__start", "__share"]).where("distance <= edge").groupBy("__group", "__start").agg(
             *[F.avg(f"v{i}").alias(f"m{i}") for i in range(size)], *[F.covar_pop(f"v{i}", f"v{j}").alias(f"c{i}{j}") for i, j in cells]
         )
         scale = consistency()
