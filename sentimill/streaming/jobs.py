@@ -6,7 +6,8 @@ writes through an exactly-once sink:
 
 * the Parquet file sink, whose commit log makes a replayed batch invisible;
 * or ``foreachBatch`` writing to a folder named after the batch id, which a
-  replay of the same batch overwrites with the same rows.
+  replay of the same batch overwrites with the same rows;
+* or ``foreachBatch`` updating a table that knows the last batch it holds.
 
 No row is dropped for lateness, except by the watermarked hourly counts, whose
 feature that is.  Deduplication therefore remembers one id per change or request
@@ -23,8 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from sentimill.operators.merge import apply_changes, winning_changes
 from sentimill.sources import landing
+from sentimill.streaming import merged_table
+
 
 def _file_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
@@ -129,32 +131,23 @@ def start_watermarked_hourly_changes(
 
 
 def start_review_merge(
-    spark: SparkSession, source: str, schema: StructType, checkpoint: str, changes_log: str,
+    spark: SparkSession, source: str, schema: StructType, checkpoint: str, reviews: DataFrame, table: str,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Keep the change log of the corpus current; the merged table is read with :func:`read_merged`.
+    """Update the merged corpus at ``table`` after every batch; :func:`merged_table.read` reads it.
 
-    Each batch reduces its changes to the winning change per review and writes
-    them to the log under its batch id.  Winners combine with ``max``, which is
-    idempotent and order-free, so replayed batches, redelivered changes and
-    changes arriving late (no change is dropped for lateness) give the same
-    merged table as the batch merge.
+    The first start fills the table with ``reviews``.  Of all changes of a review the latest by event time
+    wins, so batch boundaries, redelivered changes and late ones (none is dropped) do not alter the result.
     """
+    merged_table.create(reviews, table)
     changes = _file_stream(spark, source, schema, files_per_batch)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _write_batch_folder(winning_changes(batch), changes_log, batch_id)
+        merged_table.apply_batch(batch, table, batch_id)
 
     return changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply).start()
 
 
-def read_merged(spark: SparkSession, base: DataFrame, changes_log: str) -> DataFrame:
-    """The corpus with every logged change applied (latest change per review wins)."""
-    logged = spark.read.parquet(changes_log).drop("batch")
-    merged = apply_changes(base, winning_changes(logged))
-    return merged.select("review_id", "title_code", "review", "sentiment", "rating", "last_change_id")
-
-
 # --- scoring --------------------------------------------------------------------------------
 
 

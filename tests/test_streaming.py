@@ -7,7 +7,7 @@ import os
 import tempfile
 
 from sentimill.plans.merge_jobs import merged_reviews
-from sentimill.streaming import jobs
+from sentimill.streaming import jobs, merged_table
 
 
 def _ts(day: int, hour: int = 0) -> dt.datetime:
@@ -57,18 +57,36 @@ def test_review_merge_stream_equals_batch(spark):
         (13, 99, "delete", None, None, None, _ts(6), _ts(9, 2)),
         (10, 1, "upsert", "great film", "positive", 10, _ts(5), _ts(5, 1)),
     ]
-    checkpoint, log = f"{root}/checkpoint", f"{root}/changes"
-    for i, rows in enumerate((first, second)):
-        _feed(spark, rows, UPDATE_SCHEMA, landing, f"part-{i}")
-        _run(lambda: jobs.start_review_merge(spark, landing, spark.createDataFrame([], UPDATE_SCHEMA).schema, checkpoint, log))
-    streamed = sorted(tuple(r) for r in jobs.read_merged(spark, base, log).collect())
-    updates = spark.createDataFrame(first + second, UPDATE_SCHEMA)
-    batch = sorted(tuple(r) for r in merged_reviews(base, updates).collect())
-    assert streamed == batch
+    table, schema = f"{root}/merged", spark.createDataFrame([], UPDATE_SCHEMA).schema
+    for i, seen in enumerate((first, first + second)):
+        _feed(spark, seen[len(first) * i :], UPDATE_SCHEMA, landing, f"part-{i}")
+        _run(lambda: jobs.start_review_merge(spark, landing, schema, f"{root}/checkpoint", base, table))
+        updates = spark.createDataFrame(seen, UPDATE_SCHEMA)
+        batch = sorted(map(tuple, merged_reviews(base, updates).collect()))
+        assert sorted(map(tuple, merged_table.read(spark, table).collect())) == batch
     assert [r[0] for r in batch] == [1, 3, 4]
     assert batch[0][2] == "great film" and batch[0][5] == 10
 
 
+def test_merged_table_rewrites_only_touched_buckets_and_applies_a_batch_once(spark):
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up corpus with a repeated review.
+    rows = [(i % 40, "T1", f"text {i}", "positive", 5) for i in range(41)]
+    merged_table.create(spark.createDataFrame(rows, "review_id long, title_code string, review string, sentiment string, rating int"), table)
+    _, before = merged_table._current(spark, table)
+    change = spark.createDataFrame([(1, 7, "upsert", None, "negative", 1, _ts(1), _ts(1))], UPDATE_SCHEMA)
+    older = spark.createDataFrame([(0, 7, "delete", None, None, None, _ts(1), _ts(1))], UPDATE_SCHEMA)
+    merged_table.apply_batch(change, table, 0)
+    merged_table.apply_batch(older, table, 1)
+    merged_table.apply_batch(spark.createDataFrame([(9, 7, "delete", None, None, None, _ts(9), _ts(9))], UPDATE_SCHEMA), table, 1)
+    merged_table.apply_batch(change.limit(0), table, 2)
+    _, after = merged_table._current(spark, table)
+    assert sum(a != b for a, b in zip(before, after, strict=True)) == 1
+    got = sorted((tuple(r) for r in merged_table.read(spark, table).collect()), key=str)
+    expected = [(7, "T1", None, "negative", 1, 1) if row[0] == 7 else (*row, None) for row in rows]
+    assert got == sorted(expected, key=str)
+
+
 def test_label_counts_survive_restart(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     landing = f"{root}/landing"
