@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def md5_bucket(key: Column, salt: str, modulus: int) -> Column:
-    """``int(first 8 hex digits of md5(salt + key)) mod modulus`` (a bigint in [0, modulus))."""
+def md5_bucket(key: Column, salt: str, modulus: int, digit: int = 1) -> Column:
+    """``int(8 hex digits of md5(salt + key), from the given one on) mod modulus`` (a bigint in [0, modulus))."""
     digest = F.md5(F.concat(F.lit(salt), key.cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % F.lit(modulus)
+    return F.conv(F.substring(digest, digit, 8), 16, 10).cast("bigint") % F.lit(modulus)
 
 
 def split_of(key: Column, seed: int = 42, train_percent: int = 70) -> Column:

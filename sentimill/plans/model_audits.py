@@ -1,12 +1,14 @@
 """Audits that score reviews with models which have not seen them.
 
 ``label_noise_scores`` looks for sentiments that the wording contradicts; ``quarterly_backtest``
-replays how a model trained on the past would have done in each following quarter.
+replays how a model trained on the past would have done in each following quarter; ``learning_curve``
+shows what more labelled reviews would bring.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,7 @@ from sentimill.operators import training
 from sentimill.operators.corpus import prepared_corpus
 from sentimill.operators.duplicates import text_key
 from sentimill.operators.splits import md5_bucket
+from sentimill.plans.classify import review_corpus, train_classifier
 from sentimill.session import fresh_folder, read_table
 from sentimill.sources import sinks
 
@@ -105,3 +108,30 @@ def quarterly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
         stats = scored.agg(F.count(F.lit(1)).alias("n"), (100 * F.avg(common)).alias("common"), (100 * F.avg(right)).alias("right")).first()
         results.append((quarter, train.count(), stats["n"], stats["common"], stats["right"]))
     return spark.createDataFrame(results, BACKTEST_SCHEMA)
+
+
+TRAIN_SHARES = (5, 10, 25, 50, 100)
+
+
+def learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test accuracy of the TF-IDF classifier trained on growing shares of the training reviews.
+
+    A text's copies join together, and a larger share holds all of a smaller one.  Every model is
+    scored on all test rows; sentiments that it never saw count as wrong.
+    """
+    corpus = review_corpus(spark, tables_dir)
+    path = fresh_folder(spark, "learning-curve")
+    joins_at = F.when(F.col("split") == "train", md5_bucket(F.col("clean"), "42:", 100, digit=9)).otherwise(-1)
+    sinks.write_table(corpus.rows.select("review_id", "sentiment", "label", "tokens", "split", joins_at.alias("joins_at")), path)
+    rows = sinks.read_complete(spark, path)
+    sizes = rows.agg(
+        F.count_if(F.col("split") == "test").alias("test"),
+        *[F.count_if((F.col("split") == "train") & (F.col("joins_at") < share)).alias(str(share)) for share in TRAIN_SHARES],
+    ).first()
+    results = []
+    for share in TRAIN_SHARES:
+        accuracy = None
+        if sizes[str(share)]:
+            accuracy = train_classifier(replace(corpus, rows=rows.where(F.col("joins_at") < share))).accuracy_pct
+        results.append((share, sizes[str(share)], sizes["test"], accuracy))
+    return spark.createDataFrame(results, "train_share int, n_train long, n_test long, accuracy_pct double")

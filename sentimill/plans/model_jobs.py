@@ -263,6 +263,12 @@ def model_in_use(spark: SparkSession, registry: str) -> str:
     return spark.read.parquet(registry).agg(F.max_by("path", "turn")).first()[0]
 
 
+def changed_corpus(spark: SparkSession, tables_dir: str, root: str) -> LabelledCorpus:
+    """The labelled corpus with all changes applied, stored under ``root``."""
+    merged = merged_reviews(read_table(spark, tables_dir, "reviews"), read_table(spark, tables_dir, "review_updates"))
+    return labelled_corpus(write_merged(merged, f"{root}/reviews"))
+
+
 def retrain_and_promote(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retrain on the corpus with all changes applied; promote the new model if it is no less accurate.
 
@@ -275,8 +281,7 @@ def retrain_and_promote(spark: SparkSession, tables_dir: str) -> DataFrame:
     current = saved["tfidf"].path
     promote(spark, registry, current)
 
-    merged = merged_reviews(read_table(spark, tables_dir, "reviews"), read_table(spark, tables_dir, "review_updates"))
-    corpus = labelled_corpus(write_merged(merged, f"{root}/reviews"))
+    corpus = changed_corpus(spark, tables_dir, root)
     after, saved = compare_models(corpus, f"{root}/candidate", ("tfidf",))
     candidate = saved["tfidf"].path
 
