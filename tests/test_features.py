@@ -95,6 +95,21 @@ def test_document_vectors_formula(spark):
     assert got[(5, 0)] == pytest.approx(5.0 / 3) and got[(5, 1)] == pytest.approx(3.0 / 3)
 
 
+def test_document_vectors_move_only_sums(spark):
+    tokens = spark.createDataFrame([(1, ["a"]), (2, ["a", "b"])], "id int, tokens array<string>")
+    vectors = spark.createDataFrame([("a", [1.0, 2.0]), ("b", [3.0, -1.0])], "word string, vector array<double>")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As for a vocabulary too large for the planner to broadcast by itself.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = features.document_vectors(tokens, vectors, "id", vector_size=2)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan
+    assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
+
+
 def test_word_counts_of_long_and_odd_lists(spark):
     lists = [["b", "a", "b", None], [], None, [""], [f"w{i * i % 97}" for i in range(20_000)]]
     df = spark.createDataFrame([(tokens,) for tokens in lists], "tokens array<string>")
