@@ -139,6 +139,19 @@ def test_doc_vectors_agree_with_word2vec_transform(spark, data_dir):
         np.testing.assert_allclose([by_id[r.review_id][d] for d in range(100)], r.v, rtol=1e-5, atol=1e-7)
 
 
+def test_word_vectors_are_trained_on_kept_tokens(spark, tmp_path, monkeypatch):
+    kept, fit = [], features.fit_word_vectors
+
+    def watched(tokens, **options):
+        kept.append(tokens.is_cached)
+        return fit(tokens, **options)
+
+    monkeypatch.setattr(features, "fit_word_vectors", watched)
+    tokens = spark.createDataFrame([(["a", "b"] * 10,)], "tokens array<string>")
+    assert feature_jobs._write_word_vectors(spark, tokens, str(tmp_path)).count() == 2
+    assert kept == [True]
+
+
 def test_word_vectors_need_frequent_words(spark):
     tokens = spark.createDataFrame([(["a", "b"],)], "tokens array<string>")
     with pytest.raises(Exception):
