@@ -152,6 +152,14 @@ def test_word_vectors_are_trained_on_kept_tokens(spark, tmp_path, monkeypatch):
     assert kept == [True]
 
 
+def test_large_corpora_are_trained_on_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    tokens = spark.range(cores + 1).selectExpr(f"array_repeat('a', {features.TOKENS_PER_PARTITION}) AS tokens")
+    assert features.word2vec_partitions(tokens) == max(cores, features.WORD2VEC_PARTITIONS)
+    assert features.word2vec_partitions(tokens.limit(1)) == features.WORD2VEC_PARTITIONS
+    assert features.word2vec_partitions(tokens.limit(0)) == features.WORD2VEC_PARTITIONS
+
+
 def test_word_vectors_need_frequent_words(spark):
     tokens = spark.createDataFrame([(["a", "b"],)], "tokens array<string>")
     with pytest.raises(Exception):
