@@ -102,3 +102,11 @@ def test_capital_sigma_is_final_only_at_the_end_of_a_word(spark):
     cases = {"ΟΔΟΣ ΣΑΣ": "οδος σας", "Σ": "σ", "Σ Α": "σ α", "ΑΣ, ΑΣΑ": "ας, ασα", "οδος": "οδος", "İ": "i̇"}
     df = spark.createDataFrame([(case,) for case in cases], "t string")
     assert {r[0]: r[1] for r in df.select("t", text.lowercase("t")).collect()} == cases
+
+
+def test_kept_characters_are_listed_one_by_one(spark):
+    # Ranges keep the same characters, but cleaning with them takes ten times as long.
+    assert "-" not in text.NON_ALNUM_PATTERN
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000), 0x1F600]))
+    df = spark.createDataFrame([(every,)], "t string")
+    assert df.select(text.keep_alnum("t")).first()[0] == " 0123456789abcdefghijklmnopqrstuvwxyz"
