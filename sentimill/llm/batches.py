@@ -126,7 +126,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     broadcast and a shuffled join.
     """
     folder = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
