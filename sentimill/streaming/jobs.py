@@ -195,7 +195,9 @@ def start_csv_landing(
     root = _strip_scheme(landing_dir.rstrip("/")) + "/"
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        named = batch.withColumn("file_name", F.substring_index("file_name", root, -1))
+        # Spark gives paths as they stand in a URL, where a plus sign means itself.
+        path = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
+        named = batch.withColumn("file_name", F.substring_index(path, root, -1))
         parsed = landing.records(landing.numbered_lines(named)).persist()
         try:
             _write_batch_folder(parsed.where(F.col("status") == "ok"), typed_output, batch_id)
