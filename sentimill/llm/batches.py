@@ -7,9 +7,6 @@ import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
-from pathlib import Path
-from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sentimill.session import ensure_parallelism, fresh_folder
+from sentimill.session import ensure_parallelism, fresh_folder, send_library
 
 #: Texts handed to one call of a text function, in bytes; longer single texts are passed alone.
 SLICE_BYTES = 8 << 20
@@ -35,16 +32,6 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-@lru_cache
-def _library_archive() -> str:
-    package = Path(__file__).parent.parent
-    archive = os.path.join(tempfile.mkdtemp(prefix="library-"), f"{package.name}.zip")
-    with ZipFile(archive, "w") as out:
-        for module in sorted(package.rglob("*.py")):
-            out.write(module, module.relative_to(package.parent))
-    return archive
-
-
 def release_memory() -> None:
     """Hand freed memory back to the system.
 
@@ -65,7 +52,7 @@ def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterato
         finally:
             release_memory()
 
-    df.sparkSession.sparkContext.addPyFile(_library_archive())
+    send_library(df.sparkSession)
     return df.mapInArrow(run_and_release, schema)
 
 
