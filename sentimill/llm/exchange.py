@@ -47,12 +47,12 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def packed_keys(keys: np.ndarray) -> bytes:
     """Sorted keys as gaps, equal bytes of all gaps together, so that their zeros compress away."""
-    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return np.diff(keys, prepend=keys.dtype.type(0)).view(np.uint8).reshape(-1, keys.itemsize).T.tobytes()
 
 
-def unpacked_keys(packed: pa.Scalar) -> np.ndarray:
-    gaps = np.frombuffer(packed.as_buffer(), np.uint8).reshape(8, -1).T
-    return np.cumsum(np.ascontiguousarray(gaps).view(np.uint64).ravel(), dtype=np.uint64)
+def unpacked_keys(packed: pa.Scalar, kind: type[np.unsignedinteger] = np.uint64) -> np.ndarray:
+    gaps = np.frombuffer(packed.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1).T
+    return np.cumsum(np.ascontiguousarray(gaps).view(kind).ravel(), dtype=kind)
 
 
 def packed_sums(sums: np.ndarray) -> bytes:

@@ -129,7 +129,7 @@ def indexed(texts: DataFrame) -> DataFrame:
                 codes = {text: xxh64_intdigest(text.encode("utf-8", "replace")) for text in texts}
                 signed = [None if text is None else codes[text] - (codes[text] >> 63 << 64) for text in rows]
                 columns = [signed, [found.get(text, []) for text in rows]]
-                columns.append([terms.pop(text).tobytes() if text in terms else None for text in rows])
+                columns.append([packed_keys(terms.pop(text)) if text in terms else None for text in rows])
                 columns += [[packed_keys(hashes)] + [None] * (len(rows) - 1), [block] * len(rows)]
                 added = [pa.array(column, kind) for column, kind in zip(columns, types[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([*part.columns, *added], names=schema.names)
@@ -150,7 +150,7 @@ class TermsOfBlock:
         codes = texts["code"].to_numpy().view(np.uint64)
         order = np.argsort(codes)
         self.codes = codes[order]
-        held = [np.frombuffer(texts["terms"][i].as_buffer(), np.uint32) for i in order.tolist()]
+        held = [unpacked_keys(texts["terms"][i], np.uint32) for i in order.tolist()]
         self.held = np.concatenate([np.array([], np.uint32), *held])
         self.owner = np.repeat(np.arange(len(held)), [len(terms) for terms in held])
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import time
+import zlib
+from random import Random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -62,3 +64,13 @@ def test_copies_do_not_make_a_term_revealing(spark):
     assert len(found) == len(rows)
     terms = {(r.doc_id, r.text[s.start : s.end]) for r in found for s in r.private_spans if s.kind == "term"}
     assert {word for _, word in terms} <= {"Dear", "Zanzibar", "write", "about"} and {(i, "Dear") for i in range(40)} <= terms
+
+
+def test_stored_terms_take_little_room(spark):
+    # Made-up words.
+    random = Random(1)
+    words = ["".join(random.choices("abcdefghij", k=7)) for _ in range(5000)]
+    texts = [random.sample(words, 150) for _ in range(300)]
+    docs = spark.createDataFrame([(" ".join(text),) for text in texts], "text string").coalesce(1)
+    terms = [bytes(r.terms) for r in private_data.indexed(docs).select("terms").collect()]
+    assert len(zlib.compress(b"".join(terms))) < 1.5 * sum(map(len, texts))
