@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from time import perf_counter
+
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
@@ -41,6 +43,23 @@ def test_block_moves_vectors_as_single_pairs_do():
     np.testing.assert_allclose(outer, moved[1], rtol=1e-4, atol=1e-5)
 
 
+def test_a_word_that_comes_often_takes_no_longer_than_many_words():
+    n = 50_000
+    table, rows = np.zeros((n, 2), np.float32), np.ones((n, 2), np.float32)
+
+    def seconds(places: np.ndarray) -> float:
+        start = perf_counter()
+        skip_gram.add_rows(table, places, rows.copy())
+        return perf_counter() - start
+
+    once = min(seconds(np.arange(n)) for _ in range(3))
+    often = min(seconds(np.zeros(n, int)) for _ in range(3))
+    assert often < 10 * once
+    # Each time, the first word moved once with all others, or by the most that one call adds up.
+    assert table[0] == pytest.approx(3 + 3 * skip_gram.MOST_CHANGES, rel=1e-2)
+    assert (table[1:] == 3).all()
+
+
 @pytest.mark.parametrize("parts", [1, 3])
 def test_words_of_like_texts_get_like_vectors(spark, parts):
     random = np.random.default_rng(0)
