@@ -168,3 +168,13 @@ def test_saved_pipeline_cleans_text_by_the_settings_it_was_trained_with(spark):
     assert scored["htf"].tokens == ["très", "génial", "club"]
     assert scored["htf"].predicted_class == "pos"
     assert scored["w2v"].features.size == 7
+
+
+def test_saved_models_score_each_test_row_once(spark, tmp_path):
+    # Made-up reviews that all have the same number.
+    words = ["fine plot warm cast", "dull plot weak cast"]
+    rows = [(1, f"{words[i % 2]} scene{i % 7} take{i}", "neg" if i % 2 else "pos") for i in range(60)]
+    spark.createDataFrame(rows, "review_id long, review string, sentiment string").write.parquet(f"{tmp_path}/reviews.parquet")
+    n_test = classify.review_corpus(spark, str(tmp_path)).rows.where("split = 'test'").count()
+    scored = sorted(tuple(r) for r in model_jobs.model_sink(spark, str(tmp_path)).collect())
+    assert scored == [(name, n_test, n_test) for name in ("htf", "tfidf", "w2v")]
