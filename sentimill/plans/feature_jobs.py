@@ -12,9 +12,10 @@ from sentimill.operators.corpus import prepared_corpus, with_tokens
 from sentimill.operators.merge import apply_changes, winning_changes
 from sentimill.plans import reference_sql as _sql
 from sentimill.plans.feature_build import build_feature_tables, feature_summary
+from sentimill.plans.merge_jobs import write_merged
 from sentimill.plans.text_jobs import review_token_lists
 from sentimill.sources import sinks
-from sentimill.session import fresh_folder, read_table
+from sentimill.session import ensure_parallelism, fresh_folder, read_table
 
 log = logging.getLogger("sentimill")
 
@@ -167,9 +168,12 @@ def feature_table_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merged_feature_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the three feature tables from the corpus after the change feed is applied."""
+    root = fresh_folder(spark, "features")
     reviews = read_table(spark, tables_dir, "reviews")
     merged = apply_changes(reviews, winning_changes(read_table(spark, tables_dir, "review_updates")))
-    build = build_feature_tables(merged.select("review_id", "review", "sentiment"), fresh_folder(spark, "features"))
+    # The build reads its input several times; stored, the changes are applied once.
+    stored = write_merged(merged.select("review_id", "review", "sentiment"), f"{root}/reviews")
+    build = build_feature_tables(ensure_parallelism(stored), root)
     return feature_summary(spark, build)
 
 

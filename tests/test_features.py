@@ -176,3 +176,13 @@ def test_scaling_small(spark):
     unseen = spark.createDataFrame([(9, 0, 5.0), (9, 1, 9.0)], "id int, dim int, value double")
     got = {r.dim: r.value for r in features.scale_by_ranges(unseen, ranges).collect()}
     assert got == {0: 2.0, 1: 0.5}
+
+
+def test_merged_build_applies_the_changes_once(spark, data_dir, monkeypatch):
+    from sentimill.plans import feature_jobs
+
+    seen = []
+    monkeypatch.setattr(feature_jobs, "build_feature_tables", lambda df, root: seen.append(df))
+    monkeypatch.setattr(feature_jobs, "feature_summary", lambda spark, build: None)
+    feature_jobs.merged_feature_build(spark, f"{data_dir}/sf0.001")
+    assert "Join" not in seen[0]._jdf.queryExecution().optimizedPlan().toString()
